@@ -1,5 +1,6 @@
 import pytest
-from conftest import assert_matches_sql, rows_of
+from conftest import assert_matches_sql, data_dir, rows_of
+from pyspark.sql import functions as F
 
 from clipframe.operators import catalog as cat
 from clipframe.operators import uploads as up
@@ -66,7 +67,7 @@ def test_class_weights_known_answer(spark):
     rows = [(f"{lab}{i}", lab) for lab, n in (("electrical_fault", 64), ("fluid_leak", 96),
                                                 ("mechanical_fault", 64), ("normal_operation", 96)) for i in range(n)]
     m = spark.createDataFrame(rows, "filename string, label string")
-    split = m.withColumn("split", __import__("pyspark.sql.functions", fromlist=["lit"]).lit("train"))
+    split = m.withColumn("split", F.lit("train"))
     w = {r[0]: r[3] for r in cat.class_weights(m, split, boost=1.0).collect()}
     assert w == pytest.approx({"electrical_fault": 1.25, "fluid_leak": 0.833333, "mechanical_fault": 1.25,
                                "normal_operation": 0.833333}, rel=1e-5)
@@ -75,7 +76,7 @@ def test_class_weights_known_answer(spark):
 
 
 def test_store_curated_is_idempotent(spark, tmp_path):
-    folder = __import__("conftest").data_dir("sf0.01")
+    folder = data_dir("sf0.01")
     store = str(tmp_path / "curated")
     first = job.store_curated_clips(spark, folder, store)
     n = first.count()
