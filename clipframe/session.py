@@ -65,3 +65,25 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared checkpoint folder for one job run."""
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/clipframe/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``clipframe`` importable in Python workers (once per application).
+
+    Kernels that run in ``mapInArrow`` import the package on executors; the
+    package is zipped on the driver and distributed with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="clipframe-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "clipframe"), "zip", os.path.dirname(pkg), "clipframe")
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
