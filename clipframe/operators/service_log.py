@@ -181,3 +181,10 @@ r AS (SELECT *, row_number() OVER (PARTITION BY endpoint ORDER BY latency_ms DES
 SELECT endpoint, rank::INTEGER AS rank, request_id, ts, client, file_name, status, latency_ms, error
 FROM r WHERE rank <= 10
 """
+
+STREAM_REQUEST_STATS_SQL = f"""
+WITH {LOG_CTE}
+SELECT endpoint, date_trunc('minute', ts) AS window_start, count(*) AS requests,
+       count(*) FILTER (WHERE status <> 200) AS failures, avg(lat) AS mean_ms, max(lat) AS max_ms
+FROM lat GROUP BY endpoint, date_trunc('minute', ts)
+"""

@@ -8,7 +8,6 @@ the driver once and scoring ships it to tasks as a broadcast.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,8 +31,18 @@ def weights_frame(spark: SparkSession, version: int, params: dict) -> DataFrame:
         else:
             for i in range(a.shape[0]):
                 recs.append((version, name, i, a.shape[1], a[i]))
-    pdf = pd.DataFrame(recs, columns=["version", "name", "row", "cols", "values"])
-    return spark.createDataFrame(pdf, WEIGHTS_SCHEMA)
+    import pyarrow as pa
+
+    from clipframe.kernels.arrow import list_of_floats
+
+    table = pa.table({
+        "version": pa.array([r[0] for r in recs], pa.int64()),
+        "name": pa.array([r[1] for r in recs], pa.string()),
+        "row": pa.array([r[2] for r in recs], pa.int32()),
+        "cols": pa.array([r[3] for r in recs], pa.int32()),
+        "values": list_of_floats([r[4] for r in recs]),
+    })
+    return spark.createDataFrame(table)
 
 
 def save_weights(spark: SparkSession, path: str, version: int, params: dict) -> None:
