@@ -159,3 +159,11 @@ def client_usage(spark: SparkSession, folder: str) -> DataFrame:
 
 def slowest_requests(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     return svc.slowest_requests(Tables(spark, folder).request_log, k)
+
+
+def report_json(spark: SparkSession, folder: str) -> DataFrame:
+    """One JSON training report per run, with registry facts, history and an epoch-second timestamp."""
+    from clipframe.sources.reports import training_report_docs
+
+    t = Tables(spark, folder)
+    return training_report_docs(t.epoch_history, t.model_versions)
