@@ -86,5 +86,5 @@ class TrainConfig:
     class_boost: float = CLASS_BOOST
     hidden: tuple = (1024, 512, 256, 128)
     batch_norm: bool = False
-    shards: int = 8
+    shard_rows: int = 50_000
     seed: int = 42

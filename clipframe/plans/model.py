@@ -97,6 +97,8 @@ def training_split(spark: SparkSession, folder: str, preset: FeaturePreset = SER
     scaled = sc.scaler_apply(
         rows.select(F.col("source_path").alias("path"), "label", "label_id", "split", "features"), scaler, out="features"
     )
+    # Written once to the checkpoint folder: training reads these rows every epoch.
+    scaled = scaled.checkpoint()
     weights = {r.label: r.weight for r in cat.class_weights(m, split.join(m.select("filename", "label"), "filename")).collect()}
     return scaled.where("split = 'train'"), scaled.where("split = 'test'"), labels, weights, scaler
 
