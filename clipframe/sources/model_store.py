@@ -50,17 +50,26 @@ def save_weights(spark: SparkSession, path: str, version: int, params: dict) ->
 
 
 def load_weights(spark: SparkSession, path: str, version: int) -> dict:
-    rows = spark.read.parquet(path).where(F.col("version") == version).select("name", "row", "cols", "values").collect()
-    if not rows:
+    """The tensors of one version as NumPy arrays (read through Arrow, no per-value Python objects)."""
+    table = (
+        spark.read.parquet(path).where(F.col("version") == version).select("name", "row", "cols", "values").toArrow()
+    )
+    if table.num_rows == 0:
         raise LookupError(f"no weights stored for model version {version}")
+    names = table.column("name").to_pylist()
+    rows = table.column("row").to_numpy()
+    cols = table.column("cols").to_numpy()
+    values = table.column("values").combine_chunks()
+    offsets = values.offsets.to_numpy()
+    flat = values.values.to_numpy(zero_copy_only=False)
     grouped: dict = {}
-    for r in rows:
-        grouped.setdefault(r.name, []).append(r)
+    for i, name in enumerate(names):
+        grouped.setdefault(name, []).append((int(rows[i]), int(cols[i]), flat[offsets[i]:offsets[i + 1]]))
     out = {}
-    for name, rs in grouped.items():
-        rs.sort(key=lambda r: r.row)
-        if rs[0].cols == -1:
-            out[name] = np.asarray(rs[0]["values"], dtype=np.float32)
+    for name, parts in grouped.items():
+        parts.sort(key=lambda p: p[0])
+        if parts[0][1] == -1:
+            out[name] = np.asarray(parts[0][2], dtype=np.float32)
         else:
-            out[name] = np.stack([np.asarray(r["values"], dtype=np.float32) for r in rs])
+            out[name] = np.stack([p[2] for p in parts]).astype(np.float32)
     return out
