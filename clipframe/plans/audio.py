@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clipframe.operators import audio as au
 from clipframe.operators import features as fx
 from clipframe.plans.curation import manifest
+from clipframe.session import work_dir
 from clipframe.sources.tables import Tables
 
 
@@ -19,10 +20,12 @@ def decode_clips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flag_bad_clips(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Bad files with their reasons, kept in a quarantine folder (a fresh one below the checkpoint folder
+    unless ``out`` is given) and read back from it."""
     bad = au.flag_bad_clips(_files(spark, folder))
-    if out is not None:
-        bad.write.mode("overwrite").parquet(f"{out}/bad_clips")
-    return bad
+    out = out or work_dir(spark, "bad-clips")
+    bad.write.mode("overwrite").parquet(f"{out}/bad_clips")
+    return spark.read.parquet(f"{out}/bad_clips")
 
 
 def clip_properties(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,13 +81,14 @@ def zero_crossing_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def serving_features(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Serving vectors; with ``out``, also saved with the preset name."""
-    feats = fx.serving_features(_files(spark, folder))
-    if out is not None:
-        from clipframe.sources.feature_store import save_features
+    """Serving vectors saved with their preset name in a feature store (a fresh one below the checkpoint
+    folder unless ``out`` is given) and read back from it, so the clips are decoded once."""
+    from clipframe.sources.feature_store import load_features, save_features
 
-        save_features(feats, out, "serving_features")
-    return feats
+    feats = fx.serving_features(_files(spark, folder))
+    out = out or work_dir(spark, "feature-store")
+    save_features(feats, out, "serving_features")
+    return load_features(spark, out, "serving_features").select("path", "features", "error")
 
 
 def training_features(spark: SparkSession, folder: str) -> DataFrame:

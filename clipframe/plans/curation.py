@@ -23,11 +23,12 @@ def manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def curate_manifest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """The curated manifest; with ``out``, also written as CSV and stored per label."""
+    """The curated manifest, also written as CSV with a header and stored per label (under ``out``, or a
+    fresh folder below the checkpoint folder)."""
     m = manifest(spark, folder)
-    if out is not None:
-        sinks.write_manifest_csv(m, f"{out}/manifest_csv")
-        sinks.store_curated(m, Tables(spark, folder).clip_files, f"{out}/curated")
+    out = out or work_dir(spark, "curate-manifest")
+    sinks.write_manifest_csv(m, f"{out}/manifest_csv")
+    sinks.store_curated(m, Tables(spark, folder).clip_files, f"{out}/curated")
     return m
 
 
@@ -44,10 +45,11 @@ def clean_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_catalog(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Catalog rows with problems, also written to a quarantine folder."""
     t = Tables(spark, folder)
     bad = cat.validate_catalog(t.sound_catalog, t.category_map)
-    if out is not None:
-        sinks.write_quarantine(bad, f"{out}/catalog_quarantine")
+    out = out or work_dir(spark, "validate-catalog")
+    sinks.write_quarantine(bad, f"{out}/catalog_quarantine")
     return bad
 
 
@@ -81,25 +83,25 @@ def label_index(spark: SparkSession, folder: str) -> DataFrame:
 def split_by_fold(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     m = manifest(spark, folder)
     s = cat.split_by_fold(m)
-    if out is not None:
-        clips = m.select("filename", "source_path").join(
-            Tables(spark, folder).clip_files.select(F.col("path").alias("source_path"), "content"), "source_path"
-        )
-        sinks.store_splits(s, clips, f"{out}/fold_splits")
+    out = out or work_dir(spark, "split-by-fold")
+    clips = m.select("filename", "source_path").join(
+        Tables(spark, folder).clip_files.select(F.col("path").alias("source_path"), "content"), "source_path"
+    )
+    sinks.store_splits(s, clips, f"{out}/fold_splits")
     return s
 
 
 def split_stratified(spark: SparkSession, folder: str, seed: int = 42, out: str | None = None) -> DataFrame:
     m = manifest(spark, folder)
     s = cat.split_stratified(m, seed=seed)
-    if out is not None:
-        full = m.join(s.select("filename", "split"), "filename")
-        sinks.write_manifest_csv(full.where("split = 'train'").drop("split"), f"{out}/train_manifest")
-        sinks.write_manifest_csv(full.where("split = 'test'").drop("split"), f"{out}/test_manifest")
-        clips = m.select("filename", "source_path").join(
-            Tables(spark, folder).clip_files.select(F.col("path").alias("source_path"), "content"), "source_path"
-        )
-        sinks.store_splits(s, clips, f"{out}/splits")
+    out = out or work_dir(spark, "split-stratified")
+    full = m.join(s.select("filename", "split"), "filename")
+    sinks.write_manifest_csv(full.where("split = 'train'").drop("split"), f"{out}/train_manifest")
+    sinks.write_manifest_csv(full.where("split = 'test'").drop("split"), f"{out}/test_manifest")
+    clips = m.select("filename", "source_path").join(
+        Tables(spark, folder).clip_files.select(F.col("path").alias("source_path"), "content"), "source_path"
+    )
+    sinks.store_splits(s, clips, f"{out}/splits")
     return s
 
 
@@ -126,13 +128,14 @@ def dataset_overview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_uploads(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Upload verdicts; with ``out``, also logs accepted rows, stores their files and quarantines rejects."""
+    """Upload verdicts; accepted rows are appended to the upload log and their files stored under their
+    label, rejected rows quarantined (under ``out``, or a fresh folder below the checkpoint folder)."""
     t = Tables(spark, folder)
     ingested = up.ingest_uploads(t.upload_requests)
-    if out is not None:
-        sinks.append_upload_log(up.upload_log_rows(ingested), f"{out}/upload_log")
-        sinks.write_quarantine(up.quarantine_rows(ingested), f"{out}/upload_quarantine")
-        sinks.store_uploaded_files(ingested.where("accepted"), t.clip_files, DEFAULT_ROOT, f"{out}/uploads")
+    out = out or work_dir(spark, "ingest-uploads")
+    sinks.append_upload_log(up.upload_log_rows(ingested), f"{out}/upload_log")
+    sinks.write_quarantine(up.quarantine_rows(ingested), f"{out}/upload_quarantine")
+    sinks.store_uploaded_files(ingested.where("accepted"), t.clip_files, DEFAULT_ROOT, f"{out}/uploads")
     return ingested
 
 

@@ -11,6 +11,7 @@ from clipframe.operators import features as fx
 from clipframe.operators import scale as sc
 from clipframe.operators import train as tr
 from clipframe.plans.curation import manifest
+from clipframe.session import work_dir
 from clipframe.sources.tables import Tables
 
 
@@ -34,15 +35,16 @@ def curated_features(
 
 
 def scaler_fit(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Scaler over the fold-split training rows' serving vectors; with ``out``, saved with the label map."""
+    """Scaler over the fold-split training rows' serving vectors, saved with the label map (in a fresh
+    folder below the checkpoint folder unless ``out`` is given) and read back."""
     rows = curated_features(spark, folder)
     split = cat.split_by_fold(manifest(spark, folder)).select("filename", "split")
     train = rows.join(split, "filename").where(F.col("split") == "train")
     scaler = sc.scaler_fit(train)
-    if out is not None:
-        scaler.write.mode("overwrite").parquet(f"{out}/scaler")
-        cat.label_index(manifest(spark, folder)).write.mode("overwrite").parquet(f"{out}/label_map")
-    return scaler
+    out = out or work_dir(spark, "scaler")
+    scaler.write.mode("overwrite").parquet(f"{out}/scaler")
+    cat.label_index(manifest(spark, folder)).write.mode("overwrite").parquet(f"{out}/label_map")
+    return spark.read.parquet(f"{out}/scaler")
 
 
 def scaler_apply(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,15 +71,15 @@ def prepare_dataset(
     rows = curated_features(spark, folder, preset).join(labels, "label").join(split, "filename")
     scaler = sc.scaler_fit(rows.where(F.col("split") == "train"))
     scaled = sc.scaler_apply(rows.select("filename", "source_path", "label", "label_id", "split", "features"), scaler)
-    if out is not None:
-        from clipframe.sources import sinks
-
-        full = m.join(split, "filename").join(labels, "label")
-        sinks.write_manifest_csv(full.where("split = 'train'").drop("split"), f"{out}/train_manifest")
-        sinks.write_manifest_csv(full.where("split = 'test'").drop("split"), f"{out}/test_manifest")
-        scaled.write.mode("overwrite").partitionBy("split", "label").parquet(f"{out}/splits")
-        scaler.write.mode("overwrite").parquet(f"{out}/scaler")
-        labels.write.mode("overwrite").parquet(f"{out}/label_map")
+    out = out or work_dir(spark, "prepare-dataset")
+    from clipframe.sources import sinks
+
+    full = m.join(split, "filename").join(labels, "label")
+    sinks.write_manifest_csv(full.where("split = 'train'").drop("split"), f"{out}/train_manifest")
+    sinks.write_manifest_csv(full.where("split = 'test'").drop("split"), f"{out}/test_manifest")
+    scaled.write.mode("overwrite").partitionBy("split", "label").parquet(f"{out}/splits")
+    scaler.write.mode("overwrite").parquet(f"{out}/scaler")
+    labels.write.mode("overwrite").parquet(f"{out}/label_map")
     return scaled.select("filename", "source_path", "label", "label_id", "split", "scaled")
 
 

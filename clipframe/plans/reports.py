@@ -78,23 +78,24 @@ def evaluation_results(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def evaluate_model(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Per-class report per version; with ``out``, also writes the report and confusion JSON."""
+    """Per-class report per version; the report and one confusion JSON per version are also written
+    (under ``out``, or a fresh folder below the checkpoint folder)."""
     evaluated = _evaluated(spark, folder)
     report = ev.evaluate_model(evaluated)
-    if out is not None:
-        from clipframe.sources.reports import write_confusion_json
+    out = out or work_dir(spark, "evaluation")
+    from clipframe.sources.reports import write_confusion_json
 
-        report.write.mode("overwrite").parquet(f"{out}/evaluation_report")
-        write_confusion_json(ev.confusion_matrix(evaluated), f"{out}/confusion")
+    report.write.mode("overwrite").parquet(f"{out}/evaluation_report")
+    write_confusion_json(ev.confusion_matrix(evaluated), f"{out}/confusion")
     return report
 
 
 def confusion_matrix(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     m = ev.confusion_matrix(_evaluated(spark, folder))
-    if out is not None:
-        from clipframe.sources.reports import write_confusion_json
+    out = out or work_dir(spark, "confusion")
+    from clipframe.sources.reports import write_confusion_json
 
-        write_confusion_json(m, f"{out}/confusion")
+    write_confusion_json(m, f"{out}/confusion")
     return m
 
 
