@@ -375,3 +375,31 @@ WITH {MANIFEST_CTE}
 SELECT fold, count(*) AS clips, count(DISTINCT label) AS labels FROM manifest GROUP BY fold
 ORDER BY fold NULLS FIRST
 """
+
+_UPLOAD_LABELS = "'electrical_fault', 'fluid_leak', 'mechanical_fault', 'normal_operation'"
+_UPLOAD_BASE = "regexp_extract(filename, '([^/\\\\]*)$', 1)"
+_PRESENT_CTE = f"""
+acc AS (SELECT * FROM upload_requests WHERE label IN ({_UPLOAD_LABELS}) AND suffix(lower(filename), '.wav')),
+present AS (SELECT * FROM acc
+            WHERE '{DEFAULT_ROOT}/uploads/' || label || '/' || {_UPLOAD_BASE} IN (SELECT path FROM clip_files))
+"""
+
+DATASET_OVERVIEW_SQL = f"""
+WITH {MANIFEST_CTE}, {_PRESENT_CTE},
+s AS (SELECT label, CASE WHEN fold BETWEEN 1 AND 4 THEN 'train' WHEN fold = 5 THEN 'test' ELSE 'none' END AS split
+      FROM manifest)
+SELECT count(*) AS total_clips, count(DISTINCT label) AS classes,
+       count(*) FILTER (WHERE split = 'train') AS train_clips, count(*) FILTER (WHERE split = 'test') AS test_clips,
+       count(*) FILTER (WHERE split = 'none') AS other_clips,
+       CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE split = 'train')) / count(*) END AS train_share,
+       CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE split = 'test')) / count(*) END AS test_share,
+       (SELECT count(*) FROM present) AS uploads
+FROM s
+"""
+
+MERGE_UPLOADS_SQL = f"""
+WITH {MANIFEST_CTE}, {_PRESENT_CTE}
+SELECT filepath, label, category, fold, 'corpus' AS origin FROM manifest
+UNION ALL
+SELECT 'curated/' || label || '/' || {_UPLOAD_BASE}, label, 'uploaded', 0, 'upload' FROM present
+"""

@@ -366,3 +366,89 @@ SELECT f.path, f.length, p.last_scored_at, p.last_version, p.last_scored_at IS N
 FROM clip_files f LEFT JOIN p USING (path)
 WHERE suffix(lower(f.path), '.wav') AND NOT coalesce(p.done, false)
 """
+
+_LABS_CTE = (
+    f"lab AS (SELECT unnest([{_CLASS_LIST}]) AS label, unnest(range(0, {len(CLASSES)})) AS id)"
+)
+
+TOP_CONFUSION_SQL = f"""
+WITH {EVAL_CTE}, {_LABS_CTE},
+v AS (SELECT DISTINCT model_version FROM ev WHERE NOT failed),
+cells AS (SELECT v.model_version, a.label AS actual, p.label AS predicted, a.id AS ai, p.id AS pi,
+            (SELECT count(*) FROM ev WHERE ev.model_version = v.model_version AND NOT failed
+               AND ev.expected = a.label AND ev.predicted = p.label) AS n
+          FROM v, lab a, lab p WHERE a.id <> p.id),
+best AS (SELECT *, row_number() OVER (PARTITION BY model_version ORDER BY n DESC, ai, pi) AS r FROM cells)
+SELECT model_version, CASE WHEN n = 0 THEN '{CLASSES[0]}' ELSE actual END AS actual,
+       CASE WHEN n = 0 THEN '{CLASSES[0]}' ELSE predicted END AS predicted, n
+FROM best WHERE r = 1
+"""
+
+CONFIDENCE_HISTOGRAM_SQL = f"""
+WITH {EVAL_CTE},
+s AS (SELECT model_version, min(confidence * 100) AS lo0, max(confidence * 100) AS hi0, avg(confidence * 100) AS mean_pct
+      FROM ev GROUP BY model_version),
+b AS (SELECT model_version, mean_pct, CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo,
+        CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi FROM s),
+w AS (SELECT *, (hi - lo) / 20.0 AS w FROM b),
+c AS (SELECT ev.model_version, least(floor((ev.confidence * 100 - w.lo) / w.w), 19)::INTEGER AS bin, count(*) AS n
+      FROM ev JOIN w USING (model_version) GROUP BY ALL)
+SELECT w.model_version, g.bin::INTEGER AS bin, w.lo + g.bin * w.w AS lower, w.lo + (g.bin + 1) * w.w AS upper,
+       coalesce(c.n, 0) AS count, w.mean_pct
+FROM w CROSS JOIN (SELECT unnest(range(0, 20)) AS bin) g
+LEFT JOIN c ON c.model_version = w.model_version AND c.bin = g.bin
+"""
+
+EVALUATE_MODEL_SQL = f"""
+WITH {EVAL_CTE},
+ok AS (SELECT * FROM ev WHERE NOT failed),
+seen AS (SELECT model_version, expected AS label FROM ok UNION SELECT model_version, predicted FROM ok),
+labs AS (SELECT DISTINCT v.model_version, l.label FROM (SELECT DISTINCT model_version FROM ev) v,
+           (SELECT unnest([{_CLASS_LIST}]) AS label) l
+         UNION SELECT model_version, label FROM seen),
+m AS (SELECT l.model_version, l.label,
+        (SELECT count(*) FROM ok WHERE ok.model_version = l.model_version AND expected = l.label AND predicted = l.label) AS tp,
+        (SELECT count(*) FROM ok WHERE ok.model_version = l.model_version AND predicted = l.label) AS pn,
+        (SELECT count(*) FROM ok WHERE ok.model_version = l.model_version AND expected = l.label) AS support,
+        EXISTS (SELECT 1 FROM seen s WHERE s.model_version = l.model_version AND s.label = l.label) AS is_seen
+      FROM labs l),
+p AS (SELECT *, CASE WHEN pn > 0 THEN tp / pn ELSE 0.0 END AS precision,
+        CASE WHEN support > 0 THEN tp / support ELSE 0.0 END AS recall FROM m),
+f AS (SELECT *, CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0.0 END AS f1
+      FROM p),
+agg AS (SELECT model_version, coalesce(avg(f1) FILTER (WHERE is_seen), 0.0) AS macro_f1,
+          CASE WHEN sum(support) > 0 THEN sum(f1 * support) / sum(support) ELSE 0.0 END AS weighted_f1
+        FROM f GROUP BY model_version),
+acc AS (SELECT model_version, count(*) FILTER (WHERE correct) / count(*) AS accuracy FROM ev GROUP BY model_version)
+SELECT f.model_version, f.label, f.precision, f.recall, f.f1, f.support, acc.accuracy, agg.macro_f1, agg.weighted_f1
+FROM f JOIN agg USING (model_version) JOIN acc USING (model_version)
+WHERE f.label IN ({_CLASS_LIST})
+"""
+
+TOP_K_LABELS_SQL = """
+WITH s AS (SELECT c.score_id, c.path, c.error, c.distribution, v.label_map
+           FROM clip_scores c LEFT JOIN model_versions v ON v.version = c.model_version),
+e AS (SELECT score_id, path, unnest(map_keys(distribution)) AS label, unnest(map_values(distribution)) AS p, label_map
+      FROM s WHERE error IS NULL),
+r AS (SELECT score_id, path, label, p,
+        row_number() OVER (PARTITION BY score_id ORDER BY p DESC, label_map[label] IS NULL, label_map[label], label) AS rank
+      FROM e)
+SELECT score_id, path, rank::INTEGER AS rank, label, p AS probability, NULL::VARCHAR AS error FROM r WHERE rank <= 3
+UNION ALL
+SELECT score_id, path, 1, 'unknown', 0.0, error FROM s WHERE error IS NOT NULL
+"""
+
+VERSION_AGREEMENT_SQL = """
+WITH o AS (SELECT version, lag(version) OVER (ORDER BY published_at, version) AS previous_version FROM model_versions),
+ls AS (SELECT model_version, path, label, error FROM (SELECT *, row_number() OVER (
+         PARTITION BY model_version, path ORDER BY scored_at DESC, score_id DESC) AS rn FROM clip_scores) WHERE rn = 1),
+ok AS (SELECT * FROM ls WHERE error IS NULL),
+j AS (SELECT o.version, o.previous_version, n.label AS new_label, p.label AS old_label
+      FROM o JOIN ok n ON n.model_version = o.version JOIN ok p ON p.model_version = o.previous_version AND p.path = n.path),
+ch AS (SELECT version, new_label, count(*) AS n FROM j WHERE new_label <> old_label GROUP BY ALL)
+SELECT version, previous_version, count(*) AS shared_clips, count(*) FILTER (WHERE new_label = old_label) AS agree,
+       (count(*) FILTER (WHERE new_label = old_label)) / count(*) AS agreement,
+       coalesce((SELECT map_from_entries(list((ch.new_label, ch.n))) FROM ch WHERE ch.version = j.version),
+                MAP {}::MAP(VARCHAR, BIGINT)) AS changed_to
+FROM j GROUP BY version, previous_version
+"""

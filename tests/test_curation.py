@@ -24,6 +24,8 @@ CASES = [
     (job.upload_counts, up.UPLOAD_COUNTS_SQL),
     (job.upload_batch_report, up.UPLOAD_BATCH_REPORT_SQL),
     (job.repeated_uploads, up.REPEATED_UPLOADS_SQL),
+    (job.dataset_overview, cat.DATASET_OVERVIEW_SQL),
+    (job.merge_uploads, cat.MERGE_UPLOADS_SQL),
 ]
 
 

@@ -34,6 +34,11 @@ CASES = [
     (job.endpoint_errors, svc.ENDPOINT_ERRORS_SQL),
     (job.client_usage, svc.CLIENT_USAGE_SQL),
     (job.slowest_requests, svc.SLOWEST_REQUESTS_SQL),
+    (job.top_confusion, ev.TOP_CONFUSION_SQL),
+    (job.confidence_histogram, ev.CONFIDENCE_HISTOGRAM_SQL),
+    (job.evaluate_model, ev.EVALUATE_MODEL_SQL),
+    (job.top_k_labels, ev.TOP_K_LABELS_SQL),
+    (job.version_agreement, ev.VERSION_AGREEMENT_SQL),
 ]
 
 
