@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clipframe.functions.stats import exact_percentiles, non_nan, percentiles_from_counts, value_counts
+from clipframe.functions.stats import exact_percentiles, non_nan
 
 
 def dedupe_log(log: DataFrame) -> DataFrame:
@@ -45,9 +45,11 @@ def load_test_report(log: DataFrame) -> DataFrame:
     span = stats.where(F.col("endpoint") == "Aggregated").select(
         (F.unix_micros("_t1") - F.unix_micros("_t0")).cast("double") / F.lit(1e6)
     )
-    counts = value_counts(rows, ["endpoint"], "latency_ms")
-    all_counts = counts.groupBy("latency_ms").agg(F.sum("_n").alias("_n")).withColumn("endpoint", F.lit("Aggregated"))
-    pct = percentiles_from_counts(counts.unionByName(all_counts), ["endpoint"], "latency_ms", [50, 90, 95, 99])
+    # Every latency counts once under its endpoint and once under the overall row.
+    lat_rows = rows.select("endpoint", "latency_ms").unionByName(
+        rows.select(F.lit("Aggregated").alias("endpoint"), "latency_ms")
+    )
+    pct = exact_percentiles(lat_rows, ["endpoint"], "latency_ms", [50, 90, 95, 99])
     out = stats.join(pct, "endpoint", "left")
     return out.select(
         "endpoint", "requests", "failures",
@@ -69,13 +71,22 @@ def latency_history(log: DataFrame) -> DataFrame:
         F.avg(non_nan("latency_ms")).alias("mean_ms"),
     )
     pct = exact_percentiles(rows, ["bucket_start"], "latency_ms", [50, 95])
-    # One row per minute of the log's span: the running totals order minutes, not requests.
-    run = Window.orderBy("bucket_start").rowsBetween(Window.unboundedPreceding, 0)
-    out = per.join(pct, "bucket_start", "left")
+    # Running totals in two levels, so no window holds every minute: the totals
+    # of all earlier days (one row per day), plus a running sum within the day.
+    per = per.withColumn("_day", F.to_date("bucket_start"))
+    days = per.groupBy("_day").agg(F.sum("requests").alias("_dr"), F.sum("failures").alias("_df"))
+    before = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(
+        "_day",
+        F.coalesce(F.sum("_dr").over(before), F.lit(0)).alias("_r0"),
+        F.coalesce(F.sum("_df").over(before), F.lit(0)).alias("_f0"),
+    )
+    run = Window.partitionBy("_day").orderBy("bucket_start").rowsBetween(Window.unboundedPreceding, 0)
+    out = per.join(days, "_day").join(pct, "bucket_start", "left")
     return out.select(
         "bucket_start", "requests", "failures",
-        F.sum("requests").over(run).alias("cumulative_requests"),
-        F.sum("failures").over(run).alias("cumulative_failures"),
+        (F.col("_r0") + F.sum("requests").over(run)).cast("long").alias("cumulative_requests"),
+        (F.col("_f0") + F.sum("failures").over(run)).cast("long").alias("cumulative_failures"),
         "mean_ms", F.col("p50").alias("p50_ms"), F.col("p95").alias("p95_ms"),
         (F.col("requests") / F.lit(60.0)).alias("rate"),
     )
@@ -104,7 +115,7 @@ def client_usage(log: DataFrame) -> DataFrame:
         F.max("ts").alias("last_ts"),
     )
     pct = exact_percentiles(rows, ["client"], "latency_ms", [50, 95])
-    share = F.col("requests") / F.sum("requests").over(Window.partitionBy())
+    share = F.col("requests") / per.agg(F.sum("requests")).scalar()
     out = per.join(pct, "client", "left")
     return out.select(
         "client", "requests", "failures", share.alias("share"), "bytes",

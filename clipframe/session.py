@@ -48,8 +48,17 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "clipf
     return spark
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a fresh local one only if none is set."""
+    """The session's checkpoint folder, read from ``spark.checkpoint.dir``.
+
+    A cluster must name a shared folder there (executors can be lost, and a
+    checkpoint on one machine's disk would be lost with it). Only a local-mode
+    session without one gets a fresh temporary folder.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -57,8 +66,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     conf = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if conf:
         sc.setCheckpointDir(conf)
-    else:
+    elif _is_local(spark):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="clipframe-ckpt-"))
+    else:
+        raise ValueError("set spark.checkpoint.dir to a folder on shared storage (HDFS, S3, ...) for this job")
     return sc.getCheckpointDir()
 
 
@@ -72,14 +83,16 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``clipframe`` importable in Python workers (once per application).
+    """Make ``clipframe`` importable in local-mode Python workers (once per application).
 
-    Kernels that run in ``mapInArrow`` import the package on executors; the
-    package is zipped on the driver and distributed with ``addPyFile``.
+    Kernels that run in ``mapInArrow`` import the package on executors. On a
+    cluster the package is shipped at submit time (``--py-files clipframe.zip``
+    or an installed wheel), so nothing is done here; in local mode the
+    package is zipped and distributed with ``addPyFile``.
     """
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not _is_local(spark):
         return
     import shutil
 
