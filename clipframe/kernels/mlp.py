@@ -105,28 +105,78 @@ def train_step(p: dict, state: dict, x: np.ndarray, y: np.ndarray, w: np.ndarray
             if masks[i - 1] is not None:
                 g = g * masks[i - 1]
             g = g * (acts[i] > 0)
-    for k in grads:
-        grads[k] = grads[k] + cfg["weight_decay"] * p[k]
-    norm = np.sqrt(sum(float((v.astype(np.float64) ** 2).sum()) for v in grads.values()))
-    if norm > cfg["clip_norm"]:
-        scale = cfg["clip_norm"] / (norm + 1e-6)
-        for k in grads:
-            grads[k] = grads[k] * scale
-    state["t"] = state.get("t", 0) + 1
-    t, lr, b1, b2 = state["t"], cfg["lr"], 0.9, 0.999
-    for k, gk in grads.items():
-        m = state.setdefault(f"m_{k}", np.zeros_like(p[k]))
-        v = state.setdefault(f"v_{k}", np.zeros_like(p[k]))
-        m *= b1
-        m += (1 - b1) * gk
-        v *= b2
-        v += (1 - b2) * gk * gk
-        mhat = m / (1 - b1 ** t)
-        vhat = v / (1 - b2 ** t)
-        p[k] -= (lr * mhat / (np.sqrt(vhat) + 1e-8)).astype(np.float32)
+    clip_grad_norm(grads, cfg["clip_norm"])
+    adam_update(p, state, grads, cfg["lr"], cfg["weight_decay"])
     return loss, z
 
 
+# One scratch array per shape, reused across steps in a worker.
+_SCRATCH: dict = {}
+# Elements per chunk of the optimizer update (128 KiB of float32).
+_CHUNK = 1 << 15
+
+
+def _scratch(like: np.ndarray) -> np.ndarray:
+    key = (like.shape, like.dtype.str)
+    buf = _SCRATCH.get(key)
+    if buf is None:
+        buf = _SCRATCH[key] = np.empty_like(like)
+    return buf
+
+
+def clip_grad_norm(grads: dict, max_norm: float) -> float:
+    """Scale all gradients in place so their global 2-norm is at most ``max_norm``; returns the norm."""
+    norm = float(np.sqrt(sum(float(np.dot(g.ravel(), g.ravel())) for g in grads.values())))
+    coef = max_norm / (norm + 1e-6)
+    if coef < 1.0:
+        for g in grads.values():
+            g *= np.float32(coef)
+    return norm
+
+
+def adam_update(p: dict, state: dict, grads: dict, lr: float, weight_decay: float,
+                b1: float = 0.9, b2: float = 0.999, eps: float = 1e-8) -> None:
+    """Adam with the decay added to the gradient, updating parameters and moments in place.
+
+    ``state`` holds ``t`` and the moments ``m_{name}``, ``v_{name}``.
+    """
+    state["t"] = state.get("t", 0) + 1
+    t = state["t"]
+    # p -= lr / bc1 * m / (sqrt(v) / sqrt(bc2) + eps), rearranged to save a pass over the weights:
+    # p -= (lr * sqrt(bc2) / bc1) * m / (sqrt(v) + eps * sqrt(bc2)).
+    root_bc2 = float(np.sqrt(1 - b2 ** t))
+    step = np.float32(lr * root_bc2 / (1 - b1 ** t))
+    eps_hat = np.float32(eps * root_bc2)
+    for k, g in grads.items():
+        # Contiguous arrays, so the flat chunks below are views that update in place.
+        pk = p[k] = np.ascontiguousarray(p[k])
+        g = np.ascontiguousarray(g)
+        m = state.get(f"m_{k}")
+        m = state[f"m_{k}"] = np.zeros_like(pk) if m is None else np.ascontiguousarray(m)
+        v = state.get(f"v_{k}")
+        v = state[f"v_{k}"] = np.zeros_like(pk) if v is None else np.ascontiguousarray(v)
+        # Cache-sized chunks: the dozen element-wise passes stay in cache instead of memory.
+        fp, fg, fm, fv = pk.reshape(-1), g.reshape(-1), m.reshape(-1), v.reshape(-1)
+        for a in range(0, fp.size, _CHUNK):
+            cp, cg, cm, cv = fp[a:a + _CHUNK], fg[a:a + _CHUNK], fm[a:a + _CHUNK], fv[a:a + _CHUNK]
+            buf = _scratch(cp)
+            if weight_decay:
+                np.multiply(cp, np.float32(weight_decay), out=buf)
+                cg += buf
+            cm *= np.float32(b1)
+            np.multiply(cg, np.float32(1 - b1), out=buf)
+            cm += buf
+            cv *= np.float32(b2)
+            np.multiply(cg, cg, out=buf)
+            buf *= np.float32(1 - b2)
+            cv += buf
+            np.sqrt(cv, out=buf)
+            buf += eps_hat
+            np.divide(cm, buf, out=buf)
+            buf *= step
+            cp -= buf
+
+
 def parameter_count(input_dim: int, hidden: tuple, classes: int) -> int:
     sizes = [input_dim, *hidden, classes]
     return sum(sizes[i] * sizes[i + 1] + sizes[i + 1] for i in range(len(sizes) - 1))

@@ -59,14 +59,26 @@ def _with_all_pairs(versions: DataFrame) -> DataFrame:
     return versions.select("model_version", F.inline(pairs))
 
 
+def evaluation_cells(evaluated: DataFrame) -> DataFrame:
+    """(model_version, expected, predicted, n): evaluation rows counted per cell.
+
+    ``predicted`` is null for failed rows. At most K x (K + 1) rows per version,
+    so every report below is derived from this one aggregate over the scores.
+    """
+    predicted = F.when(~F.col("failed"), F.col("predicted")).alias("predicted")
+    return evaluated.groupBy("model_version", "expected", predicted).agg(F.count(F.lit(1)).alias("n"))
+
+
 def confusion_matrix(evaluated: DataFrame) -> DataFrame:
     """Per version with non-failed rows, all 16 (actual, predicted) cells with their counts."""
-    ok = evaluated.where(~F.col("failed"))
-    counts = ok.groupBy("model_version", F.col("expected").alias("actual"), F.col("predicted")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    cells = _with_all_pairs(ok.select("model_version").distinct())
-    out = cells.join(counts, ["model_version", "actual", "predicted"], "left")
+    return confusion_from_cells(evaluation_cells(evaluated))
+
+
+def confusion_from_cells(cells: DataFrame) -> DataFrame:
+    ok = cells.where(F.col("predicted").isNotNull())
+    counts = ok.select("model_version", F.col("expected").alias("actual"), "predicted", "n")
+    grid = _with_all_pairs(ok.select("model_version").distinct())
+    out = grid.join(counts, ["model_version", "actual", "predicted"], "left")
     return out.select(
         "model_version", "actual", "predicted", F.col("actual_id").cast("int"), F.col("predicted_id").cast("int"),
         F.coalesce("n", F.lit(0)).cast("long").alias("n"),
@@ -90,16 +102,19 @@ def top_confusion(matrix: DataFrame) -> DataFrame:
 
 def evaluate_model(evaluated: DataFrame) -> DataFrame:
     """Per version and class: precision, recall, F1, support; accuracy, macro and weighted F1 per version."""
-    ok = evaluated.where(~F.col("failed"))
-    cells = ok.groupBy("model_version", "expected", "predicted").agg(F.count(F.lit(1)).alias("n"))
+    return evaluate_from_cells(evaluation_cells(evaluated))
+
+
+def evaluate_from_cells(all_cells: DataFrame) -> DataFrame:
+    cells = all_cells.where(F.col("predicted").isNotNull())
     as_true = cells.groupBy("model_version", F.col("expected").alias("label")).agg(
         F.sum(F.when(F.col("expected") == F.col("predicted"), F.col("n")).otherwise(0)).alias("tp"),
         F.sum("n").alias("support"),
     )
     as_pred = cells.groupBy("model_version", F.col("predicted").alias("label")).agg(F.sum("n").alias("predicted_n"))
     seen = as_true.join(as_pred, ["model_version", "label"], "full")
-    versions = evaluated.groupBy("model_version").agg(
-        F.count(F.lit(1)).alias("_all"), F.count_if("correct").alias("_correct")
+    versions = all_cells.groupBy("model_version").agg(
+        F.sum("n").alias("_all"), F.sum(F.when(F.col("expected") == F.col("predicted"), F.col("n")).otherwise(0)).alias("_correct")
     )
     classes = versions.select("model_version", F.explode(F.array(*[F.lit(c) for c in CLASSES])).alias("label"))
     per = classes.join(seen.withColumn("_seen", F.lit(True)), ["model_version", "label"], "full")

@@ -69,6 +69,7 @@ def prepare_dataset(
     labels = cat.label_index(m)
     split = cat.split_stratified(m, seed=seed).select("filename", "split")
     rows = curated_features(spark, folder, preset).join(labels, "label").join(split, "filename")
+    rows = rows.select("filename", "source_path", "label", "label_id", "split", "features").checkpoint()
     scaler = sc.scaler_fit(rows.where(F.col("split") == "train"))
     scaled = sc.scaler_apply(rows.select("filename", "source_path", "label", "label_id", "split", "features"), scaler)
     out = out or work_dir(spark, "prepare-dataset")
@@ -94,13 +95,12 @@ def training_split(spark: SparkSession, folder: str, preset: FeaturePreset = SER
     labels = [r.label for r in cat.label_index(m).orderBy("label_id").collect()]
     ids = spark.createDataFrame([(lab, i) for i, lab in enumerate(labels)], "label string, label_id int")
     split = _fold_split(m)
+    # Features are the costly step: computed once and saved, then the scaler is fitted on them and applied.
     rows = curated_features(spark, folder, preset, native_only=False).join(ids, "label").join(split, "filename")
+    rows = rows.select(F.col("source_path").alias("path"), "label", "label_id", "split", "features").checkpoint()
     scaler = sc.scaler_fit(rows.where(F.col("split") == "train"))
-    scaled = sc.scaler_apply(
-        rows.select(F.col("source_path").alias("path"), "label", "label_id", "split", "features"), scaler, out="features"
-    )
     # Written once to the checkpoint folder: training reads these rows every epoch.
-    scaled = scaled.checkpoint()
+    scaled = sc.scaler_apply(rows, scaler, out="features").checkpoint()
     weights = {r.label: r.weight for r in cat.class_weights(m, split.join(m.select("filename", "label"), "filename")).collect()}
     return scaled.where("split = 'train'"), scaled.where("split = 'test'"), labels, weights, scaler
 
@@ -172,6 +172,8 @@ def cross_validate(spark: SparkSession, folder: str, cfg: TrainConfig | None = N
     labels = [r.label for r in cat.label_index(m).orderBy("label_id").collect()]
     ids = spark.createDataFrame([(lab, i) for i, lab in enumerate(labels)], "label string, label_id int")
     rows = curated_features(spark, folder, native_only=False).join(ids, "label").withColumnRenamed("source_path", "path")
+    # Every fold reads the same vectors: featurise once.
+    rows = rows.select("path", "label_id", "fold", "features").checkpoint()
     out = []
     for f in folds:
         held = rows.where(F.col("fold") == f)

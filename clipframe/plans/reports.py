@@ -80,18 +80,19 @@ def evaluation_results(spark: SparkSession, folder: str) -> DataFrame:
 def evaluate_model(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Per-class report per version; the report and one confusion JSON per version are also written
     (under ``out``, or a fresh folder below the checkpoint folder)."""
-    evaluated = _evaluated(spark, folder)
-    report = ev.evaluate_model(evaluated)
+    # One pass over the scores; the small cell table is saved and both outputs derive from it.
+    cells = ev.evaluation_cells(_evaluated(spark, folder)).checkpoint()
+    report = ev.evaluate_from_cells(cells)
     out = out or work_dir(spark, "evaluation")
     from clipframe.sources.reports import write_confusion_json
 
     report.write.mode("overwrite").parquet(f"{out}/evaluation_report")
-    write_confusion_json(ev.confusion_matrix(evaluated), f"{out}/confusion")
-    return report
+    write_confusion_json(ev.confusion_from_cells(cells), f"{out}/confusion")
+    return spark.read.parquet(f"{out}/evaluation_report")
 
 
 def confusion_matrix(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    m = ev.confusion_matrix(_evaluated(spark, folder))
+    m = ev.confusion_from_cells(ev.evaluation_cells(_evaluated(spark, folder)).checkpoint())
     out = out or work_dir(spark, "confusion")
     from clipframe.sources.reports import write_confusion_json
 

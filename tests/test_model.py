@@ -173,3 +173,32 @@ def test_train_classifier_on_the_lake(spark):
     assert train.where(F.size("features") != 10080).count() == 0
     res = tr.train_classifier(train, val, labels, weights, TrainConfig(hidden=(32,), epochs=3))
     assert len(res.history) == 3 and all(0 <= h["val_f1"] <= 1 for h in res.history)
+
+
+def test_clip_then_adam_with_decay_matches_plain_formulas():
+    rng = np.random.default_rng(3)
+    shapes = {"w0": (6, 5), "b0": (5,), "w1": (5, 5), "b1": (5,)}
+    p = {k: rng.standard_normal(s).astype(np.float32) for k, s in shapes.items()}
+    ref = {k: v.astype(np.float64) for k, v in p.items()}
+    m = {k: np.zeros(s) for k, s in shapes.items()}
+    v = {k: np.zeros(s) for k, s in shapes.items()}
+    state = {}
+    lr, wd, clip = 1e-2, 2.5e-4, 0.9
+    for t in range(1, 5):
+        grads = {k: (rng.standard_normal(s) * 3).astype(np.float32) for k, s in shapes.items()}
+        g64 = {k: g.astype(np.float64) for k, g in grads.items()}
+        # The norm is taken over the raw gradients; decay is added afterwards, inside the optimizer.
+        norm = np.sqrt(sum((g ** 2).sum() for g in g64.values()))
+        coef = min(1.0, clip / (norm + 1e-6))
+        for k in shapes:
+            g = g64[k] * coef + wd * ref[k]
+            m[k] = 0.9 * m[k] + 0.1 * g
+            v[k] = 0.999 * v[k] + 0.001 * g * g
+            denom = np.sqrt(v[k]) / np.sqrt(1 - 0.999 ** t) + 1e-8
+            ref[k] = ref[k] - lr / (1 - 0.9 ** t) * m[k] / denom
+        got_norm = mlp.clip_grad_norm(grads, clip)
+        mlp.adam_update(p, state, grads, lr, wd)
+        assert got_norm == pytest.approx(norm, rel=1e-5)
+        assert state["t"] == t
+    for k in shapes:
+        np.testing.assert_allclose(p[k], ref[k], rtol=1e-4, atol=1e-5)
