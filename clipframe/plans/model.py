@@ -15,8 +15,13 @@ from clipframe.session import work_dir
 from clipframe.sources.tables import Tables
 
 
-def _features_for(spark: SparkSession, folder: str, preset: FeaturePreset, native_only: bool) -> DataFrame:
+def _features_for(
+    spark: SparkSession, folder: str, preset: FeaturePreset, native_only: bool, paths: DataFrame | None = None
+) -> DataFrame:
     files = Tables(spark, folder).clip_files
+    if paths is not None:
+        # Filter before the feature kernel: Catalyst cannot push a join through mapInArrow.
+        files = files.join(paths, "path", "left_semi")
     if preset.name == TRAINING.name:
         return fx.training_features(files).select("path", "features", "error")
     return fx.serving_features(files, native_only=native_only).select("path", "features", "error")
@@ -30,7 +35,8 @@ def curated_features(
     native_only keeps clips recorded at the preset's rate; otherwise others are resampled.
     """
     m = manifest(spark, folder)
-    feats = _features_for(spark, folder, preset, native_only).where(F.col("features").isNotNull())
+    wanted = m.select(F.col("source_path").alias("path"))
+    feats = _features_for(spark, folder, preset, native_only, wanted).where(F.col("features").isNotNull())
     return m.join(feats.withColumnRenamed("path", "source_path"), "source_path")
 
 
