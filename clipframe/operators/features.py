@@ -227,8 +227,13 @@ def frame_series(clip_files: DataFrame, hop: int = 512, rate: int = 16000) -> Da
 
 
 def mfcc_trends(manifest: DataFrame, clip_files: DataFrame) -> DataFrame:
-    """Mean of each MFCC coefficient over all frames of all curated clips of a class."""
-    m = mfcc(clip_files)
+    """Mean of each MFCC coefficient over all frames of all curated clips of a class.
+
+    Every clip has the same frame count, so the mean of per-clip means is the mean over all frames.
+    """
+    # Only curated clips are decoded: the join cannot move below the feature kernel by itself.
+    wanted = manifest.select(F.col("source_path").alias("path"))
+    m = mfcc(clip_files.join(wanted, "path", "left_semi"))
     per_clip = m.select(
         "path",
         F.posexplode(F.transform("mfcc", lambda row: F.aggregate(row, F.lit(0.0), lambda a, v: a + v) / F.size(row))).alias(
