@@ -467,3 +467,53 @@ SELECT version, previous_version, count(*) AS shared_clips, count(*) FILTER (WHE
                 MAP {}::MAP(VARCHAR, BIGINT)) AS changed_to
 FROM j GROUP BY version, previous_version
 """
+
+
+def classification_report(matrix: DataFrame, keys=("model_version",)) -> DataFrame:
+    """A classification report from long confusion cells (keys..., actual, predicted, n).
+
+    Per group: one row per class seen in the truth or the predictions (precision, recall and F1, 0 on
+    a zero denominator, and support), then ``accuracy`` (in the f1 column, support = all cells),
+    ``macro avg`` (unweighted mean over those classes) and ``weighted avg`` (weighted by support).
+    """
+    keys = list(keys)
+    cells = matrix.where(F.col("n") > 0)
+    as_true = cells.groupBy(*keys, F.col("actual").alias("row")).agg(
+        F.sum("n").alias("support"),
+        F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("n")).otherwise(0)).alias("tp"),
+    )
+    as_pred = cells.groupBy(*keys, F.col("predicted").alias("row")).agg(F.sum("n").alias("predicted_n"))
+    per = as_true.join(as_pred, [*keys, "row"], "full")
+    tp = F.coalesce("tp", F.lit(0)).cast("double")
+    precision = F.coalesce(F.try_divide(tp, F.col("predicted_n").cast("double")), F.lit(0.0))
+    recall = F.coalesce(F.try_divide(tp, F.col("support").cast("double")), F.lit(0.0))
+    per = per.select(
+        *keys, "row", precision.alias("precision"), recall.alias("recall"),
+        F.coalesce("support", F.lit(0)).cast("long").alias("support"), tp.alias("_tp"),
+    )
+    f1 = F.coalesce(
+        F.try_divide(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall")), F.lit(0.0)
+    )
+    per = per.withColumn("f1", f1)
+    totals = per.groupBy(*keys).agg(
+        F.sum("support").alias("_n"), F.sum("_tp").alias("_correct"),
+        F.avg("precision").alias("_mp"), F.avg("recall").alias("_mr"), F.avg("f1").alias("_mf"),
+        F.sum(F.col("precision") * F.col("support")).alias("_wp"), F.sum(F.col("recall") * F.col("support")).alias("_wr"),
+        F.sum(F.col("f1") * F.col("support")).alias("_wf"),
+    )
+    n = F.col("_n").cast("double")
+
+    def weighted(c: str):
+        return F.coalesce(F.try_divide(F.col(c), n), F.lit(0.0))
+
+    summary = totals.select(*keys, F.inline(F.array(
+        F.struct(F.lit("accuracy").alias("row"), F.lit(None).cast("double").alias("precision"),
+                 F.lit(None).cast("double").alias("recall"), weighted("_correct").alias("f1"),
+                 F.col("_n").cast("long").alias("support")),
+        F.struct(F.lit("macro avg").alias("row"), F.col("_mp").alias("precision"), F.col("_mr").alias("recall"),
+                 F.col("_mf").alias("f1"), F.col("_n").cast("long").alias("support")),
+        F.struct(F.lit("weighted avg").alias("row"), weighted("_wp").alias("precision"), weighted("_wr").alias("recall"),
+                 weighted("_wf").alias("f1"), F.col("_n").cast("long").alias("support")),
+    )))
+    cols = [*keys, "row", "precision", "recall", "f1", "support"]
+    return per.select(*cols).unionByName(summary.select(*cols))

@@ -166,13 +166,21 @@ def _fits(current, weights: dict | None, input_dim: int, labels: list, hidden: t
 
 def retrain_model(
     spark: SparkSession, folder: str, weights_store: str | None = None, registry_store: str | None = None,
-    cfg: TrainConfig | None = None,
+    cfg: TrainConfig | None = None, runs_store: str | None = None,
 ) -> DataFrame:
-    """Rebuild the data with uploads, warm-start from the current weights if they fit, train, publish."""
+    """Rebuild the data with uploads, warm-start from the current weights if they fit, train, publish.
+
+    The run's per-epoch metrics and its settings are appended to ``runs_store`` (``epoch_history`` and
+    ``run_params``; a fresh folder below the checkpoint folder unless given).
+    """
+    from clipframe.sources.history_store import append_history, append_run_params, run_params_frame
+
     cfg = cfg or TrainConfig()
     t = Tables(spark, folder)
     weights_store = weights_store or f"{work_dir(spark, 'weights')}/weights"
-    rows = prepare_with_uploads(spark, folder).withColumnRenamed("scaled", "features")
+    runs_store = runs_store or work_dir(spark, "runs")
+    # Saved once: the label list, class weights, row counts and every training epoch read these rows.
+    rows = prepare_with_uploads(spark, folder).withColumnRenamed("scaled", "features").checkpoint()
     labels = [r.label for r in rows.select("label", "label_id").distinct().orderBy("label_id").collect()]
     train = rows.where("split = 'train'")
     test = rows.where("split = 'test'")
@@ -194,6 +202,8 @@ def retrain_model(
     result = tr.train_classifier(train, test, labels, weights, cfg, init_params=init)
     metrics = _evaluate(test, result.best_params, len(labels))
     version, run_id = _next_ids(t.model_versions, t.epoch_history)
+    append_history(tr.history_frame(spark, result, run_id), f"{runs_store}/epoch_history")
+    append_run_params(run_params_frame(spark, run_id, cfg), f"{runs_store}/run_params")
     out = publish_result(
         spark, t.model_versions, result, run_id, version, metrics, (train.count(), test.count()), weights_store,
         registry_store,

@@ -91,6 +91,22 @@ def evaluate_model(spark: SparkSession, folder: str, out: str | None = None) ->
     return spark.read.parquet(f"{out}/evaluation_report")
 
 
+def report_from_matrix(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Classification report per model version, read back from the stored confusion documents.
+
+    The confusion matrices of the served predictions are written as JSON documents (under ``out``,
+    or a fresh folder below the checkpoint folder) and the report is computed from what is read back,
+    as for matrices that were stored earlier.
+    """
+    from clipframe.sources.reports import read_confusion, write_confusion_json
+
+    out = out or work_dir(spark, "report-from-matrix")
+    cells = ev.evaluation_cells(_evaluated(spark, folder)).checkpoint()
+    write_confusion_json(ev.confusion_from_cells(cells), f"{out}/confusion")
+    stored = read_confusion(spark, f"{out}/confusion").withColumnRenamed("version", "model_version")
+    return ev.classification_report(stored, ["model_version"])
+
+
 def confusion_matrix(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     m = ev.confusion_from_cells(ev.evaluation_cells(_evaluated(spark, folder)).checkpoint())
     out = out or work_dir(spark, "confusion")

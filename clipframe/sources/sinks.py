@@ -86,6 +86,22 @@ def append_upload_log(log_rows: DataFrame, path: str) -> None:
     log_rows.write.mode("append").partitionBy("label").parquet(path)
 
 
+UPLOAD_LOG_JSON = T.StructType([T.StructField("label", T.StringType()), T.StructField("filepath", T.StringType())])
+
+
+def read_upload_log_json(spark: SparkSession, path: str) -> DataFrame:
+    """An upload log kept as one JSON array of ``{label, filepath}`` objects, one row per object.
+
+    A log that does not exist yet has no rows. Fields other than label and filepath are ignored.
+    """
+    try:
+        return spark.read.schema(UPLOAD_LOG_JSON).option("multiLine", True).json(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return spark.createDataFrame([], UPLOAD_LOG_JSON)
+        raise
+
+
 def write_quarantine(rows: DataFrame, path: str) -> None:
     """Write rejected rows with their reasons."""
     rows.write.mode("overwrite").parquet(path)

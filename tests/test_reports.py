@@ -175,3 +175,56 @@ def test_record_epoch_history_is_idempotent(spark, tmp_path):
     again = job.record_epoch_history(spark, folder, store).count()
     _, n = duck(folder, "SELECT count(*) FROM (SELECT DISTINCT run_id, epoch FROM epoch_history)")
     assert first == again == n[0][0]
+
+
+def _report_by_hand(cells):
+    labels = sorted({a for a, p, n in cells if n} | {p for a, p, n in cells if n})
+    rows, total = {}, sum(n for _, _, n in cells)
+    for c in labels:
+        tp = sum(n for a, p, n in cells if a == c and p == c)
+        sup = sum(n for a, p, n in cells if a == c)
+        pred = sum(n for a, p, n in cells if p == c)
+        pr = tp / pred if pred else 0.0
+        rc = tp / sup if sup else 0.0
+        f1 = 2 * pr * rc / (pr + rc) if pr + rc else 0.0
+        rows[c] = (pr, rc, f1, sup)
+    acc = sum(n for a, p, n in cells if a == p) / total
+    rows["accuracy"] = (None, None, acc, total)
+    rows["macro avg"] = tuple(sum(v[i] for k, v in rows.items() if k in labels) / len(labels) for i in range(3)) + (total,)
+    rows["weighted avg"] = tuple(sum(v[i] * v[3] for k, v in rows.items() if k in labels) / total for i in range(3)) + (total,)
+    return rows
+
+
+def test_classification_report_matches_hand_computation(spark):
+    # Made-up confusion cells: "c" is only ever predicted, "d" appears only with zero counts.
+    groups = {
+        1: [("a", "a", 5), ("a", "b", 2), ("b", "b", 3), ("b", "c", 1), ("a", "d", 0), ("d", "d", 0)],
+        2: [("a", "a", 4), ("b", "a", 4)],
+    }
+    data = [(v, a, p, n) for v, cells in groups.items() for a, p, n in cells]
+    df = spark.createDataFrame(data, "model_version long, actual string, predicted string, n long")
+    got = {(r["model_version"], r["row"]): (r["precision"], r["recall"], r["f1"], r["support"])
+           for r in ev.classification_report(df).collect()}
+    for v, cells in groups.items():
+        exp = _report_by_hand(cells)
+        assert {k for g, k in got if g == v} == set(exp)
+        for k, e in exp.items():
+            g = got[(v, k)]
+            assert g[3] == e[3]
+            for x, y in zip(g[:3], e[:3]):
+                assert (x is None and y is None) or x == pytest.approx(y)
+
+
+def test_report_from_stored_matrix_agrees_with_evaluation(spark, folder):
+    from clipframe.plans import reports
+
+    rep = {(r["model_version"], r["row"]): r for r in reports.report_from_matrix(spark, folder).collect()}
+    for r in reports.evaluate_model(spark, folder).collect():
+        key = (r["model_version"], r["label"])
+        if key in rep:
+            assert rep[key]["f1"] == pytest.approx(r["f1"])
+            assert rep[key]["support"] == r["support"]
+        macro = rep.get((r["model_version"], "macro avg"))
+        if macro is not None:
+            assert macro["f1"] == pytest.approx(r["macro_f1"])
+            assert rep[(r["model_version"], "weighted avg")]["f1"] == pytest.approx(r["weighted_f1"])

@@ -65,3 +65,33 @@ def test_confusion_json_round_trip(spark, tmp_path):
     back = read_confusion(spark, f"{tmp_path}/confusion")
     want = matrix.select(F.col("model_version").alias("version"), "actual", "predicted", "n")
     assert sorted(rows_of(back)) == sorted(rows_of(want))
+
+
+def test_upload_log_json_array(spark, tmp_path):
+    # A made-up upload log in the JSON-array layout, with an extra field and a missing one.
+    log = tmp_path / "uploads.json"
+    log.write_text(
+        '[\n {"label": "fluid_leak", "filepath": "uploads/fluid_leak/a.wav", "extra": 1},\n'
+        ' {"label": "normal_operation", "filepath": "uploads/normal_operation/b.wav"},\n'
+        ' {"label": "fluid_leak"}\n]\n'
+    )
+    got = sorted(rows_of(sinks.read_upload_log_json(spark, str(log))), key=str)
+    assert got == sorted([
+        ("fluid_leak", "uploads/fluid_leak/a.wav"), ("normal_operation", "uploads/normal_operation/b.wav"),
+        ("fluid_leak", None),
+    ], key=str)
+    missing = sinks.read_upload_log_json(spark, str(tmp_path / "absent.json"))
+    assert missing.count() == 0 and missing.columns == ["label", "filepath"]
+
+
+def test_run_params_are_logged_once(spark, tmp_path):
+    from clipframe.config import TrainConfig
+    from clipframe.sources.history_store import append_run_params, run_params_frame
+
+    path = str(tmp_path / "run_params")
+    cfg = TrainConfig(epochs=7)
+    append_run_params(run_params_frame(spark, 3, cfg), path)
+    append_run_params(run_params_frame(spark, 3, cfg), path)
+    rows = {r["key"]: r["value"] for r in spark.read.parquet(path).where("run_id = 3").collect()}
+    assert spark.read.parquet(path).count() == len(rows)
+    assert rows["epochs"] == "7" and rows["lr"] == str(cfg.lr)
