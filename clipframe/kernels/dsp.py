@@ -69,8 +69,8 @@ def frames(x: np.ndarray, n_fft: int, hop: int, pad: str = "zero") -> np.ndarray
     else:
         padded = np.concatenate([np.zeros(half), x, np.zeros(half)])
     count = 1 + len(x) // hop
-    idx = np.arange(count)[:, None] * hop + np.arange(n_fft)[None, :]
-    return padded[idx]
+    # A strided view (no copy): frame t is padded[t * hop : t * hop + n_fft].
+    return np.lib.stride_tricks.sliding_window_view(padded, n_fft)[::hop][:count]
 
 
 def spectrum(x: np.ndarray, n_fft: int, hop: int) -> np.ndarray:

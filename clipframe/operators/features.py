@@ -84,6 +84,9 @@ def _kernel(preset: FeaturePreset, outputs: Sequence[str], native_only: bool, ke
             if d.sample_rate != sr:
                 if native_only:
                     return "skip", None
+                # Cut to the preset's duration at the native rate first, then resample what is kept.
+                if preset.seconds is not None:
+                    x = x[: int(preset.seconds * d.sample_rate)]
                 x = dsp.resample(x, d.sample_rate, sr)
             x = dsp.fix_length(x, sr, preset.seconds, preset.n_samples, preset.pad)
             r = {"frames": preset.frames(len(x))}
