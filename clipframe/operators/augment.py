@@ -1,7 +1,10 @@
 """Per-epoch augmentation of standardised training vectors as a Spark job.
 
-Runs the same keyed kernel the trainer uses, one Arrow batch of a partition
-at a time; mixup partners are drawn among the rows of the same batch.
+Runs the trainer's keyed kernel on the trainer's blocks: rows are grouped
+into the same hash shards, each shard is put in the same per-epoch order and
+augmented as one block, so mixup partners come from the row's own shard. The
+result depends only on the seed, the epoch and the rows, never on how the
+input is partitioned, and equals what the trainer draws for that epoch.
 """
 
 from __future__ import annotations
@@ -11,36 +14,57 @@ from pyspark.sql import DataFrame
 from clipframe.config import TrainConfig
 from clipframe.session import ship_package
 
+OUTPUT_ROWS = 256
 
-def _augment_batches(epoch: int, cfg: TrainConfig, boosted_id):
+
+def _augment_shards(epoch: int, cfg: TrainConfig, boosted_id):
     def run(batches):
         import numpy as np
         import pyarrow as pa
 
         from clipframe.kernels import arrow as A
-        from clipframe.kernels.augment import augment_rows
+        from clipframe.kernels.augment import augment_rows, keyed_uniform
 
         schema = pa.schema([("path", pa.string()), ("epoch", pa.int32()), ("label_id", pa.int32()),
                             ("kind", pa.string()), ("features", pa.list_(pa.float32()))])
+        blocks = {}
         for b in batches:
-            if len(b) == 0:
-                continue
-            keys = b.column("path").to_pylist()
-            y = np.array(b.column("label_id").to_pylist())
+            keys, labels, shards = (b.column(c).to_pylist() for c in ("path", "label_id", "shard"))
             f = b.column("features")
-            x = np.stack([f[i].values.to_numpy(zero_copy_only=False) for i in range(len(b))])
-            out, kinds = augment_rows(x, y, keys, cfg.seed, epoch, boosted_id, cfg.augment_prob, cfg.mixup_alpha,
-                                      cfg.noise_sigma)
-            yield A.batch({"path": keys, "epoch": [epoch] * len(keys), "label_id": y.tolist(),
-                           "kind": kinds, "features": A.list_of_floats(list(out))}, schema)
+            for i in range(len(keys)):
+                blocks.setdefault(shards[i], []).append(
+                    (keys[i], labels[i], f[i].values.to_numpy(zero_copy_only=False).astype(np.float32))
+                )
+        for s in sorted(blocks):
+            items = sorted(blocks.pop(s), key=lambda t: (keyed_uniform(cfg.seed, epoch, t[0]), t[0]))
+            keys = [t[0] for t in items]
+            y = np.array([t[1] for t in items], dtype=np.int64)
+            out, kinds = augment_rows(np.stack([t[2] for t in items]), y, keys, cfg.seed, epoch, boosted_id,
+                                      cfg.augment_prob, cfg.mixup_alpha, cfg.noise_sigma)
+            for a in range(0, len(keys), OUTPUT_ROWS):
+                z = slice(a, a + OUTPUT_ROWS)
+                yield A.batch({"path": keys[z], "epoch": [epoch] * len(keys[z]), "label_id": y[z].tolist(),
+                               "kind": kinds[z], "features": A.list_of_floats(list(out[z]))}, schema)
 
     return run
 
 
-def augment_features(rows: DataFrame, epoch: int, cfg: TrainConfig, boosted_id: int | None) -> DataFrame:
-    """Augmented vectors of (path, label_id, features) rows for one epoch, with the kind of augmentation."""
+def augment_features(
+    rows: DataFrame, epoch: int, cfg: TrainConfig, boosted_id: int | None, shards: int | None = None
+) -> DataFrame:
+    """Augmented vectors of (path, label_id, features) rows for one epoch, with the kind of augmentation.
+
+    ``shards`` defaults to the trainer's shard count for this many rows; each shard (at most
+    ``cfg.shard_rows`` rows) is augmented in one task, as in training.
+    """
+    from clipframe.operators.train import shard_count, with_shards
+
     ship_package(rows.sparkSession)
-    return rows.select("path", "label_id", "features").mapInArrow(
-        _augment_batches(epoch, cfg, boosted_id),
+    rows = rows.select("path", "label_id", "features")
+    if shards is None:
+        shards = shard_count(rows.count(), cfg)
+    keyed = with_shards(rows, "path", shards, cfg.seed).repartition(shards, "shard")
+    return keyed.mapInArrow(
+        _augment_shards(epoch, cfg, boosted_id),
         "path string, epoch int, label_id int, kind string, features array<float>",
     )
