@@ -28,3 +28,34 @@ def batch_losses(rows: DataFrame, labels: Sequence[str], weights: dict, smoothin
     return r.groupBy("epoch", "phase", "shard", "batch").agg(
         F.count(F.lit(1)).alias("rows"), (F.sum("_num") / F.sum("_den")).alias("loss")
     )
+
+
+def epoch_metrics(losses: DataFrame, predictions: DataFrame) -> DataFrame:
+    """One history row per epoch from per-batch losses and per-row predictions.
+
+    losses: (epoch, phase, ..., loss), one row per batch; predictions: (epoch, phase, label_id,
+    predicted). Per (epoch, phase): the unweighted mean of the batch losses, accuracy, and macro
+    precision, recall and F1 over the labels seen in the truth or the predictions (0 on a zero
+    denominator). Phases ``train`` and ``validation`` become the ``train_*`` and ``val_*`` columns.
+    """
+    loss = losses.groupBy("epoch", "phase").agg(F.avg("loss").alias("loss"))
+    cells = predictions.groupBy("epoch", "phase", "label_id", "predicted").agg(F.count(F.lit(1)).alias("n"))
+    keys = ["epoch", "phase"]
+    true = cells.groupBy(*keys, F.col("label_id").alias("c")).agg(
+        F.sum("n").alias("_true"), F.sum(F.when(F.col("label_id") == F.col("predicted"), F.col("n"))).alias("_tp")
+    )
+    pred = cells.groupBy(*keys, F.col("predicted").alias("c")).agg(F.sum("n").alias("_pred"))
+    per = true.join(pred, [*keys, "c"], "full")
+    tp = F.coalesce("_tp", F.lit(0)).cast("double")
+    p = F.coalesce(F.try_divide(tp, F.col("_pred").cast("double")), F.lit(0.0))
+    r = F.coalesce(F.try_divide(tp, F.col("_true").cast("double")), F.lit(0.0))
+    per = per.select(*keys, tp.alias("_tp"), F.coalesce("_true", F.lit(0)).alias("_true"), p.alias("p"), r.alias("r"))
+    per = per.withColumn("f", F.coalesce(F.try_divide(2 * F.col("p") * F.col("r"), F.col("p") + F.col("r")), F.lit(0.0)))
+    stats = per.groupBy(*keys).agg(
+        (F.sum("_tp") / F.sum("_true")).alias("accuracy"), F.avg("p").alias("precision"),
+        F.avg("r").alias("recall"), F.avg("f").alias("f1"),
+    ).join(loss, keys)
+    names = {"train": "train", "validation": "val"}
+    metrics = ["loss", "accuracy", "precision", "recall", "f1"]
+    wide = stats.groupBy("epoch").pivot("phase", list(names)).agg(*[F.first(m).alias(m) for m in metrics])
+    return wide.select("epoch", *[F.col(f"{ph}_{m}").alias(f"{short}_{m}") for ph, short in names.items() for m in metrics])

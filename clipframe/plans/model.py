@@ -134,13 +134,12 @@ def augment_features(spark: SparkSession, folder: str, epoch: int = 1, cfg: Trai
     return augment(train, epoch, cfg, boosted)
 
 
-def weighted_loss(spark: SparkSession, folder: str, cfg: TrainConfig | None = None) -> DataFrame:
-    """Per batch of the first epoch: class-weighted, label-smoothed cross-entropy of the initial network."""
+def _first_epoch_rows(spark: SparkSession, folder: str, cfg: TrainConfig):
+    """Training and validation rows of the first epoch, scored by the initial network and placed in
+    their batches; the scored rows are saved once, since losses and predictions both read them."""
     from clipframe.kernels import mlp
-    from clipframe.operators.losses import batch_losses
     from clipframe.operators.scoring import dense_logits
 
-    cfg = cfg or TrainConfig()
     train, val, labels, weights, _ = training_split(spark, folder, seed=cfg.seed)
     rows = train.withColumn("phase", F.lit("train")).unionByName(val.withColumn("phase", F.lit("validation")))
     dim = len(rows.select("features").first()[0])
@@ -148,10 +147,31 @@ def weighted_loss(spark: SparkSession, folder: str, cfg: TrainConfig | None = No
     scored = dense_logits(rows.select("path", "label_id", "phase", "features"), params)
     layout = class_batches(spark, folder, epochs=(1,), cfg=cfg).withColumnRenamed("split", "phase")
     keyed = scored.join(manifest(spark, folder).select("filename", F.col("source_path").alias("path")), "path")
-    joined = keyed.join(layout, ["filename", "phase"])
+    return keyed.join(layout, ["filename", "phase"]).checkpoint(), labels, weights
+
+
+def weighted_loss(spark: SparkSession, folder: str, cfg: TrainConfig | None = None) -> DataFrame:
+    """Per batch of the first epoch: class-weighted, label-smoothed cross-entropy of the initial network."""
+    from clipframe.operators.losses import batch_losses
+
+    cfg = cfg or TrainConfig()
+    joined, labels, weights = _first_epoch_rows(spark, folder, cfg)
     return batch_losses(joined, labels, weights, cfg.label_smoothing)
 
 
+def epoch_metrics(spark: SparkSession, folder: str, cfg: TrainConfig | None = None) -> DataFrame:
+    """The history row of the initial network's first epoch, computed relationally: the mean batch loss,
+    accuracy and macro precision, recall and F1 per phase, from per-batch losses and per-row predictions."""
+    from clipframe.operators.losses import batch_losses
+    from clipframe.operators.losses import epoch_metrics as metrics
+
+    cfg = cfg or TrainConfig()
+    joined, labels, weights = _first_epoch_rows(spark, folder, cfg)
+    losses = batch_losses(joined, labels, weights, cfg.label_smoothing)
+    predicted = (F.array_position("logits", F.array_max("logits")) - 1).cast("int")
+    return metrics(losses, joined.select("epoch", "phase", "label_id", predicted.alias("predicted")))
+
+
 def train_classifier(spark: SparkSession, folder: str, cfg: TrainConfig | None = None, run_id: int = 1) -> DataFrame:
     """Train the served dense network on the curated clips and return its per-epoch history."""
     cfg = cfg or TrainConfig()

@@ -202,3 +202,32 @@ def test_clip_then_adam_with_decay_matches_plain_formulas():
         assert state["t"] == t
     for k in shapes:
         np.testing.assert_allclose(p[k], ref[k], rtol=1e-4, atol=1e-5)
+
+
+def test_epoch_metrics_match_the_trainer_history_rule(spark):
+    from conftest import data_dir
+
+    from clipframe.operators.losses import epoch_metrics
+    from clipframe.operators.train import _history_entry
+
+    # Made-up batch losses and predictions for two epochs; epoch 2 predicts a label absent from the truth.
+    losses = [(1, "train", 0, 0.9), (1, "train", 1, 0.7), (1, "validation", 0, 1.1),
+              (2, "train", 0, 0.5), (2, "train", 1, 0.3), (2, "validation", 0, 0.8), (2, "validation", 1, 0.6)]
+    preds = [(1, "train", 0, 0), (1, "train", 1, 0), (1, "train", 1, 1), (1, "validation", 0, 1),
+             (2, "train", 0, 0), (2, "train", 1, 1), (2, "validation", 0, 2), (2, "validation", 1, 1)]
+    lf = spark.createDataFrame(losses, "epoch int, phase string, batch int, loss double")
+    pf = spark.createDataFrame(preds, "epoch int, phase string, label_id int, predicted int")
+    got = {r["epoch"]: r.asDict() for r in epoch_metrics(lf, pf).collect()}
+    for e in (1, 2):
+        conf = {ph: np.zeros((3, 3), dtype=int) for ph in ("train", "validation")}
+        for ep, ph, y, p in preds:
+            if ep == e:
+                conf[ph][y, p] += 1
+        mean = {ph: np.mean([x for ep, p2, _, x in losses if ep == e and p2 == ph]) for ph in conf}
+        exp = _history_entry(e, mean["train"], conf["train"], mean["validation"], conf["validation"])
+        for k, v in exp.items():
+            assert got[e][k] == pytest.approx(v), (e, k)
+    from clipframe.plans import model
+
+    lake = model.epoch_metrics(spark, data_dir("sf0.01")).collect()
+    assert len(lake) == 1 and lake[0]["epoch"] == 1 and 0.0 <= lake[0]["val_accuracy"] <= 1.0
