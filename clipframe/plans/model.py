@@ -48,9 +48,10 @@ def scaler_fit(spark: SparkSession, folder: str, out: str | None = None) -> Data
     train = rows.join(split, "filename").where(F.col("split") == "train")
     scaler = sc.scaler_fit(train)
     out = out or work_dir(spark, "scaler")
-    scaler.write.mode("overwrite").parquet(f"{out}/scaler")
-    cat.label_index(manifest(spark, folder)).write.mode("overwrite").parquet(f"{out}/label_map")
-    return spark.read.parquet(f"{out}/scaler")
+    from clipframe.sources.artifacts import load_scaler, save_artifacts
+
+    save_artifacts(scaler, cat.label_index(manifest(spark, folder)), out)
+    return load_scaler(spark, out)
 
 
 def scaler_apply(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,8 +86,9 @@ def prepare_dataset(
     sinks.write_manifest_csv(full.where("split = 'train'").drop("split"), f"{out}/train_manifest")
     sinks.write_manifest_csv(full.where("split = 'test'").drop("split"), f"{out}/test_manifest")
     scaled.write.mode("overwrite").partitionBy("split", "label").parquet(f"{out}/splits")
-    scaler.write.mode("overwrite").parquet(f"{out}/scaler")
-    labels.write.mode("overwrite").parquet(f"{out}/label_map")
+    from clipframe.sources.artifacts import save_artifacts
+
+    save_artifacts(scaler, labels, out)
     return scaled.select("filename", "source_path", "label", "label_id", "split", "scaled")
 
 

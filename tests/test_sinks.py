@@ -95,3 +95,27 @@ def test_run_params_are_logged_once(spark, tmp_path):
     rows = {r["key"]: r["value"] for r in spark.read.parquet(path).where("run_id = 3").collect()}
     assert spark.read.parquet(path).count() == len(rows)
     assert rows["epochs"] == "7" and rows["lr"] == str(cfg.lr)
+
+
+def test_preprocessing_artifacts_round_trip_and_fallback(spark, tmp_path):
+    import pytest
+
+    from clipframe.sources.artifacts import load_label_map, load_scaler, save_artifacts
+
+    scaler = spark.createDataFrame([(0, 1.5, 2.0, 10), (1, -0.5, 0.25, 10)], "dim int, mean double, scale double, count long")
+    labels = spark.createDataFrame([("fluid_leak", 0), ("normal_operation", 1)], "label string, label_id int")
+    path = str(tmp_path / "artifacts")
+    save_artifacts(scaler, labels, path)
+    assert sorted(rows_of(load_scaler(spark, path))) == [(0, 1.5, 2.0, 10), (1, -0.5, 0.25, 10)]
+    assert sorted(rows_of(load_label_map(spark, path))) == [("fluid_leak", 0), ("normal_operation", 1)]
+    # A wider vector than the saved scaler: the missing dimensions pass through unchanged.
+    wide = sorted(rows_of(load_scaler(spark, path, dim=4, fallback=True)))
+    assert wide == [(0, 1.5, 2.0, 10), (1, -0.5, 0.25, 10), (2, 0.0, 1.0, 0), (3, 0.0, 1.0, 0)]
+    missing = str(tmp_path / "none")
+    with pytest.raises(FileNotFoundError):
+        load_scaler(spark, missing)
+    with pytest.raises(FileNotFoundError):
+        load_label_map(spark, missing)
+    assert sorted(rows_of(load_scaler(spark, missing, dim=2, fallback=True))) == [(0, 0.0, 1.0, 0), (1, 0.0, 1.0, 0)]
+    assert [r[0] for r in sorted(rows_of(load_label_map(spark, missing, fallback=True)), key=lambda r: r[1])] == [
+        "electrical_fault", "fluid_leak", "mechanical_fault", "normal_operation"]
