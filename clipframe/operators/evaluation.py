@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clipframe.config import CLASSES
+from clipframe.functions.ordering import global_row_number
 from clipframe.functions.columns import is_wav, last_segment, normalise_category
 from clipframe.operators.registry import current_version
 
@@ -256,11 +257,11 @@ def rescore_backlog(clip_files: DataFrame, scores: DataFrame, versions: DataFram
 
 def version_agreement(scores: DataFrame, versions: DataFrame) -> DataFrame:
     """Agreement of each version with the version published just before it, on shared clean clips."""
-    # The registry holds one row per published model; ordering it is cheap.
-    order = Window.orderBy("published_at", "version")
-    pairs = versions.select(F.col("version"), F.lag("version").over(order).alias("previous_version")).where(
-        F.col("previous_version").isNotNull()
-    )
+    # Each version's predecessor in publication order: positions from a distributed sort, then an
+    # equi-join of position p with p - 1 (the registry grows with every published model).
+    ranked = global_row_number(versions.select("version", "published_at"), ["published_at", "version"], "_pos")
+    before = ranked.select(F.col("version").alias("previous_version"), (F.col("_pos") + 1).alias("_pos"))
+    pairs = ranked.join(before, "_pos").select("version", "previous_version")
     latest = latest_scores(scores).where(F.col("error").isNull()).select("model_version", "path", "label")
     new = latest.withColumnRenamed("model_version", "version").join(pairs, "version")
     old = latest.select(F.col("model_version").alias("previous_version"), "path", F.col("label").alias("_prev_label"))

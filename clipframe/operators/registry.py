@@ -6,9 +6,10 @@ The registry is append-only; the current model is the latest published row
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clipframe.functions.ordering import global_row_number
 from clipframe.operators.history import best_epoch_rows, dedupe_history
 
 
@@ -56,13 +57,12 @@ def model_leaderboard(versions: DataFrame, history: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("epochs"), F.min_by("lr", "epoch").alias("_first_lr")
     )
     v = versions.join(runs, "run_id", "left")
-    # The registry holds one row per published model, so this global ranking
-    # sorts model rows, never clip rows.
-    rank = F.row_number().over(Window.orderBy(F.desc("best_f1"), F.desc("published_at"), F.desc("version")))
+    # The registry grows with every published model: rank it with a distributed sort, not one window.
+    v = global_row_number(v, [F.desc("best_f1"), F.desc("published_at"), F.desc("version")], "_rank")
     return v.select(
         "version", "published_at", "run_id", "best_f1", "weighted_f1", "test_accuracy", "cv_avg_f1",
         "training_samples", F.coalesce("epochs", F.lit(0)).alias("epochs"),
-        (F.col("_first_lr") < F.lit(3e-4)).alias("warm_start"), rank.cast("int").alias("rank"),
+        (F.col("_first_lr") < F.lit(3e-4)).alias("warm_start"), F.col("_rank").cast("int").alias("rank"),
     )
 
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipframe.config import CLASSES, DEFAULT_ROOT, SERVING, TrainConfig
+from clipframe.functions.ordering import global_row_number
 from clipframe.operators import catalog as cat
 from clipframe.operators import features as fx
 from clipframe.operators import registry as reg
@@ -38,8 +39,8 @@ def registry_rows_for_runs(versions: DataFrame, history: DataFrame, input_dim: i
     published = versions.where(F.col("run_id").isNotNull()).select("run_id").distinct()
     best = best_epoch_rows(history).join(published, "run_id", "left_anti")
     start = versions.select(F.coalesce(F.max("version"), F.lit(0)))
-    # Unpublished runs are few (one row per training run); numbering them is a small global ranking.
-    best = best.withColumn("_k", F.row_number().over(Window.orderBy("run_id")))
+    # Runs grow with the history: number them with a distributed sort, not one window.
+    best = global_row_number(best, ["run_id"], "_k")
     label_map = F.create_map(*[x for i, c in enumerate(CLASSES) for x in (F.lit(c), F.lit(i))])
     rows = best.withColumn("_v0", start.scalar())
     return rows.select(
