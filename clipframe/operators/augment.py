@@ -57,13 +57,14 @@ def augment_features(
     ``shards`` defaults to the trainer's shard count for this many rows; each shard (at most
     ``cfg.shard_rows`` rows) is augmented in one task, as in training.
     """
+    from clipframe.functions.partitioning import one_partition_per_value
     from clipframe.operators.train import shard_count, with_shards
 
     ship_package(rows.sparkSession)
     rows = rows.select("path", "label_id", "features")
     if shards is None:
         shards = shard_count(rows.count(), cfg)
-    keyed = with_shards(rows, "path", shards, cfg.seed).repartition(shards, "shard")
+    keyed = one_partition_per_value(with_shards(rows, "path", shards, cfg.seed), "shard", shards)
     return keyed.mapInArrow(
         _augment_shards(epoch, cfg, boosted_id),
         "path string, epoch int, label_id int, kind string, features array<float>",
