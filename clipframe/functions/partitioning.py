@@ -41,3 +41,23 @@ def one_partition_per_value(df: DataFrame, col: str, n: int) -> DataFrame:
     routes = probe.groupBy("_value").agg(F.min("_route").alias("_route"))
     routed = df.join(F.broadcast(routes), df[col] == routes["_value"]).drop("_value")
     return routed.repartition(n, "_route").drop("_route")
+
+
+# Largest key set broadcast to filter a listing before a per-clip kernel (about 40 MB of paths).
+FILTER_BROADCAST_ROWS = 500_000
+
+
+def keep_listed(files: DataFrame, keys: DataFrame, key: str = "path", max_rows: int = FILTER_BROADCAST_ROWS) -> DataFrame:
+    """``files`` restricted to the ``key`` values in ``keys``, when that costs no shuffle of ``files``.
+
+    A filter cannot move below a Python kernel, so jobs that need a subset of clips filter first.
+    The key set is broadcast only after counting it; a larger set would turn the filter into a
+    shuffle of the audio bytes, so ``files`` is then returned whole and the caller's join after the
+    kernel (on much smaller vectors) does the filtering.
+    """
+    from pyspark.sql import functions as F
+
+    wanted = keys.select(key).distinct()
+    if wanted.count() > max_rows:
+        return files
+    return files.join(F.broadcast(wanted), key, "left_semi")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clipframe.config import EXPLORATION, PREVIEW, SERVING, TRAINING, FeaturePreset
-from clipframe.functions.partitioning import spread
+from clipframe.functions.partitioning import keep_listed, spread
 from clipframe.operators.audio import wav_files
 from clipframe.session import ship_package
 
@@ -234,9 +234,8 @@ def mfcc_trends(manifest: DataFrame, clip_files: DataFrame) -> DataFrame:
 
     Every clip has the same frame count, so the mean of per-clip means is the mean over all frames.
     """
-    # Only curated clips are decoded: the join cannot move below the feature kernel by itself.
-    wanted = manifest.select(F.col("source_path").alias("path"))
-    m = mfcc(clip_files.join(wanted, "path", "left_semi"))
+    # Only curated clips are decoded when their paths can be broadcast; the join below filters either way.
+    m = mfcc(keep_listed(clip_files, manifest.select(F.col("source_path").alias("path"))))
     per_clip = m.select(
         "path",
         F.posexplode(F.transform("mfcc", lambda row: F.aggregate(row, F.lit(0.0), lambda a, v: a + v) / F.size(row))).alias(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from clipframe.config import CLASSES, DEFAULT_ROOT, SERVING, TrainConfig
 from clipframe.functions.ordering import global_row_number
+from clipframe.functions.partitioning import keep_listed
 from clipframe.operators import catalog as cat
 from clipframe.operators import features as fx
 from clipframe.operators import registry as reg
@@ -137,10 +138,15 @@ def prepare_with_uploads(
     """Scaled train/test rows over corpus plus uploads; only clips missing from the feature store are decoded."""
     store = store or f"{work_dir(spark, 'features')}/store"
     clips = merged_clips(spark, folder)
-    files = Tables(spark, folder).clip_files.join(clips.select("path"), "path", "left_semi")
     stored = feature_store.load_features(spark, store, SERVING.name)
-    todo = feature_store.missing_from_store(files, stored)
+    # Which clips still need features is worked out on paths alone; audio bytes never shuffle.
+    wanted = feature_store.missing_from_store(clips.select("path").distinct(), stored)
+    listing = Tables(spark, folder).clip_files
+    todo = keep_listed(listing, wanted)
     fresh = fx.serving_features(todo, native_only=False).where(F.col("features").isNotNull()).select("path", "features")
+    if todo is listing:
+        # Too many new clips to broadcast their paths: all were featurised, keep only the new ones.
+        fresh = fresh.join(wanted, "path", "left_semi")
     feature_store.save_features(fresh, store, SERVING.name)
     feats = feature_store.load_features(spark, store, SERVING.name)
     rows = clips.join(feats, "path")

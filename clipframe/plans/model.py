@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipframe.config import SERVING, TRAINING, FeaturePreset, TrainConfig
+from clipframe.functions.partitioning import keep_listed
 from clipframe.operators import catalog as cat
 from clipframe.operators import features as fx
 from clipframe.operators import scale as sc
@@ -20,8 +21,7 @@ def _features_for(
 ) -> DataFrame:
     files = Tables(spark, folder).clip_files
     if paths is not None:
-        # Filter before the feature kernel: Catalyst cannot push a join through mapInArrow.
-        files = files.join(paths, "path", "left_semi")
+        files = keep_listed(files, paths)
     if preset.name == TRAINING.name:
         return fx.training_features(files).select("path", "features", "error")
     return fx.serving_features(files, native_only=native_only).select("path", "features", "error")

@@ -26,8 +26,11 @@ def load_features(spark: SparkSession, path: str, preset: str) -> DataFrame | No
         raise
 
 
-def missing_from_store(clip_files: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """The listing rows whose features are not stored yet (so only they are decoded)."""
+def missing_from_store(paths: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The paths whose features are not stored yet (so only they are decoded).
+
+    Works on path rows alone, so finding new clips never shuffles audio bytes.
+    """
     if stored is None:
-        return clip_files
-    return clip_files.join(stored.select("path"), "path", "left_anti")
+        return paths
+    return paths.join(stored.select("path"), "path", "left_anti")

@@ -34,3 +34,13 @@ def test_one_partition_per_value(spark):
         F.countDistinct("shard").alias("k"), F.min("shard").alias("s"), F.count(F.lit(1)).alias("rows")
     ).collect()
     assert len(per) == n and all(r.k == 1 and r.s == r.pid and r.rows == 50 for r in per)
+
+
+def test_keep_listed_filters_or_defers(spark):
+    from clipframe.functions.partitioning import keep_listed
+
+    files = spark.createDataFrame([(f"p{i}", i) for i in range(10)], "path string, length long")
+    keys = spark.createDataFrame([("p1",), ("p3",), ("p3",), ("p9",), ("absent",)], "path string")
+    assert sorted(r.path for r in keep_listed(files, keys).collect()) == ["p1", "p3", "p9"]
+    # Above the broadcast bound the listing comes back whole, for a join after the kernel.
+    assert keep_listed(files, keys, max_rows=2).count() == 10
