@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clipframe.config import EXPLORATION, PREVIEW, SERVING, TRAINING, FeaturePreset
+from clipframe.functions.columns import is_wav
 from clipframe.functions.partitioning import keep_listed, spread
-from clipframe.operators.audio import wav_files
 from clipframe.session import ship_package
 
 MATRIX = T.ArrayType(T.ArrayType(T.FloatType()))
@@ -38,7 +38,7 @@ OUTPUT_TYPES = {
 
 
 def _kernel(preset: FeaturePreset, outputs: Sequence[str], native_only: bool, keep_errors: bool,
-            encoder_factory: Callable | None):
+            encoder_factory: Callable | None, carry: Sequence[str] = ()):
     def run(batches):
         import numpy as np
         import pyarrow as pa
@@ -61,7 +61,7 @@ def _kernel(preset: FeaturePreset, outputs: Sequence[str], native_only: bool, ke
             "features": pa.list_(pa.float32()), "embedding": pa.list_(pa.float32()),
             "embedding_ok": pa.bool_(), "frames": pa.int32(), "error": pa.string(),
         }
-        schema = pa.schema([("path", pa.string())] + [(o, arrow_types[o]) for o in outputs])
+        schema = None
         sr = preset.sample_rate
 
         def embed(x):
@@ -108,10 +108,13 @@ def _kernel(preset: FeaturePreset, outputs: Sequence[str], native_only: bool, ke
             return r, None
 
         for b in batches:
+            if schema is None:
+                carried = [(c, b.schema.field(c).type) for c in carry]
+                schema = pa.schema([("path", pa.string())] + carried + [(o, arrow_types[o]) for o in outputs])
             paths = b.column("path").to_pylist()
             contents = b.column("content").to_pylist()
-            rows, kept = [], []
-            for p, c in zip(paths, contents):
+            rows, kept, index = [], [], []
+            for i, (p, c) in enumerate(zip(paths, contents)):
                 r, err = one(c)
                 if isinstance(r, str):
                     continue
@@ -119,9 +122,12 @@ def _kernel(preset: FeaturePreset, outputs: Sequence[str], native_only: bool, ke
                     continue
                 rows.append((r, err))
                 kept.append(p)
+                index.append(i)
             if not kept:
                 continue
             cols = {"path": kept}
+            for c in carry:
+                cols[c] = b.column(c).take(pa.array(index, type=pa.int64()))
             for o in outputs:
                 vals = [None if r is None else r.get(o) for r, _ in rows]
                 if o == "error":
@@ -146,19 +152,27 @@ def clip_features(
     native_only: bool = True,
     keep_errors: bool = False,
     encoder_factory: Callable | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Run the fused feature kernel over the WAV files of a listing.
 
     native_only keeps only clips already at the preset's rate (others are
     absent); otherwise they are resampled first. keep_errors emits one row
-    with null arrays and the decode error for each undecodable file.
+    with null arrays and the decode error for each undecodable file. Listing
+    columns named in ``carry`` (such as ``modification_time``) pass through
+    unchanged, after ``path``.
     """
     outputs = list(outputs)
+    carry = list(carry)
     if keep_errors and "error" not in outputs:
         outputs.append("error")
-    schema = T.StructType([T.StructField("path", T.StringType())] + [T.StructField(o, OUTPUT_TYPES[o]) for o in outputs])
-    files = spread(wav_files(clip_files).select("path", "content"))
-    return files.mapInArrow(_kernel(preset, outputs, native_only, keep_errors, encoder_factory), schema)
+    listed = clip_files.schema
+    schema = T.StructType(
+        [T.StructField("path", T.StringType())] + [listed[c] for c in carry]
+        + [T.StructField(o, OUTPUT_TYPES[o]) for o in outputs]
+    )
+    files = spread(clip_files.where(is_wav("path")).select("path", *carry, "content"))
+    return files.mapInArrow(_kernel(preset, outputs, native_only, keep_errors, encoder_factory, carry), schema)
 
 
 def mel_spectrogram(clip_files: DataFrame) -> DataFrame:
@@ -187,9 +201,11 @@ def zero_crossing_rate(clip_files: DataFrame) -> DataFrame:
     return clip_features(clip_files, SERVING, ["zcr"])
 
 
-def serving_features(clip_files: DataFrame, native_only: bool = True) -> DataFrame:
+def serving_features(clip_files: DataFrame, native_only: bool = True, carry: Sequence[str] = ()) -> DataFrame:
     """The 10,080-value serving vector per clip; undecodable clips keep a row with their error."""
-    return clip_features(clip_files, SERVING, ["features", "error"], native_only=native_only, keep_errors=True)
+    return clip_features(
+        clip_files, SERVING, ["features", "error"], native_only=native_only, keep_errors=True, carry=carry
+    )
 
 
 def training_features(clip_files: DataFrame, encoder_factory: Callable | None = None) -> DataFrame:

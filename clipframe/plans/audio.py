@@ -85,7 +85,7 @@ def serving_features(spark: SparkSession, folder: str, out: str | None = None) -
     folder unless ``out`` is given) and read back from it, so the clips are decoded once."""
     from clipframe.sources.feature_store import load_features, save_features
 
-    feats = fx.serving_features(_files(spark, folder))
+    feats = fx.serving_features(_files(spark, folder), carry=("modification_time",))
     out = out or work_dir(spark, "feature-store")
     save_features(feats, out, "serving_features")
     return load_features(spark, out, "serving_features").select("path", "features", "error")

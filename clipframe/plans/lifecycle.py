@@ -139,17 +139,19 @@ def prepare_with_uploads(
     store = store or f"{work_dir(spark, 'features')}/store"
     clips = merged_clips(spark, folder)
     stored = feature_store.load_features(spark, store, SERVING.name)
-    # Which clips still need features is worked out on paths alone; audio bytes never shuffle.
-    wanted = feature_store.missing_from_store(clips.select("path").distinct(), stored)
     listing = Tables(spark, folder).clip_files
+    # Which clips (at their listed version) still need features is worked out on narrow rows alone.
+    versions = listing.select("path", "modification_time").join(clips.select("path").distinct(), "path", "left_semi")
+    wanted = feature_store.missing_from_store(versions, stored)
     todo = keep_listed(listing, wanted)
-    fresh = fx.serving_features(todo, native_only=False).where(F.col("features").isNotNull()).select("path", "features")
+    fresh = fx.serving_features(todo, native_only=False, carry=("modification_time",))
+    fresh = fresh.where(F.col("features").isNotNull()).select("path", "modification_time", "features")
     if todo is listing:
         # Too many new clips to broadcast their paths: all were featurised, keep only the new ones.
-        fresh = fresh.join(wanted, "path", "left_semi")
+        fresh = fresh.join(wanted, ["path", "modification_time"], "left_semi")
     feature_store.save_features(fresh, store, SERVING.name)
-    feats = feature_store.load_features(spark, store, SERVING.name)
-    rows = clips.join(feats, "path")
+    feats = feature_store.current_features(feature_store.load_features(spark, store, SERVING.name), versions)
+    rows = clips.join(feats.select("path", "features"), "path")
     labels = cat.label_index(rows)
     split = cat.split_stratified(rows.select("filename", "label").dropDuplicates(["filename", "label"]), seed, test_share)
     rows = rows.join(labels, "label").join(split.select("filename", "label", "split"), ["filename", "label"])

@@ -1,8 +1,10 @@
-"""A Parquet feature store keyed by clip path and preset name.
+"""A Parquet feature store keyed by clip path, file version and preset name.
 
 Features are expensive (a decode and several FFTs per clip), so they are
-saved with the preset that made them; later jobs decode only the clips whose
-(path, preset) is not stored yet.
+saved with the preset that made them and the listing's ``modification_time``
+of the file they came from; later jobs decode only the clips whose (path,
+modification_time, preset) is not stored yet, so a file rewritten at the same
+path is featurised again and its old vector is no longer used.
 """
 
 from __future__ import annotations
@@ -26,11 +28,17 @@ def load_features(spark: SparkSession, path: str, preset: str) -> DataFrame | No
         raise
 
 
-def missing_from_store(paths: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """The paths whose features are not stored yet (so only they are decoded).
+def missing_from_store(files: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The (path, modification_time) rows whose features are not stored yet (so only they are decoded).
 
-    Works on path rows alone, so finding new clips never shuffles audio bytes.
+    Works on these two columns alone, so finding new clips never shuffles audio bytes.
     """
+    keys = files.select("path", "modification_time")
     if stored is None:
-        return paths
-    return paths.join(stored.select("path"), "path", "left_anti")
+        return keys
+    return keys.join(stored.select("path", "modification_time"), ["path", "modification_time"], "left_anti")
+
+
+def current_features(stored: DataFrame, files: DataFrame) -> DataFrame:
+    """Stored features of the listed version of each file (older versions are ignored)."""
+    return stored.join(files.select("path", "modification_time"), ["path", "modification_time"])

@@ -119,3 +119,19 @@ def test_preprocessing_artifacts_round_trip_and_fallback(spark, tmp_path):
     assert sorted(rows_of(load_scaler(spark, missing, dim=2, fallback=True))) == [(0, 0.0, 1.0, 0), (1, 0.0, 1.0, 0)]
     assert [r[0] for r in sorted(rows_of(load_label_map(spark, missing, fallback=True)), key=lambda r: r[1])] == [
         "electrical_fault", "fluid_leak", "mechanical_fault", "normal_operation"]
+
+
+def test_feature_store_refeaturises_rewritten_files(spark):
+    import datetime as dt
+
+    from clipframe.sources.feature_store import current_features, missing_from_store
+
+    t1, t2 = dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 2)
+    # Made-up store rows: a.wav unchanged, b.wav rewritten at the same path since, c.wav new.
+    stored = spark.createDataFrame([("a.wav", t1, [1.0]), ("b.wav", t1, [2.0])],
+                                   "path string, modification_time timestamp, features array<float>")
+    files = spark.createDataFrame([("a.wav", t1), ("b.wav", t2), ("c.wav", t1)], "path string, modification_time timestamp")
+    assert sorted((r.path, r.modification_time) for r in missing_from_store(files, stored).collect()) == [
+        ("b.wav", t2), ("c.wav", t1)]
+    assert [r.path for r in current_features(stored, files).collect()] == ["a.wav"]
+    assert missing_from_store(files, None).count() == 3
