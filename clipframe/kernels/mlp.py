@@ -34,11 +34,14 @@ def fold_batch_norm(p: dict) -> dict:
     """Fold running batch-norm statistics into the dense layers (for scoring)."""
     out = {}
     for i in range(n_layers(p)):
+        if f"g{i}" not in p:
+            # No batch norm on this layer: the weights are used as they are (no copy of a large matrix).
+            out[f"w{i}"], out[f"b{i}"] = np.asarray(p[f"w{i}"], np.float32), np.asarray(p[f"b{i}"], np.float32)
+            continue
         w, b = p[f"w{i}"].astype(np.float64), p[f"b{i}"].astype(np.float64)
-        if f"g{i}" in p:
-            s = p[f"g{i}"] / np.sqrt(p[f"var{i}"] + BN_EPS)
-            w = w * s[None, :]
-            b = (b - p[f"mean{i}"]) * s + p[f"beta{i}"]
+        s = p[f"g{i}"] / np.sqrt(p[f"var{i}"] + BN_EPS)
+        w = w * s[None, :]
+        b = (b - p[f"mean{i}"]) * s + p[f"beta{i}"]
         out[f"w{i}"], out[f"b{i}"] = w.astype(np.float32), b.astype(np.float32)
     return out
 
