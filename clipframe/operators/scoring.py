@@ -88,9 +88,8 @@ def predict_clips(
     from clipframe.operators.audio import wav_files
 
     files = wav_files(clip_files, with_content=False).select("path", "length")
-    admitted = clip_files.join(
-        files.where(F.col("length").isNull() | (F.col("length") <= max_bytes)).select("path"), "path", "left_semi"
-    )
+    # The size check is a filter on the listing itself (pushed to the scan), not a join.
+    admitted = clip_files.where(F.col("length").isNull() | (F.col("length") <= max_bytes))
     feats = serving_features(admitted, native_only=False)
     scored = score_dense(normalize_safe(feats, scaler), params, labels)
     ok = F.col("error").isNull() & F.col("logits").isNotNull()
