@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from clipframe.config import MAX_CLIP_BYTES, SERVING
 from clipframe.operators.features import serving_features
-from clipframe.operators.scale import normalize_safe
 from clipframe.session import ship_package
 
 
@@ -68,6 +67,50 @@ def classify(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
     ).withColumn("distribution", F.map_from_arrays(names, "probabilities"))
 
 
+def _safe_logit_batches(bmean, bscale, bparams, column: str):
+    def run(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        from clipframe.kernels import mlp
+
+        mean, scale = bmean.value, bscale.value
+        params = mlp.fold_batch_norm(bparams.value)
+        d = len(mean)
+        for b in batches:
+            vals = b.column(column)
+            ok = [i for i in range(len(b)) if vals[i].is_valid]
+            out = [None] * len(b)
+            if ok:
+                x = np.zeros((len(ok), d))
+                for j, i in enumerate(ok):
+                    v = vals[i].values.to_numpy(zero_copy_only=False)[:d]
+                    x[j, :len(v)] = v
+                x = np.nan_to_num((x - mean) / scale, nan=0.0, posinf=1.0, neginf=-1.0)
+                z = mlp.logits(params, x.astype(np.float32))
+                for j, i in enumerate(ok):
+                    out[i] = z[j].tolist()
+            fields = [f for f in b.schema if f.name != column] + [pa.field("logits", pa.list_(pa.float64()))]
+            arrays = [b.column(f.name) for f in b.schema if f.name != column] + [pa.array(out, pa.list_(pa.float64()))]
+            yield pa.RecordBatch.from_arrays(arrays, schema=pa.schema(fields))
+
+    return run
+
+
+def safe_dense_logits(rows: DataFrame, scaler: DataFrame, params: dict, column: str = "features") -> DataFrame:
+    """``normalize_safe`` and ``dense_logits`` in one Python pass, so each vector crosses to Python once."""
+    from clipframe.operators.scale import scaler_arrays
+
+    spark = rows.sparkSession
+    ship_package(spark)
+    mean, scale = scaler_arrays(scaler)
+    sc = spark.sparkContext
+    bmean, bscale, bparams = sc.broadcast(mean), sc.broadcast(scale), sc.broadcast(params)
+    keep = [f for f in rows.schema.fields if f.name != column]
+    schema = T.StructType(keep + [T.StructField("logits", T.ArrayType(T.DoubleType()))])
+    return rows.mapInArrow(_safe_logit_batches(bmean, bscale, bparams, column), schema)
+
+
 def score_dense(rows: DataFrame, params: dict, labels: Sequence[str], column: str = "features") -> DataFrame:
     """Logits, softmax and winning label for standardised vectors."""
     return classify(dense_logits(rows, params, column), labels)
@@ -91,7 +134,7 @@ def predict_clips(
     # The size check is a filter on the listing itself (pushed to the scan), not a join.
     admitted = clip_files.where(F.col("length").isNull() | (F.col("length") <= max_bytes))
     feats = serving_features(admitted, native_only=False)
-    scored = score_dense(normalize_safe(feats, scaler), params, labels)
+    scored = classify(safe_dense_logits(feats, scaler, params), labels)
     ok = F.col("error").isNull() & F.col("logits").isNotNull()
     empty = F.create_map().cast("map<string,double>")
     scored = scored.select(
