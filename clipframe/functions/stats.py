@@ -61,8 +61,8 @@ def _narrow(vals: DataFrame, targets: DataFrame, keys: list[str], open_: Column,
     # hi - lo > 0 whenever lo < hi (subnormals make double subtraction exact near
     # zero); only if it overflows are both ends halved, which is exact for values
     # that large. Every step is monotonic in _v, so a bucket is a contiguous range.
-    half = F.when(F.isnan(F.col("_hi") - F.col("_lo")) | (F.abs(F.col("_hi") - F.col("_lo")) == F.lit(float("inf"))),
-                  F.lit(0.5)).otherwise(F.lit(1.0))
+    span = F.col("_hi") - F.col("_lo")
+    half = F.when(F.isnan(span) | (F.abs(span) == F.lit(float("inf"))), F.lit(0.5)).otherwise(F.lit(1.0))
     width = F.col("_hi") * half - F.col("_lo") * half
     pos = F.floor((F.col("_v") * half - F.col("_lo") * half) / width * F.lit(float(buckets)))
     bucket = F.least(F.greatest(pos, F.lit(0)), F.lit(buckets - 1)).cast("int")
