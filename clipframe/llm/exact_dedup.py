@@ -76,8 +76,10 @@ def group_copies(docs: DataFrame, normal: Column | None = None) -> DataFrame:
         (-F.length(text)).alias("rank"),
         (normal if normal is not None else without_spaces(text)).alias("normal"),
     )
-    order = ["normal", "rank", F.col("doc_id").asc_nulls_last(), "row_id"]
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Splitters are drawn on a short head of the text and a hash of all of it, so that the sample stays small.
+    rows = rows.withColumns({"head": F.substring("normal", 1, 32), "hash": F.xxhash64("normal")})
+    copies = ["rank", F.col("doc_id").asc_nulls_last(), "row_id"]
+    ordered = rows.repartitionByRange("head", "hash", *copies).sortWithinPartitions("head", "hash", "normal", *copies)
     kind = docs.schema["doc_id"].dataType.simpleString()
     runs = saved(
         ordered.select(*KEPT, "normal").mapInArrow(_number_runs, f"row_id long, doc_id {kind}, rank int, run long, text_sha256 string"),

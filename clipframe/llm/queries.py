@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipframe.llm import exact_dedup, near_dedup, packing, tokens
-from clipframe.llm.storage import read_corpus
+from clipframe.llm import exact_dedup, near_dedup, packing, quality, tokens, toxicity
+from clipframe.llm.storage import id_remainder, read_corpus
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -37,3 +37,19 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, its group of near-duplicates by four-word shingles, and whether it stays."""
     return near_dedup.near_duplicate_groups(read_corpus(spark, folder), width=4)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document by a model that never sees the labels of one fold in four."""
+    docs, labels = read_corpus(spark, folder), read_corpus(spark, folder, "labels")
+    model = quality.fit_quality(docs, labels, id_remainder(4) != 2, metadata=("n_chars",))
+    scored = quality.score_quality(docs.select("doc_id", "text", "n_chars"), model, metadata=("n_chars",))
+    return scored.select("doc_id", (id_remainder(4) == 2).alias("held_out"), "score", "predicted")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document by a lexicon that never sees the labels of one fold in five."""
+    docs, labels = read_corpus(spark, folder), read_corpus(spark, folder, "labels")
+    model = toxicity.fit_toxicity(docs, labels, id_remainder(5) != 0)
+    scored = toxicity.score_toxicity(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", (id_remainder(5) == 0).alias("held_out"), "score", "predicted")
