@@ -95,3 +95,12 @@ def group_copies(docs: DataFrame, normal: Column | None = None) -> DataFrame:
         "row_id", "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size",
         (F.col("row_id") == F.col("best.row_id")).alias("kept"), "text_sha256",
     )
+
+
+def drop_copies(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each group of equal texts, the one that ``group_copies`` keeps.
+
+    ``docs`` must be a stored table, so that its rows are numbered alike each time they are read."""
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    dropped = group_copies(docs).where("not kept").select(F.col("row_id").alias("_row"))
+    return numbered.join(dropped, "_row", "left_anti").drop("_row")

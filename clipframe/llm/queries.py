@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipframe.llm import exact_dedup, near_dedup, packing, quality, tokens, toxicity
+from clipframe.llm import exact_dedup, language_model, mixing, near_dedup, packing, quality, tokens, toxicity
 from clipframe.llm.storage import id_remainder, read_corpus
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -53,3 +53,15 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit_toxicity(docs, labels, id_remainder(5) != 0)
     scored = toxicity.score_toxicity(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", (id_remainder(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """log10 probability of every document under a model that learns from six folds in seven."""
+    scored = language_model.score_texts(read_corpus(spark, folder), learn=id_remainder(7) != 2)
+    return scored.select("doc_id", (id_remainder(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, its sampling probability under the target mix and whether it is drawn."""
+    mixed = mixing.mix_sources(read_corpus(spark, folder), tokenizer_path())
+    return mixed.select("doc_id", "source", "lang", "topic", "probability", "kept")
