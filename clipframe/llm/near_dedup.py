@@ -7,14 +7,13 @@ size of the set, most sets need one or two rounds, and the share of equal coordi
 around the Jaccard similarity.
 
 Coordinates are cut into bands, and documents that agree on a band are compared on their full
-shingle sets. Equal sets are merged first. A bucket's members are compared with one pivot per round
-rather than with each other, and only while they lie in different groups; what is still undecided
-after that is compared pair by pair, so no link between different texts is lost.
+shingle sets. Equal sets are merged first. For a few rounds, a bucket's members are compared with one
+pivot each, which joins up nearly all of a large group. Members that are still outside their bucket's
+main group are then compared with all others in it, in blocks of bounded size, so no link is lost.
 """
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,8 +29,8 @@ from clipframe.session import ship_package
 
 BANDS, ROWS = 24, 4
 RUN_BYTES = 1 << 23
-PIVOT_ROUNDS = 8
-PAIRS_PER_ROW = 0.5
+PIVOT_ROUNDS = 2
+CHUNK = 1500
 
 
 def sketches(sets: np.ndarray, sizes: np.ndarray, bins: int) -> np.ndarray:
@@ -144,20 +143,55 @@ def _pivot_pairs(placed: DataFrame, turn: int) -> DataFrame:
     return placed.join(pivots, "key").where("root != a_root").select("a", F.col("rep").alias("b"))
 
 
-def _open_pairs(placed: DataFrame) -> DataFrame:
-    """All pairs of a bucket's members that lie in different groups."""
-    mixed_keys = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("key")
-    left = placed.join(mixed_keys, "key", "left_semi")
-    other = left.select("key", F.col("rep").alias("a"), F.col("root").alias("a_root"))
-    return left.join(other, "key").where("a_root < root").select("a", F.col("rep").alias("b"))
+def _blocks(placed: DataFrame) -> DataFrame:
+    """Deal each undecided bucket to blocks in which some members ask for links and others answer.
 
-
-def _undecided(placed: DataFrame) -> float:
-    """How many pairs ``_open_pairs`` would give per row of the buckets."""
+    Members of the bucket's largest group never ask: they are linked with each other already. Both kinds are
+    cut into chunks of about ``CHUNK`` members, and every chunk that asks meets every other chunk once."""
     sizes = placed.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("key")
-    sizes = sizes.agg(F.sum("n").alias("all"), F.sum(F.expr("double(n) * n")).alias("same"))
-    total = sizes.agg(F.sum(F.expr("double(all) * all - same")) / 2 / F.sum("all")).first()[0]
-    return total or 0.0
+    sizes = sizes.agg(F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
+    sizes = sizes.selectExpr(
+        "key", "main.root main", f"int(ceil(main.n / {CHUNK})) answering", f"int(ceil((n - main.n) / {CHUNK})) asking"
+    )
+    rows = placed.join(sizes, "key").withColumn("hash", F.xxhash64("rep"))
+    dealt = rows.selectExpr(
+        "key", "rep", "root",
+        """explode(if(root = main,
+            transform(sequence(0, asking - 1), c -> struct(-1 - int(pmod(hash, answering)) as one, c as other, false as asks, true as answers)),
+            concat(
+                transform(sequence(0, answering - 1), c -> struct(-1 - c as one, int(pmod(hash, asking)) as other, true as asks, false as answers)),
+                transform(sequence(0, asking - 1), c -> struct(
+                    least(c, int(pmod(hash, asking))) as one, greatest(c, int(pmod(hash, asking))) as other,
+                    pmod(hash, asking) <= c as asks, pmod(hash, asking) >= c as answers))))) as block""",
+    )
+    return dealt.select("key", "rep", "root", "block.*")
+
+
+def _answered(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` between members of different groups, enough to join all groups of a block that links join."""
+
+    def answer(table: pa.Table) -> pa.Table:
+        sets = [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]
+        asks, answers = table.column("asks").to_numpy(), np.flatnonzero(table.column("answers").to_numpy())
+        links: list[tuple[int, int]] = []
+        if len(answers):
+            _, root = np.unique(table.column("root").to_numpy(), return_inverse=True)
+            sizes = np.array([len(x) for x in sets])
+            flat, start = np.concatenate([sets[i] for i in answers]), np.cumsum(sizes[answers]) - sizes[answers]
+            for i in np.flatnonzero(asks):
+                if (root[answers] == root[i]).all():
+                    continue
+                place = np.minimum(np.searchsorted(sets[i], flat), sizes[i] - 1)
+                shared = np.add.reduceat((sets[i][place] == flat).astype(np.int64), start)
+                for j in answers[100 * shared >= percent * (sizes[answers] + sizes[i] - shared)]:
+                    if root[j] != root[i]:
+                        links.append((i, j))
+                        root[root == root[j]] = root[i]
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": table.column("rep").take(pa.array(a)), "b": table.column("rep").take(pa.array(b))})
+
+    kind = sets.schema["rep"].dataType.simpleString()
+    return blocks.join(sets, "rep").groupBy("key", "one", "other").applyInArrow(answer, f"a {kind}, b {kind}")
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
@@ -179,20 +213,17 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, ba
     members = saved(entries.join(shared, "key"), "buckets")
     sets = saved(_sets_of(docs, members.select("rep").distinct(), width), "shingle-sets")
     groups = members.select(F.col("rep").alias("node"), F.col("rep").alias("root")).distinct()
-    for turn in itertools.count():
+    for turn in range(PIVOT_ROUNDS + 1):
         placed = saved(members.join(groups.withColumnRenamed("node", "rep"), "rep"), "placed")
-        pairs = _pivot_pairs(placed, turn) if turn < PIVOT_ROUNDS and (turn == 0 or _undecided(placed) > PAIRS_PER_ROW) else None
-        last = pairs is None
-        if last:
-            pairs = _open_pairs(placed)
-        ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        found = saved(_linked(ordered, sets, percent), "verified")
+        if turn < PIVOT_ROUNDS:
+            pairs = _pivot_pairs(placed, turn).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+            found = saved(_linked(pairs, sets, percent), "verified")
+        else:
+            found = saved(_answered(_blocks(placed), sets, percent), "verified")
         if not found.isEmpty():
             known = groups.select(F.col("node").alias("a"), F.col("root").alias("b"))
             roots = connected_components(known.union(found))
             groups = saved(groups.select("node").join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root")), "groups")
-        if last:
-            break
     named = reps.select("set_id", "rep").join(groups.withColumnRenamed("node", "rep"), "rep", "left")
     named = named.select("set_id", F.coalesce("root", "rep").alias("root"))
     out = rows_table.join(named, "set_id", "left")

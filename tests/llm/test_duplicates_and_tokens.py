@@ -10,6 +10,7 @@ import zlib
 import pytest
 from tokenizers import Tokenizer
 
+from clipframe.llm import near_dedup
 from clipframe.llm.exact_dedup import group_copies
 from clipframe.llm.near_dedup import near_duplicate_groups
 from clipframe.llm.packing import pack_documents
@@ -107,8 +108,10 @@ def shingles(text, width):
     return {tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
 
 
-@pytest.mark.parametrize("width", [4, 5])
-def test_near_groups_equal_brute_force(docs, width):
+@pytest.mark.parametrize("width, pivots, chunk", [(4, 2, 1500), (5, 2, 1500), (4, 0, 2)])
+def test_near_groups_equal_brute_force(docs, width, pivots, chunk, monkeypatch):
+    monkeypatch.setattr(near_dedup, "PIVOT_ROUNDS", pivots)
+    monkeypatch.setattr(near_dedup, "CHUNK", chunk)
     sets = {r["doc_id"]: shingles(r["text"], width) for r in docs.collect()}
     root = {i: i for i in sets}
 
