@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipframe.llm import exact_dedup, language_model, mixing, near_dedup, packing, quality, tokens, toxicity
+from clipframe.llm import exact_dedup, language_model, mixing, near_dedup, packing, quality, spot_signatures, tokens, toxicity
 from clipframe.llm.storage import id_remainder, read_corpus
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -65,3 +65,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, its sampling probability under the target mix and whether it is drawn."""
     mixed = mixing.mix_sources(read_corpus(spark, folder), tokenizer_path())
     return mixed.select("doc_id", "source", "lang", "topic", "probability", "kept")
+
+
+def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version, with their likeness."""
+    return spot_signatures.compare_edits(read_corpus(spark, folder))
