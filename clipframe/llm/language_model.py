@@ -15,7 +15,6 @@ moves as packed arrays, one per block and shard. Texts move once, for scoring.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clipframe.llm.blocks import bits_of_shards, pack_numbers, rows_by_block, shard_slices, unpack_numbers
 from clipframe.llm.shingles import ODD, mixed, word_hashes
 from clipframe.llm.storage import saved, text_or_empty
 from clipframe.llm.tokens import utf8
@@ -34,16 +34,6 @@ MOST_TRUST = 0.4
 END, START = np.uint64(1), np.uint64(2)
 
 
-def _columns(numbers: np.ndarray) -> bytes:
-    """Numbers byte by byte: all first bytes, all second bytes, ... Sorted numbers compress well this way."""
-    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
-
-
-def _numbers(packed: bytes, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.frombuffer(packed, np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
-
-
 class Block:
     """The n-grams of some texts: ``words`` and ``pairs`` are distinct keys, ``word`` and ``pair`` index them by token."""
 
@@ -68,36 +58,17 @@ class Block:
         return words.astype(np.uint32), np.bincount(self.pair, weight, len(self.pairs)).astype(np.uint32)
 
 
-def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows of each block; blocks follow each other but may span batches."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        block = batch.column("block").to_numpy()
-        cuts = [0, *(np.flatnonzero(np.diff(block)) + 1), len(block)]
-        for a, b in zip(cuts, cuts[1:]):
-            if b > a:
-                if held and held[-1].column("block")[0].as_py() != block[a]:
-                    yield pa.Table.from_batches(held).combine_chunks()
-                    held = []
-                held.append(batch.slice(a, b - a))
-    if held:
-        yield pa.Table.from_batches(held).combine_chunks()
-
-
 def _sent(blocks: DataFrame, shard_bits: int) -> DataFrame:
     """``shard, block, kind, keys, counts``: each block's distinct n-grams by shard of the hash space."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _by_block(batches):
+        for table in rows_by_block(batches):
             block = Block(utf8(table.column("text").chunk(0)))
             learn = table.column("learn").to_numpy().astype(np.float64)
             rows = []
             for kind, keys, counts in zip((0, 1), (block.words, block.pairs), block.training_counts(learn)):
-                # Keys are sorted, so each shard (the leading bits) is one slice. START and END lie in shard 0.
-                cuts = np.searchsorted(keys, np.arange(1 << shard_bits, dtype=np.uint64) << np.uint64(64 - shard_bits))
-                for shard, (a, b) in enumerate(zip(cuts, [*cuts[1:], len(keys)])):
-                    if b > a:
-                        rows.append((shard, table.column("block")[0].as_py(), kind, _columns(keys[a:b]), _columns(counts[a:b])))
+                for shard, a, b in shard_slices(keys, shard_bits):
+                    rows.append((shard, table.column("block")[0].as_py(), kind, pack_numbers(keys[a:b]), pack_numbers(counts[a:b])))
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["shard", "block", "kind", "keys", "counts"])
 
     return blocks.mapInArrow(send, "shard long, block long, kind long, keys binary, counts binary")
@@ -114,15 +85,15 @@ def _add_up(messages: pa.Table) -> pa.Table:
         rows = np.flatnonzero(kind == k)
         if not len(rows):
             continue
-        keys = [_numbers(messages.column("keys")[int(i)].as_py(), np.uint64) for i in rows]
-        counts = np.concatenate([_numbers(messages.column("counts")[int(i)].as_py(), np.uint32) for i in rows])
+        keys = [unpack_numbers(messages.column("keys")[int(i)].as_py(), np.uint64) for i in rows]
+        counts = np.concatenate([unpack_numbers(messages.column("counts")[int(i)].as_py(), np.uint32) for i in rows])
         distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
         total = np.bincount(place, counts, len(distinct)).astype(np.uint64)
         if k == 0:
             real = total[distinct != START]
             tokens, types = int(real.sum()), int((real > 0).sum())
         for i, part in zip(rows, np.split(total[place], np.cumsum([len(x) for x in keys])[:-1])):
-            totals[i] = _columns(part)
+            totals[i] = pack_numbers(part)
     first = np.arange(len(kind)) == 0
     return pa.table(
         {
@@ -171,7 +142,7 @@ def score_texts(docs: DataFrame, learn: Column, most_trust: float = MOST_TRUST)
     blocks = docs.select(
         "doc_id", text_or_empty().alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"), F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS).alias("block")
     )
-    shard_bits = max(4, math.ceil(math.log2(1 + docs.count() / (BLOCKS_PER_SHARD << BLOCK_BITS))))
+    shard_bits = bits_of_shards(docs, BLOCKS_PER_SHARD << BLOCK_BITS)
     messages = _sent(blocks.select("text", "learn", "block"), shard_bits)
     totals = saved(
         messages.groupBy("shard").applyInArrow(_add_up, "block long, shard long, kind long, totals binary, tokens long, types long"), "ngram-totals"
@@ -184,7 +155,7 @@ def score_texts(docs: DataFrame, learn: Column, most_trust: float = MOST_TRUST)
         texts = texts.combine_chunks()
         block = Block(utf8(texts.column("text").chunk(0)) if len(texts) else [])
         rows = sorted(zip(parts.column("kind").to_pylist(), parts.column("shard").to_pylist(), parts.column("totals").to_pylist()))
-        words, pairs = (np.concatenate([_numbers(t, np.uint64) for k, _, t in rows if k == which]).astype(np.float64) for which in (0, 1))
+        words, pairs = (np.concatenate([unpack_numbers(t, np.uint64) for k, _, t in rows if k == which]).astype(np.float64) for which in (0, 1))
         machine = Automaton(block, words, pairs, tokens, types, most_trust)
         known = np.add.reduceat((words > 0)[block.word].astype(np.int64), block.first)
         base = np.add.reduceat(np.log10((words + 1) / (tokens + types + 1))[block.word], block.first)

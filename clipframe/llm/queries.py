@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipframe.llm import exact_dedup, language_model, mixing, near_dedup, packing, quality, spot_signatures, tokens, toxicity
+from clipframe.llm import exact_dedup, language_model, mixing, near_dedup, packing, quality, repeated_passages, spot_signatures, tokens, toxicity
 from clipframe.llm.storage import id_remainder, read_corpus
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -70,3 +70,12 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited version, with their likeness."""
     return spot_signatures.compare_edits(read_corpus(spark, folder))
+
+
+def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, how much of it lies in passages of 200 bytes that occur elsewhere, and a hash of the rest."""
+    cut = repeated_passages.remove_repeats(read_corpus(spark, folder))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["length"])
+    return cut.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
