@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 
 def normalise_category(c: Column | str) -> Column:
-    """Trim, lower-case and turn spaces into underscores; null stays null."""
+    """Strip white space of any kind, lower-case and turn inner spaces into underscores; null stays null."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(F.lower(F.trim(c)), " ", "_")
+    return F.regexp_replace(F.lower(F.regexp_replace(c, r"^\s+|\s+$", "")), " ", "_")
 
 
 def last_segment(c: Column | str) -> Column:

@@ -28,3 +28,14 @@ def global_row_number(df: DataFrame, order: list[Column | str], name: str = "row
     out = tagged.join(F.broadcast(offsets), "_pid")
     within = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
     return out.withColumn(name, (F.col("_off") + within + 1).cast("long")).drop("_pid", "_mid", "_off")
+
+
+def running_total(df: DataFrame, order: str, value: str, name: str = "total") -> DataFrame:
+    """``df`` with ``name`` = sum of ``value`` up to and with the row, in the order of the unique column ``order``."""
+    ensure_checkpoint_dir(df.sparkSession)
+    tagged = df.orderBy(order).checkpoint().withColumn("_pid", F.spark_partition_id())
+    sums = tagged.groupBy("_pid").agg(F.sum(value).alias("_sum"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("_pid", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_off"))
+    within = F.sum(value).over(Window.partitionBy("_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
+    return tagged.join(F.broadcast(offsets), "_pid").withColumn(name, within + F.col("_off")).drop("_pid", "_off")

@@ -192,8 +192,12 @@ def split_stratified(manifest: DataFrame, seed: int = 42, test_share: float = 0.
     """Seeded, exact stratified train/test split that keeps class proportions.
 
     Rows are ordered within their class by a keyed hash of (seed, filename),
-    so the choice depends only on the seed and the rows.
+    so the choice depends only on the seed and the rows. A class with a single row cannot be split:
+    that is an error, raised before anything is returned.
     """
+    alone = manifest.groupBy("label").agg(F.count(F.lit(1)).alias("n")).where("n = 1").orderBy("label").first()
+    if alone:
+        raise ValueError(f"class with a single row: {alone['label']}")
     rows = manifest.select("filename", "label").withColumn("_h", keyed_hash32(F.lit(seed), F.lit("split"), "filename"))
     marked = mark_smallest(rows, "label", "_h", "filename", stratified_quota(manifest, test_share))
     split = F.when(F.col("selected"), "test").otherwise("train")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clipframe.config import CLASSES
-from clipframe.functions.ordering import global_row_number
+from clipframe.functions.ordering import global_row_number, running_total
 from clipframe.functions.columns import is_wav, last_segment, normalise_category
 from clipframe.operators.registry import current_version
 
@@ -282,8 +282,33 @@ def version_agreement(scores: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
+def retraining_effect(evaluated: DataFrame, versions: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Each version against the one published before it: uploads received in between, and clips mended or broken.
+
+    ``evaluated`` has one row per version and path, ``uploads`` the accepted attempts' ``received_at``."""
+    ranked = global_row_number(versions.select("version", "published_at"), ["published_at", "version"], "_pos")
+    before = ranked.select(F.col("version").alias("previous_version"), F.col("published_at").alias("_since"), (F.col("_pos") + 1).alias("_pos"))
+    pairs = ranked.join(before, "_pos").select("version", "previous_version", "_since", "published_at")
+    # An upload counts for the first version published at or after it; sorting both in one line finds that version.
+    events = versions.select(F.col("published_at").alias("at"), F.lit(0).alias("upload")).union(uploads.select(F.col("received_at").alias("at"), F.lit(1)))
+    per_time = events.groupBy("at").agg(F.sum("upload").alias("n"), F.min("upload").alias("_upload"))
+    counted = running_total(per_time, "at", "n").where("_upload = 0").select(F.col("at"), "total")
+    pairs = pairs.join(counted.select(F.col("at").alias("published_at"), F.col("total").alias("_until")), "published_at")
+    pairs = pairs.join(counted.select(F.col("at").alias("_since"), F.col("total").alias("_from")), "_since")
+    new = evaluated.select(F.col("model_version").alias("version"), "path", "correct").join(pairs.select("version", "previous_version"), "version")
+    old = evaluated.select(F.col("model_version").alias("previous_version"), "path", F.col("correct").alias("was"))
+    effect = new.join(old, ["previous_version", "path"]).groupBy("version").agg(
+        F.count(F.lit(1)).alias("shared_clips"), F.count_if("was").alias("previous_correct"), F.count_if("correct").alias("correct"),
+        F.count_if(F.expr("correct and not was")).alias("mended"), F.count_if(F.expr("was and not correct")).alias("broken"),
+    )
+    counts = ["shared_clips", "previous_correct", "correct", "mended", "broken"]
+    out = pairs.join(effect, "version", "left").fillna(0, counts)
+    gain = F.try_divide((F.col("correct") - F.col("previous_correct")).cast("double"), F.col("shared_clips").cast("double"))
+    return out.select("version", "previous_version", (F.col("_until") - F.col("_from")).alias("new_uploads"), *counts, gain.alias("gain"))
+
+
 def prediction_drift(scores: DataFrame) -> DataFrame:
-    ok = scores.where(F.col("error").isNull()).withColumn("day", F.to_date("scored_at"))
+    ok = scores.where(F.col("error").isNull()).withColumn("day", F.date_from_unix_date(F.floor(F.unix_micros("scored_at") / 86_400_000_000).cast("int")))
     out = ok.groupBy("model_version", "day", "label").agg(
         F.count(F.lit(1)).alias("scores"), F.avg("confidence").alias("mean_confidence")
     )

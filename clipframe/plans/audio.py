@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clipframe.functions.partitioning import keep_listed
 from clipframe.operators import audio as au
 from clipframe.operators import features as fx
 from clipframe.plans.curation import manifest
@@ -82,11 +83,18 @@ def zero_crossing_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def serving_features(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Serving vectors saved with their preset name in a feature store (a fresh one below the checkpoint
-    folder unless ``out`` is given) and read back from it, so the clips are decoded once."""
-    from clipframe.sources.feature_store import load_features, save_features
+    folder unless ``out`` is given) and read back from it, so the clips are decoded once. Files whose
+    listed version is stored already are not decoded again."""
+    from clipframe.sources.feature_store import load_features, missing_from_store, save_features
 
-    feats = fx.serving_features(_files(spark, folder), carry=("modification_time",))
+    files = _files(spark, folder)
     out = out or work_dir(spark, "feature-store")
+    stored = load_features(spark, out, "serving_features")
+    if stored is not None:
+        files = keep_listed(files, missing_from_store(files, stored))
+    feats = fx.serving_features(files, carry=("modification_time",))
+    if stored is not None:
+        feats = feats.join(stored.select("path", "modification_time"), ["path", "modification_time"], "left_anti")
     save_features(feats, out, "serving_features")
     return load_features(spark, out, "serving_features").select("path", "features", "error")
 

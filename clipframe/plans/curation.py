@@ -134,7 +134,7 @@ def ingest_uploads(spark: SparkSession, folder: str, out: str | None = None) ->
     ingested = up.ingest_uploads(t.upload_requests)
     out = out or work_dir(spark, "ingest-uploads")
     sinks.append_upload_log(up.upload_log_rows(ingested), f"{out}/upload_log")
-    sinks.write_quarantine(up.quarantine_rows(ingested), f"{out}/upload_quarantine")
+    sinks.append_quarantine(up.quarantine_rows(ingested), f"{out}/upload_quarantine")
     sinks.store_uploaded_files(ingested.where("accepted"), t.clip_files, DEFAULT_ROOT, f"{out}/uploads")
     return ingested
 

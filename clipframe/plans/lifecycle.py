@@ -13,12 +13,14 @@ from clipframe.operators import catalog as cat
 from clipframe.operators import features as fx
 from clipframe.operators import registry as reg
 from clipframe.operators import scale as sc
+from clipframe.operators import scoring
 from clipframe.operators import train as tr
 from clipframe.operators import uploads as up
 from clipframe.operators.history import best_epoch_rows
 from clipframe.plans.curation import manifest
 from clipframe.session import work_dir
-from clipframe.sources import feature_store, model_store
+from clipframe.sources import artifacts, feature_store, model_store
+from clipframe.sources.sinks import read_stored
 from clipframe.sources.tables import MODEL_VERSIONS, Tables
 
 MODEL_TYPE = "dense_v1"
@@ -102,10 +104,14 @@ def _evaluate(rows: DataFrame, params: dict, k: int) -> dict:
 def publish_result(
     spark: SparkSession, versions: DataFrame, result: tr.TrainResult, run_id: int, version: int,
     metrics: dict, samples: tuple[int, int], weights_store: str, registry_store: str | None = None,
+    scaler: DataFrame | None = None,
 ) -> DataFrame:
-    """Save the best weights under ``version`` and return (and optionally append) its registry row."""
+    """Save weights, scaler and label map under ``version``, then return (and optionally append) its registry row."""
     model_store.save_weights(spark, weights_store, version, result.best_params)
     label_map = {lab: i for i, lab in enumerate(result.labels)}
+    if scaler is not None:
+        ids = spark.createDataFrame(list(label_map.items()), "label string, label_id int")
+        artifacts.save_artifacts(scaler, ids, artifacts_path(weights_store, version))
     row = [(
         version, None, run_id, f"models/run_{run_id}/best.bin", MODEL_TYPE, result.input_dim, len(result.labels),
         SERVING.name, label_map, result.class_weights, float(result.best_f1), float(metrics["weighted_f1"]),
@@ -118,6 +124,45 @@ def publish_result(
     return df
 
 
+def artifacts_path(weights_store: str, version: int) -> str:
+    """Where the scaler and label map of a version lie, beside the weights."""
+    return f"{weights_store.rstrip('/')}-artifacts/{version}"
+
+
+def known_versions(spark: SparkSession, folder: str, registry_store: str | None) -> DataFrame:
+    """The registry table together with the versions published into ``registry_store``."""
+    versions = Tables(spark, folder).model_versions
+    if registry_store is None:
+        return versions
+    own = read_stored(spark, registry_store, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in MODEL_VERSIONS))
+    return versions.unionByName(own)
+
+
+def score_published(spark: SparkSession, clip_files: DataFrame, version: int, weights_store: str, model_type: str = MODEL_TYPE) -> DataFrame:
+    """Score clips with a published version, using only what was saved under it."""
+    path = artifacts_path(weights_store, version)
+    labels = [r.label for r in artifacts.load_label_map(spark, path).orderBy("label_id").collect()]
+    params = model_store.load_weights(spark, weights_store, version)
+    scored = scoring.predict_clips(clip_files, params, labels, artifacts.load_scaler(spark, path), model_type)
+    return scored.withColumn("version", F.lit(version).cast("long"))
+
+
+def train_publish_score(spark: SparkSession, folder: str, cfg: TrainConfig | None = None, weights_store: str | None = None, registry_store: str | None = None) -> DataFrame:
+    """Train on the curated clips, publish a new version, load it back and score every stored WAV clip with it."""
+    from clipframe.plans.model import fit
+
+    base = work_dir(spark, "published")
+    weights_store, registry_store = weights_store or f"{base}/weights", registry_store or f"{base}/registry"
+    result = fit(spark, folder, cfg)
+    metrics = _evaluate(result.extra["val"], result.best_params, len(result.labels))
+    versions = known_versions(spark, folder, registry_store)
+    version, run_id = _next_ids(versions, Tables(spark, folder).epoch_history)
+    samples = (result.extra["train_rows"], result.extra["val_rows"])
+    publish_result(spark, versions, result, run_id, version, metrics, samples, weights_store, registry_store, result.extra["scaler"])
+    scored = score_published(spark, Tables(spark, folder).clip_files, version, weights_store)
+    return scored.select("path", "version", "label", "confidence", "distribution", "error")
+
+
 def merged_clips(spark: SparkSession, folder: str, root: str = DEFAULT_ROOT) -> DataFrame:
     """Curated corpus clips plus stored uploads; per (label, name) only the latest upload is kept."""
     t = Tables(spark, folder)
@@ -133,11 +178,16 @@ def merged_clips(spark: SparkSession, folder: str, root: str = DEFAULT_ROOT) ->
 
 
 def prepare_with_uploads(
-    spark: SparkSession, folder: str, store: str | None = None, seed: int = 42, test_share: float = 0.2
+    spark: SparkSession, folder: str, store: str | None = None, seed: int = 42, test_share: float = 0.2,
+    uploads: bool = True, scaler_path: str | None = None,
 ) -> DataFrame:
-    """Scaled train/test rows over corpus plus uploads; only clips missing from the feature store are decoded."""
+    """Scaled train/test rows over corpus plus uploads; only clips missing from the feature store are decoded.
+
+    ``uploads=False`` leaves the uploads out. The scaler is saved at ``scaler_path``, if given, and read back."""
     store = store or f"{work_dir(spark, 'features')}/store"
     clips = merged_clips(spark, folder)
+    if not uploads:
+        clips = clips.where("origin = 'corpus'")
     stored = feature_store.load_features(spark, store, SERVING.name)
     listing = Tables(spark, folder).clip_files
     # Which clips (at their listed version) still need features is worked out on narrow rows alone.
@@ -151,11 +201,14 @@ def prepare_with_uploads(
         fresh = fresh.join(wanted, ["path", "modification_time"], "left_semi")
     feature_store.save_features(fresh, store, SERVING.name)
     feats = feature_store.current_features(feature_store.load_features(spark, store, SERVING.name), versions)
-    rows = clips.join(feats.select("path", "features"), "path")
+    rows = clips.join(feats.where("features is not null").select("path", "features"), "path")
     labels = cat.label_index(rows)
     split = cat.split_stratified(rows.select("filename", "label").dropDuplicates(["filename", "label"]), seed, test_share)
     rows = rows.join(labels, "label").join(split.select("filename", "label", "split"), ["filename", "label"])
     scaler = sc.scaler_fit(rows.where(F.col("split") == "train"))
+    if scaler_path:
+        artifacts.save_artifacts(scaler, labels, scaler_path)
+        scaler = artifacts.load_scaler(spark, scaler_path)
     return sc.scaler_apply(rows.select("path", "label", "label_id", "origin", "split", "features"), scaler)
 
 
@@ -175,11 +228,12 @@ def _fits(current, weights: dict | None, input_dim: int, labels: list, hidden: t
 
 def retrain_model(
     spark: SparkSession, folder: str, weights_store: str | None = None, registry_store: str | None = None,
-    cfg: TrainConfig | None = None, runs_store: str | None = None,
+    cfg: TrainConfig | None = None, runs_store: str | None = None, features_store: str | None = None, uploads: bool = True,
 ) -> DataFrame:
     """Rebuild the data with uploads, warm-start from the current weights if they fit, train, publish.
 
-    The run's per-epoch metrics and its settings are appended to ``runs_store`` (``epoch_history`` and
+    The current version, and the next version and run numbers, take the given stores into account as well as
+    the tables, so a second call goes on from the first. The run's per-epoch metrics and its settings are appended to ``runs_store`` (``epoch_history`` and
     ``run_params``; a fresh folder below the checkpoint folder unless given).
     """
     from clipframe.sources.history_store import append_history, append_run_params, run_params_frame
@@ -189,12 +243,15 @@ def retrain_model(
     weights_store = weights_store or f"{work_dir(spark, 'weights')}/weights"
     runs_store = runs_store or work_dir(spark, "runs")
     # Saved once: the label list, class weights, row counts and every training epoch read these rows.
-    rows = prepare_with_uploads(spark, folder).withColumnRenamed("scaled", "features").checkpoint()
+    scaler_path = f"{work_dir(spark, 'scaler')}/parts"
+    rows = prepare_with_uploads(spark, folder, features_store, uploads=uploads, scaler_path=scaler_path)
+    rows = rows.withColumnRenamed("scaled", "features").checkpoint()
     labels = [r.label for r in rows.select("label", "label_id").distinct().orderBy("label_id").collect()]
     train = rows.where("split = 'train'")
     test = rows.where("split = 'test'")
     weights = {r.label: r.weight for r in cat.class_weights(rows, rows.select("label", "split")).collect()}
-    current = reg.current_version(t.model_versions).first()
+    versions = known_versions(spark, folder, registry_store)
+    current = reg.current_version(versions).first()
     stored = None
     if current is not None and current.version is not None:
         try:
@@ -210,14 +267,30 @@ def retrain_model(
         cfg = replace(cfg, lr=cfg.lr / 2, epochs=min(cfg.epochs, 40))
     result = tr.train_classifier(train, test, labels, weights, cfg, init_params=init)
     metrics = _evaluate(test, result.best_params, len(labels))
-    version, run_id = _next_ids(t.model_versions, t.epoch_history)
+    runs = t.epoch_history.select("run_id").union(read_stored(spark, f"{runs_store}/epoch_history", "run_id long"))
+    version, run_id = _next_ids(versions, runs)
     append_history(tr.history_frame(spark, result, run_id), f"{runs_store}/epoch_history")
     append_run_params(run_params_frame(spark, run_id, cfg), f"{runs_store}/run_params")
     out = publish_result(
-        spark, t.model_versions, result, run_id, version, metrics, (train.count(), test.count()), weights_store,
-        registry_store,
+        spark, versions, result, run_id, version, metrics, (train.count(), test.count()), weights_store,
+        registry_store, artifacts.load_scaler(spark, scaler_path),
     )
-    return out.withColumn("warm_start", F.lit(init is not None))
+    return out.withColumns({
+        "warm_start": F.lit(init is not None),
+        "start_version": F.lit(current.version if init is not None else None).cast("long"),
+        "epochs": F.lit(len(result.history)),
+        "start_lr": F.lit(float(cfg.lr)),
+    })
+
+
+def retrain_after_uploads(spark: SparkSession, folder: str, cfg: TrainConfig | None = None) -> DataFrame:
+    """Train and publish on the corpus, then retrain with the uploads from that version; one row per round."""
+    base = work_dir(spark, "rounds")
+    stores = {"weights_store": f"{base}/weights", "registry_store": f"{base}/registry", "runs_store": f"{base}/runs", "features_store": f"{base}/features"}
+    columns = ["version", "run_id", "start_version", "epochs", "start_lr", "training_samples", "test_samples", "best_f1"]
+    first = retrain_model(spark, folder, cfg=cfg, uploads=False, **stores).select(F.lit(1).alias("round"), *columns)
+    second = retrain_model(spark, folder, cfg=cfg, **stores).select(F.lit(2).alias("round"), *columns)
+    return first.union(second)
 
 
 def stream_uploads(spark: SparkSession, folder: str) -> DataFrame:

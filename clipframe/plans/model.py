@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clipframe.config import SERVING, TRAINING, FeaturePreset, TrainConfig
@@ -191,6 +191,27 @@ def fit(spark: SparkSession, folder: str, cfg: TrainConfig | None = None, init_p
     return result
 
 
+def trained_model_confusion(spark: SparkSession, folder: str, cfg: TrainConfig | None = None, out: str | None = None) -> DataFrame:
+    """Confusion matrix of a newly trained model on its validation clips, by the weights of its best epoch.
+
+    The matrix is also written as a JSON report (under ``out``, or a fresh folder below the checkpoint folder)."""
+    from clipframe.operators.scoring import dense_logits
+    from clipframe.sources.reports import write_confusion_json
+
+    result = fit(spark, folder, cfg)
+    scored = dense_logits(result.extra["val"].select("label_id", "features"), result.best_params)
+    predicted = (F.array_position("logits", F.array_max("logits")) - 1).cast("int")
+    counts = scored.groupBy(F.col("label_id").alias("actual_id"), predicted.alias("predicted_id")).agg(F.count(F.lit(1)).alias("n"))
+    cells = [(a, p, i, j) for i, a in enumerate(result.labels) for j, p in enumerate(result.labels)]
+    pairs = spark.createDataFrame(cells, "actual string, predicted string, actual_id int, predicted_id int")
+    matrix = pairs.join(counts, ["actual_id", "predicted_id"], "left").withColumn("n", F.coalesce("n", F.lit(0)).cast("long")).checkpoint()
+    write_confusion_json(matrix.withColumn("model_version", F.lit(None).cast("long")), out or f"{work_dir(spark, 'confusion')}/json")
+    return matrix.select(
+        "actual", "predicted", "actual_id", "predicted_id", "n",
+        F.sum("n").over(Window.partitionBy("actual_id")).alias("support"), F.lit(float(result.best_f1)).alias("best_val_f1"),
+    )
+
+
 def cross_validate(spark: SparkSession, folder: str, cfg: TrainConfig | None = None, folds=(1, 2, 3, 4, 5)) -> DataFrame:
     """Per catalog fold: train on the other folds, validate on it; plus the mean macro F1 and accuracy."""
     from clipframe.operators.train import _macro

@@ -151,6 +151,14 @@ def version_agreement(spark: SparkSession, folder: str) -> DataFrame:
     return ev.version_agreement(t.clip_scores, t.model_versions)
 
 
+def retraining_effect(spark: SparkSession, folder: str) -> DataFrame:
+    from clipframe.operators.uploads import validate_uploads
+
+    t = Tables(spark, folder)
+    accepted = validate_uploads(t.upload_requests).where("accepted").select("received_at")
+    return ev.retraining_effect(_evaluated(spark, folder), t.model_versions, accepted)
+
+
 def prediction_drift(spark: SparkSession, folder: str) -> DataFrame:
     return ev.prediction_drift(Tables(spark, folder).clip_scores)
 

@@ -44,12 +44,14 @@ def read_manifest_csv(spark: SparkSession, path: str, schema: T.StructType = MAN
     return spark.read.schema(schema).option("header", True).option("enforceSchema", False).csv(path)
 
 
-def _stored(spark: SparkSession, store: str) -> DataFrame:
+def read_stored(spark: SparkSession, store: str, schema: str) -> DataFrame:
+    """The columns of ``schema`` from a store, without rows if nothing was ever written there."""
+    names = [field.name for field in T.StructType.fromDDL(schema)]
     try:
-        return spark.read.parquet(store).select("label", "filename")
+        return spark.read.parquet(store).select(*names)
     except Exception as exc:  # an empty store has no files yet
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], "label string, filename string")
+            return spark.createDataFrame([], schema)
         raise
 
 
@@ -60,12 +62,13 @@ def store_curated(manifest: DataFrame, clip_files: DataFrame, store: str) -> Dat
     """
     spark = manifest.sparkSession
     rows = manifest.select("filename", "filepath", "label", "source_path").dropDuplicates(["label", "filename"])
-    rows = rows.join(_stored(spark, store), ["label", "filename"], "left_anti")
+    rows = rows.join(read_stored(spark, store, "label string, filename string"), ["label", "filename"], "left_anti")
     files = clip_files.select(F.col("path").alias("source_path"), "length", "content")
     added = rows.join(files, "source_path").select("filename", "filepath", "length", "content", "label")
     token = uuid.uuid4().hex
     added.withColumn("_batch", F.lit(token)).write.mode("append").partitionBy("label", "_batch").parquet(store)
-    return spark.read.parquet(store).where(F.col("_batch") == token).drop("_batch")
+    schema = T.StructType([*CURATED_SCHEMA, T.StructField("_batch", T.StringType())])
+    return spark.read.schema(schema).parquet(store).where(F.col("_batch") == token).drop("_batch")
 
 
 def store_splits(splits: DataFrame, clips: DataFrame, path: str) -> None:
@@ -76,14 +79,8 @@ def store_splits(splits: DataFrame, clips: DataFrame, path: str) -> None:
 
 def append_upload_log(log_rows: DataFrame, path: str) -> None:
     """Append accepted uploads (label, filepath, upload_id), skipping ids already logged."""
-    spark = log_rows.sparkSession
-    try:
-        done = spark.read.parquet(path).select("upload_id")
-        log_rows = log_rows.join(done, "upload_id", "left_anti")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-    log_rows.write.mode("append").partitionBy("label").parquet(path)
+    done = read_stored(log_rows.sparkSession, path, "upload_id long")
+    log_rows.join(done, "upload_id", "left_anti").write.mode("append").partitionBy("label").parquet(path)
 
 
 UPLOAD_LOG_JSON = T.StructType([T.StructField("label", T.StringType()), T.StructField("filepath", T.StringType())])
@@ -103,15 +100,22 @@ def read_upload_log_json(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_quarantine(rows: DataFrame, path: str) -> None:
-    """Write rejected rows with their reasons."""
+    """Write the rejected rows of a whole table with their reasons, in place of an earlier report."""
     rows.write.mode("overwrite").parquet(path)
 
 
+def append_quarantine(rows: DataFrame, path: str) -> None:
+    """Append rejected uploads with their reasons, skipping ids already there."""
+    done = read_stored(rows.sparkSession, path, "upload_id long")
+    rows.join(done, "upload_id", "left_anti").write.mode("append").parquet(path)
+
+
 def store_uploaded_files(accepted: DataFrame, clip_files: DataFrame, root: str, store: str) -> None:
-    """Copy the bytes of accepted, present uploads under their label folder."""
+    """Copy the bytes of accepted, present uploads under their label folder, skipping those stored before."""
+    accepted = accepted.join(read_stored(accepted.sparkSession, store, "stored_path string"), "stored_path", "left_anti")
     files = clip_files.select(F.col("path").alias("_full"), "length", "content")
     rows = accepted.withColumn("_full", F.concat(F.lit(root + "/"), F.col("stored_path")))
     rows = rows.join(files, "_full").select(
         "label", last_segment("stored_path").alias("filename"), "stored_path", "length", "content"
     ).dropDuplicates(["stored_path"])
-    rows.write.mode("overwrite").partitionBy("label").parquet(store)
+    rows.write.mode("append").partitionBy("label").parquet(store)

@@ -19,11 +19,11 @@ from clipframe.sources.tables import SCHEMAS
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A file stream over the Parquet files of one table in ``folder``."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """A file stream over one table in ``folder``, stored as files or as folders of part files."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def _batch_writer(out: str, split: Callable[[DataFrame], dict] | None = None):

@@ -1,4 +1,3 @@
-import math
 import os
 import sys
 
@@ -6,16 +5,7 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-
-TABLES = [
-    "category_map", "sound_catalog", "clip_files", "upload_requests",
-    "epoch_history", "model_versions", "clip_scores", "request_log",
-]
-
-
-def data_dir(name: str) -> str:
-    """A table folder below TEST_DATA_DIR (sf0.001, sf0.01, sf0.1 or odd)."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+from table_checks import data_dir  # importable because pytest puts this folder on the path
 
 
 @pytest.fixture(scope="session")
@@ -29,51 +19,3 @@ def spark():
 @pytest.fixture(params=["sf0.01", "odd"], scope="session")
 def folder(request):
     return data_dir(request.param)
-
-
-def duck(folder: str, sql: str):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 6)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return v.replace(tzinfo=None)
-    if hasattr(v, "asDict"):
-        return _norm(tuple(v))
-    return v
-
-
-def rows_of(df):
-    return [tuple(_norm(x) for x in r) for r in df.collect()]
-
-
-def _row_key(r):
-    return tuple((x is None, str(x)) for x in r)
-
-
-def assert_matches_sql(df, folder, sql, ordered=False):
-    cols, expected = duck(folder, sql)
-    assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
-    got = rows_of(df)
-    exp = [tuple(_norm(x) for x in r) for r in expected]
-    if not ordered:
-        got, exp = sorted(got, key=_row_key), sorted(exp, key=_row_key)
-    assert len(got) == len(exp), (len(got), len(exp))
-    for g, e in zip(got, exp):
-        assert g == e, (g, e)

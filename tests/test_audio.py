@@ -2,7 +2,7 @@ import struct
 
 import numpy as np
 import pytest
-from conftest import data_dir
+from table_checks import data_dir
 
 from clipframe.config import SERVING, TRAINING
 from clipframe.kernels import dsp

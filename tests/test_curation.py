@@ -1,5 +1,5 @@
 import pytest
-from conftest import assert_matches_sql, data_dir, rows_of
+from table_checks import assert_matches_sql, data_dir, rows_of
 from pyspark.sql import functions as F
 
 from clipframe.operators import catalog as cat

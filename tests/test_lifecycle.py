@@ -2,7 +2,7 @@ import math
 
 import numpy as np
 import pytest
-from conftest import data_dir
+from table_checks import data_dir
 
 from clipframe.config import TrainConfig
 from clipframe.kernels.augment import augment_rows, keyed_uniform

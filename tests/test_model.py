@@ -2,7 +2,7 @@ import math
 
 import numpy as np
 import pytest
-from conftest import data_dir
+from table_checks import data_dir
 from pyspark.sql import functions as F
 
 from clipframe.config import TrainConfig
@@ -205,7 +205,7 @@ def test_clip_then_adam_with_decay_matches_plain_formulas():
 
 
 def test_epoch_metrics_match_the_trainer_history_rule(spark):
-    from conftest import data_dir
+    from table_checks import data_dir
 
     from clipframe.operators.losses import epoch_metrics
     from clipframe.operators.train import _history_entry

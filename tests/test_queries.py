@@ -11,7 +11,7 @@ import struct
 
 import numpy as np
 import pytest
-from conftest import data_dir
+from table_checks import data_dir
 from test_audio import wav_bytes
 
 from clipframe.operators import audio as au

@@ -2,7 +2,7 @@ import math
 
 import pytest
 from pyspark.sql import functions as F
-from conftest import assert_matches_sql, data_dir, duck, rows_of
+from table_checks import assert_matches_sql, data_dir, duck, rows_of
 
 from clipframe.operators import evaluation as ev
 from clipframe.operators import history as hist

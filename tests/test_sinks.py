@@ -1,4 +1,4 @@
-from conftest import data_dir, rows_of
+from table_checks import data_dir, rows_of
 from pyspark.sql import functions as F
 
 from clipframe.plans import audio, curation, model, reports

@@ -1,4 +1,4 @@
-from conftest import assert_matches_sql, data_dir
+from table_checks import assert_matches_sql, data_dir
 
 from clipframe.operators import service_log as svc
 from clipframe.operators import uploads as up
