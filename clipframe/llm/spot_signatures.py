@@ -65,13 +65,15 @@ def compare_edits(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select("doc_id", text_or_empty().alias("text"), F.monotonically_increasing_id().alias("row"))
     order = [F.col("doc_id").desc_nulls_last(), F.col("row")]
-    placed = global_row_number(rows.select("doc_id", "row", F.length("text").alias("n_chars")), order, "position").select("row", "n_chars", "position")
+    placed = global_row_number(rows.select("doc_id", "row", F.length("text").alias("n_chars")), order, "position").select("doc_id", "row", "n_chars", "position")
     count = placed.count()
-    edits = placed.select(F.col("row").alias("edited"), F.floor(F.col("n_chars") / 3).cast("int").alias("cut"), (F.col("position") % count + 1).alias("position"))
+    edits = placed.select("doc_id", F.col("row").alias("edited"), F.floor(F.col("n_chars") / 3).cast("int").alias("cut"), (F.col("position") % count + 1).alias("position"))
     donors = edits.join(placed.select("row", "position"), "position").drop("position")
-    signed = with_signatures(rows, "text", "signatures")
-    given = signed.join(donors, "row").select(F.col("edited").alias("row"), "cut", F.left("text", F.col("cut")).alias("tail"), F.col("signatures").alias("next"))
-    both = signed.join(given, "row").withColumn("n_chars", F.length("text"))
+    # Both joins deal out the same two columns, so the texts are shuffled once; signatures are made after it.
+    texts = rows.select("row", "text")
+    given = with_signatures(texts.join(donors, "row"), "text", "next")
+    given = given.select("doc_id", F.col("edited").alias("row"), "cut", F.left("text", F.col("cut")).alias("tail"), "next")
+    both = with_signatures(texts.join(given, "row"), "text", "signatures").withColumn("n_chars", F.length("text"))
     both = both.withColumn("edited", F.concat(F.left("text", F.col("n_chars") - F.col("cut")), "tail")).drop("text", "tail")
     both = with_signatures(both, "edited", "edited_signatures")
     own, edited = F.col("signatures"), F.col("edited_signatures")
