@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 from clipframe.llm.components import connected_components
 from clipframe.llm.shingles import mixed, shingle_sets
 from clipframe.llm.storage import saved, text_or_empty
-from clipframe.llm.tokens import utf8
+from clipframe.llm.tokens import text_runs
 from clipframe.session import ship_package
 
 BANDS, ROWS = 24, 4
-RUN_BYTES = 1 << 23
+RUN_BYTES = 1 << 21
 PIVOT_ROUNDS = 2
 CHUNK = 1500
 
@@ -59,24 +59,13 @@ def band_keys(table: np.ndarray, rows: int) -> np.ndarray:
     return key
 
 
-def _byte_runs(texts: list[bytes]) -> Iterator[tuple[int, int]]:
-    """Bounds of runs of texts of about ``RUN_BYTES``."""
-    start, held = 0, 0
-    for i, text in enumerate(texts):
-        held += len(text)
-        if held >= RUN_BYTES or i == len(texts) - 1:
-            yield start, i + 1
-            start, held = i + 1, 0
-
-
 def _sketch_rows(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
     """``doc_id, n_shingles, set_id, bands`` of every row; equal sets have equal ``set_id``."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = utf8(batch.column("text"))
-            for a, b in _byte_runs(texts):
-                sets, sizes = shingle_sets(texts[a:b], width)
+            for a, b, texts in text_runs(batch.column("text"), RUN_BYTES):
+                sets, sizes = shingle_sets(texts, width)
                 filled = sizes > 0
                 keys = np.zeros((b - a, bands), np.uint64)
                 ids = np.zeros((b - a, 2), np.uint64)
@@ -105,9 +94,8 @@ def _sets_of(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = utf8(batch.column("text"))
-            for a, b in _byte_runs(texts):
-                sets, sizes = shingle_sets(texts[a:b], width)
+            for a, b, texts in text_runs(batch.column("text"), RUN_BYTES):
+                sets, sizes = shingle_sets(texts, width)
                 packed = [x.tobytes() for x in np.split(sets, np.cumsum(sizes)[:-1])]
                 yield pa.RecordBatch.from_arrays([batch.column("rep").slice(a, b - a), pa.array(packed, pa.binary())], names=["rep", "shingles"])
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipframe.llm.storage import text_or_empty
-from clipframe.llm.tokens import encode_texts, encoder, utf8
+from clipframe.llm.tokens import encode_texts, encoder, text_runs
 from clipframe.session import ship_package
 
 GROUP_TOKENS = 4_000_000
@@ -109,13 +109,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
             first += int(p["sequence"].max()) + 1
 
         for batch in batches:
-            texts = utf8(batch.column("text"))
-            run = np.cumsum([len(t) for t in texts]) // RUN_BYTES
-            for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(run)) + 1):
-                flat, sizes = encode_texts(tokens, texts[part[0] : part[-1] + 1])
+            for start, end, texts in text_runs(batch.column("text"), RUN_BYTES):
+                flat, sizes = encode_texts(tokens, texts)
                 ids.append(np.insert(flat, np.cumsum(sizes), end_id))
                 lengths.append(sizes + 1)
-                keys.append(batch.column("doc_id").slice(part[0], len(part)))
+                keys.append(batch.column("doc_id").slice(start, end - start))
                 held += len(ids[-1])
                 if held >= group_tokens:
                     yield from packed()

@@ -19,14 +19,15 @@ from pyspark.sql import functions as F
 
 from clipframe.llm.labelled import fit_in_one_task, labelled_sample, sigmoid
 from clipframe.llm.storage import text_or_empty
-from clipframe.llm.tokens import utf8
+from clipframe.llm.tokens import text_runs
 from clipframe.session import ship_package
 
 WORD_BINS = 1 << 14
 STAT_BINS = 12
 FACTORS = 8
 MAX_LABELLED = 12_000
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
+RUN_BYTES = 1 << 20
 
 UPPER = bytes(range(65, 91))
 LOWER = bytes(range(97, 123))
@@ -34,16 +35,21 @@ DIGITS = bytes(range(48, 58))
 BEYOND_ASCII = bytes(range(128, 256))
 SPACE = b" \t\n\r\x0b\x0c"
 SENTENCE = b".,'"
+TRIPLE = np.array([0x9E3779B97F4A7C15, 0xD1B54A32D192ED03], np.uint64)  # odd factors that mix three word hashes
 
 
-class _WordBins(dict):
+class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
-        self[word] = found = zlib.crc32(word) % WORD_BINS
+        self[word] = found = zlib.crc32(word)
         return found
 
 
-def structure(text: bytes, words: list[bytes]) -> list[float]:
-    """Statistics of a text's make-up, all 0 for an empty one."""
+def distinct(hashes: np.ndarray) -> int:
+    return int(np.count_nonzero(np.diff(np.sort(hashes)))) + 1 if len(hashes) else 0
+
+
+def structure(text: bytes, words: np.ndarray) -> list[float]:
+    """Statistics of a text's make-up, given the hashes of its words; all 0 for an empty one."""
     size, n = max(1, len(text)), max(1, len(words))
     without = lambda chars: 1 - len(text.translate(None, chars)) / size if text else 0.0
     upper, lower, digits, beyond, space, marks = map(without, (UPPER, LOWER, DIGITS, BEYOND_ASCII, SPACE, SENTENCE))
@@ -57,10 +63,10 @@ def structure(text: bytes, words: list[bytes]) -> list[float]:
         beyond,
         1 - upper - lower - digits - beyond - space - marks if text else 0.0,
         marks,
-        len(set(words)) / n,
-        sum(map(bytes.__eq__, words, words[1:])) / n,
-        len(set(zip(words, words[1:], words[2:]))) / n,
-        len(set(half)) / max(1, len(half)),
+        distinct(words) / n,
+        int((words[1:] == words[:-1]).sum()) / n,
+        distinct((words[:-2] * TRIPLE[0] + words[1:-1]) * TRIPLE[1] + words[2:]) / n,
+        distinct(half) / max(1, len(half)),
         len(set(lines)) / len(lines),
         float(np.log1p(size / len(lines))),
     ]
@@ -70,17 +76,17 @@ class Featurizer:
     """Texts and metadata as flat arrays of entries: indices, values, and entries per document."""
 
     def __init__(self, edges: np.ndarray | None = None):
-        self.bins, self.edges = _WordBins(), edges
+        self.hashes, self.edges = _WordHashes(), edges
 
     def read(self, texts: list[bytes]) -> tuple[list[np.ndarray], np.ndarray]:
         """The distinct word bins of each text, and its structure statistics."""
-        if len(self.bins) > REMEMBERED_WORDS:
-            self.bins.clear()
+        if len(self.hashes) > REMEMBERED_WORDS:
+            self.hashes.clear()
         found, stats = [], []
         for text in texts:
-            words = text.split()
+            words = np.fromiter(map(self.hashes.__getitem__, text.split()), np.uint64)
             stats.append(structure(text, words))
-            found.append(np.fromiter(set(map(self.bins.__getitem__, set(words))), np.int64))
+            found.append(np.unique(words % WORD_BINS).astype(np.int64))
         return found, np.array(stats).reshape(len(texts), -1)
 
     def entries(self, found: list[np.ndarray], stats: np.ndarray, metadata: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -172,11 +178,11 @@ def score_quality(docs: DataFrame, model: bytes, metadata: tuple[str, ...] = (),
         if parts:
             constant, weights, factors, reader = float(parts["constant"]), parts["weights"], parts["factors"], Featurizer(parts["edges"])
         for whole in batches:
-            for at in range(0, whole.num_rows, 512):
-                batch = whole.slice(at, 512)
+            for start, end, texts in text_runs(whole.column("_text"), RUN_BYTES):
+                batch = whole.slice(start, end - start)
                 scores = np.full(batch.num_rows, 0.5)
                 if parts:
-                    entries = reader.entries(*reader.read(utf8(batch.column("_text"))), metadata_entries(batch, metadata))
+                    entries = reader.entries(*reader.read(texts), metadata_entries(batch, metadata))
                     scores = sigmoid(margins(*entries, constant, weights, factors)[0].astype(np.float64))
                 yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(scores)], names=[*kept, "score"])
 

@@ -24,7 +24,7 @@ from clipframe.llm.storage import text_or_empty
 from clipframe.session import ship_package
 
 PIECE_BYTES = 1 << 18
-BATCH_BYTES = 1 << 23
+BATCH_BYTES = 1 << 22
 REMEMBERED_WORDS = 600_000
 PARTS_PER_CALL = 256
 PUNCTUATION = b".,;:!?%&*$#"
@@ -233,6 +233,18 @@ def utf8(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(kind).to_pylist()]
 
 
+def text_runs(column: pa.Array, size: int) -> Iterator[tuple[int, int, list[bytes]]]:
+    """Runs of an Arrow string column of at most about ``size`` bytes: start, end and texts.
+
+    Only one run is copied at a time; a longer text is a run of its own."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(column):
+        end = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + size, "right")))
+        yield start, end, utf8(column.slice(start, end - start))
+        start = end
+
+
 def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text", limit: int = 2048) -> DataFrame:
     """Every row of ``docs`` (its columns but the text) with ``n_bytes``, ``n_tokens`` and ``over_limit``.
 
@@ -249,11 +261,12 @@ def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text", limit: int
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = encoder(tokenizer)
         for batch in batches:
-            texts = utf8(batch.column("_text"))
-            totals = np.zeros(len(texts), np.int64)
-            for owners, pieces in byte_batches(texts, tokens.drop_space):
-                np.add.at(totals, owners, tokens.count(pieces))
-            columns = [batch.column(c) for c in kept] + [pa.array([len(t) for t in texts], pa.int64()), pa.array(totals)]
+            n_bytes, totals = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64)
+            for start, end, texts in text_runs(batch.column("_text"), BATCH_BYTES):
+                n_bytes[start:end] = [len(t) for t in texts]
+                for owners, pieces in byte_batches(texts, tokens.drop_space):
+                    np.add.at(totals[start:end], owners, tokens.count(pieces))
+            columns = [batch.column(c) for c in kept] + [pa.array(n_bytes), pa.array(totals)]
             yield pa.RecordBatch.from_arrays(columns, names=[*kept, "n_bytes", "n_tokens"])
 
     return rows.mapInArrow(count, schema).withColumn("over_limit", F.col("n_tokens") > limit)

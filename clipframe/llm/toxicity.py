@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from clipframe.llm.labelled import fit_in_one_task, fit_logistic, labelled_sample, sigmoid
 from clipframe.llm.storage import text_or_empty
-from clipframe.llm.tokens import utf8
+from clipframe.llm.tokens import text_runs
 from clipframe.session import ship_package
 
 MAX_LABELLED = 12_000
@@ -28,6 +28,7 @@ SHORTEST, LONGEST = 4, 9
 LEAST_CONTEXTS = 8
 LEAST_DOCUMENTS, LEAST_SHARE = 4, 0.005
 LEAST_WEIGHT = 3.0
+RUN_BYTES = 1 << 20
 
 # Characters that pass for another letter, each row folded to the letter before the colon.
 LOOKALIKES = """
@@ -153,7 +154,8 @@ def score_toxicity(docs: DataFrame, model: dict, threshold: float = 0.5) -> Data
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher, scale = Matcher(model["lexicon"], tuple(model["exceptions"])), np.array(model["scale"])
         for batch in batches:
-            found = np.array([matcher.features(fold(t.decode("utf-8", "replace"))) for t in utf8(batch.column("_text"))]).reshape(-1, 2)
+            texts = (t for _, _, run in text_runs(batch.column("_text"), RUN_BYTES) for t in run)
+            found = np.array([matcher.features(fold(t.decode("utf-8", "replace"))) for t in texts]).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(sigmoid(found @ scale[:2] + scale[2]))], names=[*kept, "score"])
 
     return rows.mapInArrow(score, schema).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
