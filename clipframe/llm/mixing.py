@@ -25,8 +25,9 @@ MARGINS = ("source", "lang", "topic")
 
 def topic_of(text: Column) -> Column:
     """A coarse topic by what a text contains: legal notices, contact data, tables, or plain prose."""
+    lower = F.lower(text)
     return (
-        F.when(text.rlike("(?i)licen[cs]e|copyright"), "legal")
+        F.when(lower.contains("copyright") | lower.contains("license") | lower.contains("licence"), "legal")
         .when(text.contains("@"), "contact")
         .when(text.contains(" | "), "tables")
         .otherwise("prose")
