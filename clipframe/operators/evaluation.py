@@ -18,11 +18,9 @@ from clipframe.operators.registry import current_version
 
 
 def latest_scores(scores: DataFrame) -> DataFrame:
-    """Each (model_version, path)'s latest score: latest scored_at, ties to the larger score_id."""
-    latest = F.max_by(
-        F.struct("score_id", "scored_at", "label", "confidence", "distribution", "error"),
-        F.struct("scored_at", "score_id"),
-    )
+    """Label, confidence and error of each (model_version, path)'s latest score: latest scored_at, ties to the
+    larger score_id."""
+    latest = F.max_by(F.struct("label", "confidence", "error"), F.struct("scored_at", "score_id"))
     return scores.groupBy("model_version", "path").agg(latest.alias("s")).select("model_version", "path", "s.*")
 
 

@@ -63,6 +63,8 @@ def _kernel(preset: FeaturePreset, outputs: Sequence[str], native_only: bool, ke
         }
         schema = None
         sr = preset.sample_rate
+        # Only the blocks that leave the kernel, alone or inside the feature vector, are computed.
+        needed = set(outputs) | (set(preset.blocks) if "features" in outputs else set())
 
         def embed(x):
             if encoder is None:
@@ -90,18 +92,18 @@ def _kernel(preset: FeaturePreset, outputs: Sequence[str], native_only: bool, ke
                 x = dsp.resample(x, d.sample_rate, sr)
             x = dsp.fix_length(x, sr, preset.seconds, preset.n_samples, preset.pad)
             r = {"frames": preset.frames(len(x))}
-            mel = dsp.mel_power(x, sr, preset.n_fft, preset.hop, preset.n_mels)
-            r["mel"] = mel
-            log_mel = dsp.power_to_db(mel, preset.db_ref)
-            r["log_mel"] = log_mel
-            mfcc_src = log_mel if preset.mfcc_db_ref in (None, preset.db_ref) else dsp.power_to_db(mel, preset.mfcc_db_ref)
-            r["mfcc"] = dsp.mfcc(mfcc_src, preset.n_mfcc)
-            if {"centroid", "rolloff", "features"} & set(outputs):
+            if needed & {"mel", "log_mel", "mfcc"}:
+                r["mel"] = mel = dsp.mel_power(x, sr, preset.n_fft, preset.hop, preset.n_mels)
+            if needed & {"log_mel", "mfcc"}:
+                r["log_mel"] = log_mel = dsp.power_to_db(mel, preset.db_ref)
+            if "mfcc" in needed:
+                same_ref = preset.mfcc_db_ref in (None, preset.db_ref)
+                r["mfcc"] = dsp.mfcc(log_mel if same_ref else dsp.power_to_db(mel, preset.mfcc_db_ref), preset.n_mfcc)
+            if needed & {"centroid", "rolloff"}:
                 r["centroid"], r["rolloff"] = dsp.centroid_rolloff(x, sr, preset.spectral_fft, preset.hop)
+            if "zcr" in needed:
                 r["zcr"] = dsp.zero_crossing_rate(x, preset.spectral_fft, preset.hop)
-            elif "zcr" in outputs:
-                r["zcr"] = dsp.zero_crossing_rate(x, preset.spectral_fft, preset.hop)
-            if "embedding" in preset.blocks or "embedding" in outputs:
+            if needed & {"embedding", "embedding_ok"}:
                 r["embedding"], r["embedding_ok"] = embed(x)
             if "features" in outputs:
                 r["features"] = np.concatenate([np.asarray(r[blk], dtype=np.float64).ravel() for blk in preset.blocks])

@@ -1,8 +1,9 @@
 """Per-dimension standardisation of feature vectors.
 
-The scaler is fitted with one Spark ML ``Summarizer`` aggregate over the
-training rows (partial sums per task, tree-combined), so vectors are never
-exploded into one row per value. The fitted scaler is d rows (d = vector
+The scaler is fitted in two levels: a Spark ML ``Summarizer`` aggregate per
+group of input partitions, at most ``GROUPS`` of them, then one merge of those
+groups' moments per dimension. No task receives a buffer from every input
+task, and vectors are never exploded into one row per value. The fitted scaler is d rows (d = vector
 length), bounded by the feature width rather than the data, and is shipped
 to tasks as a broadcast NumPy pair.
 """
@@ -12,23 +13,43 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipframe.session import ship_package
 
 
+GROUPS = 512
+
+
+def _moments(n: Column, mean: Column, m2: Column) -> Column:
+    return F.struct(n.cast("long").alias("n"), mean.cast("double").alias("mean"), m2.cast("double").alias("m2"))
+
+
+def _merged(a: Column, b: Column) -> Column:
+    """Count, mean and squared deviations of two groups together; equal constants keep a deviation of exactly 0."""
+    n, gap = a["n"] + b["n"], b["mean"] - a["mean"]
+    mean = F.when(a["n"] == 0, b["mean"]).otherwise(a["mean"] + gap * b["n"] / n)
+    return _moments(n, mean, a["m2"] + b["m2"] + gap * gap * a["n"] * b["n"] / n)
+
+
 def scaler_fit(train: DataFrame, features: str = "features") -> DataFrame:
     """Per dimension: mean, population deviation (zero replaced by 1.0) and the row count."""
-    vec = train.where(F.col(features).isNotNull()).select(array_to_vector(features).alias("_v"))
-    stats = vec.select(Summarizer.metrics("mean", "variance", "count").summary(F.col("_v")).alias("s"))
+    group = (F.spark_partition_id() % GROUPS).alias("part")
+    vec = train.where(F.col(features).isNotNull()).select(group, array_to_vector(features).alias("_v"))
+    stats = vec.groupBy("part").agg(Summarizer.metrics("mean", "variance", "count").summary(F.col("_v")).alias("s"))
     stats = stats.select(
-        vector_to_array("s.mean").alias("m"), vector_to_array("s.variance").alias("var"), F.col("s.count").alias("n")
+        "part", F.col("s.count").alias("n"), vector_to_array("s.mean").alias("m"), vector_to_array("s.variance").alias("var")
+    )
+    moments = stats.select("part", "n", F.posexplode(F.arrays_zip("m", "var")).alias("dim", "z")).select(
+        "dim", F.struct("part", "n", F.col("z.m").alias("mean"), (F.col("z.var") * (F.col("n") - 1)).alias("m2")).alias("g")
     )
-    rows = stats.select("n", F.posexplode(F.arrays_zip("m", "var")).alias("dim", "z"))
-    pop_sd = F.sqrt(F.greatest(F.col("z.var") * (F.col("n") - 1) / F.col("n"), F.lit(0.0)))
+    rows = moments.groupBy("dim").agg(F.array_sort(F.collect_list("g")).alias("g"))
+    rows = rows.select("dim", F.aggregate("g", _moments(F.lit(0), F.lit(0.0), F.lit(0.0)), _merged).alias("z"))
+    rows = rows.select("dim", F.col("z.n").alias("n"), F.col("z.mean").alias("mean"), F.col("z.m2").alias("m2"))
+    pop_sd = F.sqrt(F.greatest(F.col("m2") / F.col("n"), F.lit(0.0)))
     return rows.select(
-        F.col("dim").cast("int"), F.col("z.m").alias("mean"),
+        F.col("dim").cast("int"), "mean",
         F.when(pop_sd == 0, F.lit(1.0)).otherwise(pop_sd).alias("scale"), F.col("n").alias("count"),
     )
 

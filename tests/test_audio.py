@@ -168,3 +168,24 @@ def test_encode_clips_round_trip_on_the_lake(spark, files):
 def test_census_counts_every_wav(spark, files):
     total = sum(r.clips for r in au.audio_format_census(files).collect())
     assert total == au.wav_files(files, with_content=False).count()
+
+
+def test_kernel_computes_only_the_blocks_asked_for(monkeypatch):
+    import pyarrow as pa
+
+    sizes = []
+    spectrum = dsp.spectrum
+    monkeypatch.setattr(dsp, "spectrum", lambda x, n_fft, hop: sizes.append(n_fft) or spectrum(x, n_fft, hop))
+    clip = encode_pcm16(0.5 * np.sin(np.arange(24000) / 7), 16000)
+    clips = pa.RecordBatch.from_pydict({"path": ["a.wav"], "content": [clip]})
+
+    def transforms(preset, outputs):
+        sizes.clear()
+        rows = [r for b in fx._kernel(preset, outputs, False, True, None)([clips]) for r in b.to_pylist()]
+        assert len(rows) == 1 and all(rows[0][o] is not None for o in outputs)
+        return list(sizes)
+
+    assert transforms(SERVING, ["zcr"]) == []
+    assert transforms(SERVING, ["centroid"]) == [2048]
+    assert transforms(TRAINING, ["features"]) == [1024]
+    assert transforms(SERVING, ["features"]) == [1024, 2048]

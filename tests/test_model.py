@@ -114,6 +114,17 @@ def test_scaler_matches_numpy_and_ignores_row_order(spark):
     assert all(abs(again[i] - scaler[i].mean) < 1e-12 for i in range(12))
 
 
+def test_scaler_merges_groups_and_keeps_constants(spark):
+    # made-up vectors: one constant dimension, one far from zero; some partitions hold a single row or none
+    x = np.column_stack([np.full(23, 0.1), 1e6 + np.arange(23) * 0.5])
+    rows = spark.createDataFrame([(v.tolist(),) for v in x], "features array<double>").repartition(12)
+    fitted = sc.scaler_fit(rows)
+    got = {r.dim: r for r in fitted.collect()}
+    assert got[0].scale == 1.0 and got[0].mean == pytest.approx(0.1) and got[0]["count"] == 23
+    assert got[1].scale == pytest.approx(x[:, 1].std(), rel=1e-9) and got[1].mean == pytest.approx(x[:, 1].mean())
+    assert "SinglePartition" not in fitted._jdf.queryExecution().executedPlan().toString()
+
+
 def test_normalize_safe_pads_cuts_and_cleans(spark):
     scaler = spark.createDataFrame([(0, 1.0, 2.0, 1), (1, 0.0, 1.0, 1), (2, 0.0, 1.0, 1)], "dim int, mean double, scale double, count bigint")
     # made-up vectors: too short, too long, with NaN and infinities, and a null
@@ -139,6 +150,45 @@ def test_augmentation_is_keyed_and_boosts_the_class():
     assert 0 < keyed_uniform(42, "split", "x") < 1
 
 
+def test_each_augmentation_follows_its_formula():
+    x = np.random.default_rng(1).normal(size=(600, 100)) + 3
+    y, keys = np.zeros(600, int), [f"k{i}" for i in range(600)]
+    out, kinds = augment_rows(x, y, keys, 42, 1, boosted_id=None)
+    assert set(kinds) == {None, "mixup", "noise", "stretch", "shift", "mask"}
+    masked = 0
+    for a, b, kind in zip(x, out, kinds):
+        if kind is None:
+            assert np.array_equal(a, b)
+        elif kind == "stretch":
+            assert np.ptp(b / a) < 1e-9 and 0.95 <= (b / a)[0] <= 1.05
+        elif kind == "shift":
+            assert np.ptp(b - a) < 1e-9 and -0.1 <= (b - a)[0] <= 0.1
+        elif kind == "noise":
+            factor = (a @ b) / (a @ a)
+            assert 0.91 < factor < 1.09 and 0.015 < (b - factor * a).std() < 0.05
+        elif kind == "mask":
+            gone = np.flatnonzero(b != a)
+            masked += len(gone) > 0
+            assert len(gone) in (0, 10) and (b[gone] == 0).all() and (len(gone) == 0 or np.ptp(gone) == 9)
+        else:  # b lies between a and one of the rows
+            step, others = b - a, x - a
+            length = (others**2).sum(1)
+            share = np.divide(others @ step, length, out=np.zeros(600), where=length > 0)
+            off = np.abs(others * share[:, None] - step).max(1)
+            assert off.min() < 1e-8 and -1e-9 <= share[off.argmin()] <= 1 + 1e-9
+    assert masked > 0
+
+
+def test_boost_lifts_the_start_of_vectors_of_its_class():
+    x, keys = np.full((50, 100), 4.0), [f"k{i}" for i in range(50)]
+    y = np.arange(50) % 2
+    out, _ = augment_rows(x, y, keys, 42, 1, boosted_id=1, prob=0.0)
+    assert np.array_equal(out[y == 0], x[y == 0])
+    lift = out[y == 1] / 4.0
+    assert ((lift[:, :15].mean(1) > 1.045) & (lift[:, :15].mean(1) < 1.155)).all()
+    assert np.abs(lift[:, 15:] - 1).max() < 0.02 and lift[:, 15:].std() > 0.001
+
+
 def test_batch_losses_match_kernel(spark):
     rng = np.random.default_rng(7)
     z = rng.normal(size=(6, 3))
