@@ -32,6 +32,8 @@ PUNCTUATION = b".,;:!?%&*$#"
 # A space between two ASCII letters: no tokenizer merges across it, and no normal form changes it.
 SAFE_CUT = re.compile(rb"[A-Za-z] [A-Za-z]")
 SEPARATOR = "\x01"
+# The letters of ASCII and Latin-1: their normal forms are themselves, and each has one lower-case letter.
+LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 def pieces_of(data: bytes, drop_space: bool = False, size: int = PIECE_BYTES) -> Iterator[bytes]:
@@ -83,13 +85,20 @@ class _Slots(dict):
 def _stem(word: bytes) -> bytes:
     """The word without the punctuation behind its last letter, which is always a token of its own."""
     stem = word.rstrip(PUNCTUATION)
-    return stem if stem[-1:].isalpha() else word
+    if stem[-1:].isalpha() or stem[-2:-1] == b"\xc3" and LETTERS.fullmatch(stem[-2:].decode("utf-8", "replace")):
+        return stem
+    return word
+
+
+def _joined(ids: list) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.int32), *(np.asarray(x, np.int32) for x in ids)])
 
 
 class WordEncoder:
     """Ids of texts from a tokenizer that never lets white space into a token.
 
-    A word is a stem and the punctuation after it; ids are kept once for each such part."""
+    A word is a stem and the punctuation after it; ids are kept once for each such part. Parts that are all
+    letters need no normal form and no splitting, so they go straight to the tokenizer's model."""
 
     drop_space = False
 
@@ -97,8 +106,20 @@ class WordEncoder:
         self.tokenizer = tokenizer
         self.special = [t.content.lower().encode() for t in tokenizer.get_added_tokens_decoder().values()]
         self.separator = tokenizer.encode(SEPARATOR, add_special_tokens=False).ids[0]
+        self.letters = self._letter_tokenizer(tokenizer)
         self._forget()
 
+    @staticmethod
+    def _letter_tokenizer(tokenizer):
+        """A tokenizer with the same model that only splits at blanks, or None if it gives other ids for letters."""
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        short = Tokenizer(tokenizer.model)
+        short.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        sample = f"a the running {SEPARATOR} übergrößen émigré señor ÿþø xqzjk"
+        same = short.encode(sample, add_special_tokens=False).ids == tokenizer.encode(sample, add_special_tokens=False).ids
+        return short if same else None
+
     @staticmethod
     def suits(tokenizer) -> bool:
         """Whether words can be encoded one by one, in lower case and apart from their punctuation."""
@@ -113,14 +134,23 @@ class WordEncoder:
         self.lengths = self.starts = np.zeros(0, np.int64)  # of each part's ids
         self.ids = np.zeros(0, np.int32)
 
-    def _encoded(self, parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def _encoded(self, parts: list[str], tokenizer=None) -> tuple[np.ndarray, np.ndarray]:
         """Ids and their number for each part, many parts per call, told apart by a separator token."""
         between = f" {SEPARATOR} "
-        texts = [between.join(p.decode("utf-8", "replace") for p in parts[i : i + PARTS_PER_CALL]) + between for i in range(0, len(parts), PARTS_PER_CALL)]
-        ids = np.concatenate([np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+        texts = [between.join(parts[i : i + PARTS_PER_CALL]) + between for i in range(0, len(parts), PARTS_PER_CALL)]
+        ids = _joined([e.ids for e in (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)])
         ends = np.flatnonzero(ids == self.separator)
         return ids[ids != self.separator], np.diff(ends, prepend=-1) - 1
 
+    def _encoded_letters(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for parts that are all letters."""
+        return self._encoded([p.lower() for p in parts], self.letters)
+
+    def _encoded_singly(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for parts that hold the separator themselves."""
+        found = [self.tokenizer.encode(p, add_special_tokens=False).ids for p in parts]
+        return _joined(found), np.array([len(f) for f in found], np.int64)
+
     def _learn(self) -> None:
         """Keep the ids of what was looked up for the first time."""
         if not (words := self.words.new()):
@@ -128,17 +158,16 @@ class WordEncoder:
         stems = [_stem(w) for w in words]
         tails = [w[len(s) :] for w, s in zip(words, stems)]
         self.pairs = np.concatenate([self.pairs, np.stack([self.parts.of(stems), self.parts.of(tails)], 1)])
-        parts, mark = self.parts.new(), SEPARATOR.encode()
-        if any(mark in p for p in parts):
-            found = [np.array(self.tokenizer.encode(p.decode("utf-8", "replace"), add_special_tokens=False).ids, np.int32) for p in parts]
-            ids, lengths = np.concatenate(found), np.array([len(f) for f in found])
-        elif parts:
-            ids, lengths = self._encoded(parts)
-        else:
-            return
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
+        parts = [p.decode("utf-8", "replace") for p in self.parts.new()]
+        kinds = np.array([0 if self.letters and LETTERS.fullmatch(p) else 2 if SEPARATOR in p else 1 for p in parts], np.int64)
+        starts, lengths = np.zeros(len(parts), np.int64), np.zeros(len(parts), np.int64)
+        for kind, encoded in enumerate((self._encoded_letters, self._encoded, self._encoded_singly)):
+            own = np.flatnonzero(kinds == kind)
+            ids, lengths[own] = encoded([parts[i] for i in own])
+            starts[own] = len(self.ids) + np.cumsum(lengths[own]) - lengths[own]
+            self.ids = np.concatenate([self.ids, ids])
+        self.starts = np.concatenate([self.starts, starts])
         self.lengths = np.concatenate([self.lengths, lengths])
-        self.ids = np.concatenate([self.ids, ids])
 
     def _parts(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The parts of all words of the pieces, and how many parts each piece has."""

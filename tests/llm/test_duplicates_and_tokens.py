@@ -27,6 +27,7 @@ def texts():
     odd = [
         None, "", "   ", " \t\n", "one", "One two", "a  b\tc\nd", "abcd", "a b c d", "Foo<|endoftext|>bar <|ENDOFTEXT|> x",
         "a\x01b \x01 c", "don'T we'LL 12 3.5", "日本語テスト" * 40, "x\x85y z", "STOP!!! now... so$$$",
+        "Größe, naïve. ÉTÉ! über;; ÿ÷ a×b é÷, İstanbul ª. ß% ñ.ñ 3é,5", "Ωmega, cafe\u0301, e\u0301. ÀÖØÞ ǅ ŉ.",
         "word another " * 60_000, "é" * 3000,
     ]
     base = [" ".join(rnd.choices(words, k=rnd.choice([5, 40, 200]))) for _ in range(30)]
