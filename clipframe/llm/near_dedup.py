@@ -60,7 +60,7 @@ def band_keys(table: np.ndarray, rows: int) -> np.ndarray:
 
 
 def _sketch_rows(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
-    """``doc_id, n_shingles, set_id, bands`` of every row; equal sets have equal ``set_id``."""
+    """``row_id, doc_id, n_shingles, set_id, bands`` of every row; equal sets have equal ``set_id``."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -77,20 +77,22 @@ def _sketch_rows(docs: DataFrame, width: int, bands: int, rows: int) -> DataFram
                 offsets = np.concatenate([[0], np.cumsum(np.where(filled, bands, 0))]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
+                        batch.column("row_id").slice(a, b - a),
                         batch.column("doc_id").slice(a, b - a),
                         pa.array(sizes),
                         pa.array([x.tobytes() for x in ids], pa.binary()),
                         pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[filled].ravel().view(np.int64))),
                     ],
-                    names=["doc_id", "n_shingles", "set_id", "bands"],
+                    names=["row_id", "doc_id", "n_shingles", "set_id", "bands"],
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(sketch, f"doc_id {kind}, n_shingles long, set_id binary, bands array<long>")
+    rows_read = docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", text_or_empty().alias("text"))
+    return rows_read.mapInArrow(sketch, f"row_id long, doc_id {kind}, n_shingles long, set_id binary, bands array<long>")
 
 
 def _sets_of(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """``rep, shingles`` of the wanted documents: their sorted sets as packed 64-bit numbers."""
+    """``rep, shingles`` of the wanted rows: their sorted sets as packed 64-bit numbers."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,9 +101,8 @@ def _sets_of(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
                 packed = [x.tobytes() for x in np.split(sets, np.cumsum(sizes)[:-1])]
                 yield pa.RecordBatch.from_arrays([batch.column("rep").slice(a, b - a), pa.array(packed, pa.binary())], names=["rep", "shingles"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    texts = docs.select(F.col("doc_id").alias("rep"), text_or_empty().alias("text")).join(wanted, "rep", "left_semi")
-    return texts.mapInArrow(pack, f"rep {kind}, shingles binary").dropDuplicates(["rep"])
+    texts = docs.select(F.monotonically_increasing_id().alias("rep"), text_or_empty().alias("text")).join(wanted, "rep", "left_semi")
+    return texts.mapInArrow(pack, "rep long, shingles binary")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -117,11 +118,10 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 good.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    kind = sets.schema["rep"].dataType.simpleString()
     joined = pairs.join(sets.select(F.col("rep").alias("a"), F.col("shingles").alias("x")), "a")
     joined = joined.join(sets.select(F.col("rep").alias("b"), F.col("shingles").alias("y")), "b")
     size = F.least(F.length("x"), F.length("y")) * 100 >= F.greatest(F.length("x"), F.length("y")) * percent
-    return joined.where(size).select("a", "b", "x", "y").mapInArrow(verify, f"a {kind}, b {kind}")
+    return joined.where(size).select("a", "b", "x", "y").mapInArrow(verify, "a long, b long")
 
 
 def _pivot_pairs(placed: DataFrame, turn: int) -> DataFrame:
@@ -178,24 +178,28 @@ def _answered(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         a, b = np.array(links, np.int64).reshape(-1, 2).T
         return pa.table({"a": table.column("rep").take(pa.array(a)), "b": table.column("rep").take(pa.array(b))})
 
-    kind = sets.schema["rep"].dataType.simpleString()
-    return blocks.join(sets, "rep").groupBy("key", "one", "other").applyInArrow(answer, f"a {kind}, b {kind}")
+    return blocks.join(sets, "rep").groupBy("key", "one", "other").applyInArrow(answer, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` for every row of ``docs``.
+    """``row_id, doc_id, n_shingles, component_id, kept`` for every row of ``docs``.
 
     Two documents are linked when their sets of distinct ``width``-word shingles have a Jaccard
     similarity of at least ``percent`` hundredths; ``component_id`` is the smallest ``doc_id`` that links
     lead to. A text without words (null, empty, white space) has no shingles and is linked with nothing.
     With the default bands, a pair of exactly 0.8 similarity is missed with a probability of 3 in a million.
-    Rows without ``doc_id`` are compared with nothing and kept, with a null ``component_id``. Rows that
-    repeat a ``doc_id`` each get a row. Other columns are ignored.
+    Rows without ``doc_id`` are compared with nothing and kept, with a null ``component_id``.
+
+    Rows that repeat a ``doc_id`` are documents of their own, told apart by ``row_id``, which numbers the rows
+    as they are read; ``docs`` must be a stored table, so that they are numbered alike each time. ``kept`` marks
+    one row of a group: the first of those with the smallest ``doc_id``. Other columns are ignored.
     """
     ship_package(docs.sparkSession)
     rows_table = saved(_sketch_rows(docs, width, bands, rows), "sketches")
     filled = rows_table.where("n_shingles > 0 and doc_id is not null")
-    reps = filled.groupBy("set_id").agg(F.min("doc_id").alias("rep"), F.first("bands").alias("bands"))
+    # One node per distinct set: its first row by identifier.
+    reps = filled.groupBy("set_id").agg(F.min(F.struct("doc_id", "row_id")).alias("best"), F.first("bands").alias("bands"))
+    reps = reps.withColumn("rep", F.col("best.row_id"))
     entries = reps.select("rep", F.explode("bands").alias("key"))
     shared = entries.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
     members = saved(entries.join(shared, "key"), "buckets")
@@ -212,15 +216,22 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, ba
             known = groups.select(F.col("node").alias("a"), F.col("root").alias("b"))
             roots = connected_components(known.union(found))
             groups = saved(groups.select("node").join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root")), "groups")
-    named = reps.select("set_id", "rep").join(groups.withColumnRenamed("node", "rep"), "rep", "left")
-    named = named.select("set_id", F.coalesce("root", "rep").alias("root"))
-    out = rows_table.join(named, "set_id", "left")
-    component = F.when(F.col("n_shingles") > 0, F.coalesce("root", "doc_id")).otherwise(F.col("doc_id"))
-    component = F.when(F.col("doc_id").isNotNull(), component)
-    return out.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
+    named = reps.select("set_id", "rep", "best").join(groups.withColumnRenamed("node", "rep"), "rep", "left")
+    named = named.select("set_id", "best", F.coalesce("root", "rep").alias("root"))
+    firsts = named.groupBy("root").agg(F.min("best").alias("first"))
+    out = rows_table.join(named.join(firsts, "root").select("set_id", "first"), "set_id", "left")
+    linked = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
+    return out.select(
+        "row_id", "doc_id", "n_shingles",
+        F.when(linked, F.col("first.doc_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        F.when(linked, F.col("row_id") == F.col("first.row_id")).otherwise(True).alias("kept"),
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates, the one with the smallest ``doc_id``."""
-    dropped = near_duplicate_groups(docs, width, percent).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each group of near-duplicates, the one that ``near_duplicate_groups`` keeps.
+
+    ``docs`` must be a stored table, so that its rows are numbered alike each time they are read."""
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    dropped = near_duplicate_groups(docs, width, percent).where("not kept").select(F.col("row_id").alias("_row"))
+    return numbered.join(dropped, "_row", "left_anti").drop("_row")

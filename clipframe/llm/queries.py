@@ -36,7 +36,7 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, its group of near-duplicates by four-word shingles, and whether it stays."""
-    return near_dedup.near_duplicate_groups(read_corpus(spark, folder), width=4)
+    return near_dedup.near_duplicate_groups(read_corpus(spark, folder), width=4).select("doc_id", "n_shingles", "component_id", "kept")
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

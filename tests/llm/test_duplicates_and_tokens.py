@@ -129,6 +129,16 @@ def test_near_groups_equal_brute_force(docs, width, pivots, chunk, monkeypatch):
     assert got == {i: (len(s), find(i), find(i) == i) for i, s in sets.items()}
 
 
+def test_texts_that_share_an_identifier_are_grouped_on_their_own(spark):
+    first, second, lone = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    rows = [(1, first), (1, second), (2, first + " end"), (3, second + " end"), (7, first), (7, lone), (7, None), (8, lone + " end"), (9, "apart")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3).checkpoint()
+    kept = near_dedup.drop_near_duplicates(docs).collect()
+    assert sorted(((r["doc_id"], r["text"] or "") for r in kept)) == sorted([(1, first), (1, second), (7, lone), (7, ""), (9, "apart")])
+    groups = near_duplicate_groups(docs).select("doc_id", "component_id").collect()
+    assert sorted(map(tuple, groups)) == [(1, 1), (1, 1), (2, 1), (3, 1), (7, 1), (7, 7), (7, 7), (8, 7), (9, 9)]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     path = os.path.join(FOLDER, "word_bpe_49k.json")
