@@ -3,14 +3,16 @@
 import collections
 import hashlib
 import math
+import os
 import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from clipframe.llm import mixing
 from clipframe.llm.language_model import score_texts
-from clipframe.llm.mixing import rake
+from clipframe.llm.mixing import mix_sources, rake
 from clipframe.llm.quality import fit_quality, score_quality
 from clipframe.llm.repeated_passages import remove_repeats
 from clipframe.llm.spot_signatures import compare_edits
@@ -125,6 +127,20 @@ def test_raking_meets_reachable_targets():
         np.testing.assert_allclose(np.bincount(own, taken), share * 400, rtol=1e-3)
 
 
+@pytest.mark.parametrize("local_cells", [1000, 0])
+def test_every_source_keeps_its_own_target(spark, local_cells, monkeypatch):
+    monkeypatch.setattr(mixing, "LOCAL_CELLS", local_cells)
+    rows = [(i, "plain words " * (40 if i < 120 else 10), "en", f"site{i % 120}") for i in range(240)]
+    rows += [(1000 + i, "plain words " * 10, "en", "tiny") for i in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").repartition(3).checkpoint()
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    wanted = {"tiny": 0.007, "site7": 0.01} | {f"site{i}": 0.008 for i in range(120) if i != 7}
+    found = mix_sources(docs, tokenizer, keep=0.5, targets={"source": wanted}).select("source", "probability").distinct().collect()
+    chance = {r["source"]: r["probability"] for r in found}
+    assert len(found) == 121 and chance["tiny"] > 0.9
+    assert chance["site7"] == pytest.approx(1.25 * chance["site8"], rel=1e-3)
+
+
 def test_operators_take_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     for made in (remove_repeats(none), score_texts(none, F.lit(True)), compare_edits(none)):
