@@ -1,8 +1,9 @@
 """Document fingerprints from spot signatures, in DataFrame functions only.
 
-A spot is a very common word (or the start of the text). Its signature is that word and the chain of the
-next content words, skipping further common words. Running text is full of spots while lists and menus
-around it are not, so the set of signatures follows the prose. Sets are compared by Jaccard similarity,
+A spot is a very common word of the corpus (or the start of the text). Its signature is that word and the
+chain of the next content words, skipping further common words. Running text is full of spots while lists
+and menus around it are not, so the set of signatures follows the prose. A text with hardly any common word,
+such as a table or one in a rare language, has spots at words chosen by their hash instead. Sets are compared by Jaccard similarity,
 which the sizes alone bound from above: pairs whose sizes lie too far apart are never intersected.
 """
 
@@ -14,33 +15,46 @@ from pyspark.sql import functions as F
 from clipframe.functions.ordering import global_row_number
 from clipframe.llm.storage import text_or_empty
 
-# The most common words of English, German, French and Spanish.
-COMMON_WORDS = """
-a an and are as at be by for from in is it not of on or that the this to was were with
-das dem den der des die ein eine für im ist mit nicht sich und von zu
-au aux dans des du en est et la le les par pas pour que qui sur un une
-como con de del el es las los no para por se su una y
-""".split()
+COMMON_WORDS = 100
 CHAIN = 3
 MARK = "\x01"
 
 
-def with_signatures(docs: DataFrame, text: str, name: str, chain: int = CHAIN) -> DataFrame:
+def _words(text: str) -> Column:
+    return F.split(F.lower(F.col(text)), r"[^\p{L}\p{N}]+")
+
+
+def common_words(docs: DataFrame, most: int = COMMON_WORDS) -> list[str]:
+    """The words that occur in most texts, at most ``most`` and one in 50 of all distinct words."""
+    found = docs.select(F.explode(F.array_distinct(_words("text"))).alias("word")).where("word != ''").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    top = found.orderBy(F.desc("n"), "word").limit(50 * most).collect()
+    # In a small vocabulary fewer words count as common, so that content words remain.
+    return [r["word"] for r in top[: len(top) // 50]]
+
+
+def with_signatures(docs: DataFrame, text: str, name: str, common: list[str], chain: int = CHAIN) -> DataFrame:
     """``docs`` with the array column ``name``: the distinct signatures of ``text``, sorted.
 
+    Spots are the words of ``common``. Where fewer than one content word in ten is followed by one, every fourth
+    content word by its hash is a spot too, and more in texts of under 128 words (all in those of up to 32).
     Never empty: a text without words has the one signature of an empty start."""
-    words = F.split(F.lower(F.col(text)), r"[^\p{L}\p{N}]+")
+    words = _words(text)
     # Common words are glued to the content word before them; splitting at blanks then leaves content words.
-    glued = F.array_join(F.transform(words, lambda w: F.concat(F.when(w.isin(COMMON_WORDS), MARK).otherwise(" "), w)), "")
+    glued = F.array_join(F.transform(words, lambda w: F.concat(F.when(w.isin(common), MARK).otherwise(" "), w)), "")
     items = docs.withColumn("_items", F.split(F.rtrim(glued), " +"))
     content = items.withColumn("_content", F.transform("_items", lambda x: F.substring_index(x, MARK, 1)))
+    content = content.withColumn("_few", F.size(F.filter("_items", lambda x: F.contains(x, F.lit(MARK)))) * 10 < F.size("_items"))
+
+    def drawn(item: Column) -> Column:
+        place = F.pmod(F.xxhash64(item), F.lit(1024))
+        return F.col("_few") & ((place < 256) | (place * F.size("_items") < 32 * 1024))
 
     def signature(item: Column, i: Column) -> Column:
         after = [F.get("_content", i + k) for k in range(1, chain + 1)]
-        return F.when((i == 0) | F.contains(item, F.lit(MARK)), F.xxhash64(F.substring_index(item, MARK, -1), *after))
+        return F.when((i == 0) | F.contains(item, F.lit(MARK)) | drawn(item), F.xxhash64(F.substring_index(item, MARK, -1), *after))
 
     spots = F.array_compact(F.transform("_items", signature))
-    return content.withColumn(name, F.array_sort(F.array_distinct(spots))).drop("_items", "_content")
+    return content.withColumn(name, F.array_sort(F.array_distinct(spots))).drop("_items", "_content", "_few")
 
 
 def fingerprint(signatures: Column) -> Column:
@@ -69,13 +83,14 @@ def compare_edits(docs: DataFrame) -> DataFrame:
     count = placed.count()
     edits = placed.select("doc_id", F.col("row").alias("edited"), F.floor(F.col("n_chars") / 3).cast("int").alias("cut"), (F.col("position") % count + 1).alias("position"))
     donors = edits.join(placed.select("row", "position"), "position").drop("position")
+    common = common_words(rows)
     # Both joins deal out the same two columns, so the texts are shuffled once; signatures are made after it.
     texts = rows.select("row", "text")
-    given = with_signatures(texts.join(donors, "row"), "text", "next")
+    given = with_signatures(texts.join(donors, "row"), "text", "next", common)
     given = given.select("doc_id", F.col("edited").alias("row"), "cut", F.left("text", F.col("cut")).alias("tail"), "next")
-    both = with_signatures(texts.join(given, "row"), "text", "signatures").withColumn("n_chars", F.length("text"))
+    both = with_signatures(texts.join(given, "row"), "text", "signatures", common).withColumn("n_chars", F.length("text"))
     both = both.withColumn("edited", F.concat(F.left("text", F.col("n_chars") - F.col("cut")), "tail")).drop("text", "tail")
-    both = with_signatures(both, "edited", "edited_signatures")
+    both = with_signatures(both, "edited", "edited_signatures", common)
     own, edited = F.col("signatures"), F.col("edited_signatures")
     return both.select(
         "doc_id", F.col("n_chars").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),

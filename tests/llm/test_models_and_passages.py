@@ -127,6 +127,16 @@ def test_raking_meets_reachable_targets():
         np.testing.assert_allclose(np.bincount(own, taken), share * 400, rtol=1e-3)
 
 
+def test_texts_without_common_words_differ_after_the_same_opening(spark):
+    opening = "раз два три четыре "
+    rows = [(i, opening + " ".join(f"слово{i}x{k}" for k in range(n))) for i, n in enumerate([6, 6, 80, 80, 600, 600])]
+    rows += [(100 + i, f"the cat{i} and the dog{i} of a house{i}") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(2).checkpoint()
+    found = {r["doc_id"]: r for r in compare_edits(docs).where("doc_id < 6").collect()}
+    assert all(found[i]["near_next"] < 0.5 for i in (1, 3, 5))
+    assert all(0.3 < found[i]["near_edited"] < 1 for i in (4, 5))
+
+
 @pytest.mark.parametrize("local_cells", [1000, 0])
 def test_every_source_keeps_its_own_target(spark, local_cells, monkeypatch):
     monkeypatch.setattr(mixing, "LOCAL_CELLS", local_cells)
