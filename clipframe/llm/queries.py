@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipframe.llm import exact_dedup, language_model, mixing, near_dedup, packing, quality, repeated_passages, spot_signatures, tokens, toxicity
+from clipframe.llm import (
+    exact_dedup,
+    language_model,
+    mixing,
+    near_dedup,
+    packing,
+    quality,
+    repeated_passages,
+    spot_signatures,
+    tokens,
+    toxicity,
+    vector_codes,
+)
 from clipframe.llm.storage import id_remainder, read_corpus
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -79,3 +91,10 @@ def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The code and error of every usable vector, with its label's error and a checksum of the codebooks."""
+    codes, books = vector_codes.compress_vectors(read_corpus(spark, folder, "embeddings"))
+    checksum = F.lit(vector_codes.codebook_checksum(books))
+    return vector_codes.with_label_errors(codes).select("vec_id", "code", "error", "label_error", checksum.alias("codebooks_sha256"))
