@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clipframe.llm import (
     exact_dedup,
+    importance,
     language_model,
     mixing,
     near_dedup,
@@ -93,6 +94,11 @@ def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the rank of the quarter that is drawn by it."""
+    return importance.resample(read_corpus(spark, folder), read_corpus(spark, folder, "benchmark"))
+
+
 def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The code and error of every usable vector, with its label's error and a checksum of the codebooks."""
     codes, books = vector_codes.compress_vectors(read_corpus(spark, folder, "embeddings"))
