@@ -13,6 +13,7 @@ from clipframe.llm import (
     language_model,
     mixing,
     near_dedup,
+    near_vectors,
     packing,
     quality,
     repeated_passages,
@@ -104,3 +105,8 @@ def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
     codes, books = vector_codes.compress_vectors(read_corpus(spark, folder, "embeddings"))
     checksum = F.lit(vector_codes.codebook_checksum(books))
     return vector_codes.with_label_errors(codes).select("vec_id", "code", "error", "label_error", checksum.alias("codebooks_sha256"))
+
+
+def near_equal_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every vector, its group of near-duplicates among those with the same label, and whether it stays."""
+    return near_vectors.near_vector_groups(read_corpus(spark, folder, "embeddings"))
