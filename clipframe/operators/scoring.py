@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -97,15 +98,16 @@ def _safe_logit_batches(bmean, bscale, bparams, column: str):
     return run
 
 
-def safe_dense_logits(rows: DataFrame, scaler: DataFrame, params: dict, column: str = "features") -> DataFrame:
-    """``normalize_safe`` and ``dense_logits`` in one Python pass, so each vector crosses to Python once."""
+def safe_dense_logits(rows: DataFrame, scaler: DataFrame | tuple, params: dict | Broadcast, column: str = "features") -> DataFrame:
+    """``normalize_safe`` and ``dense_logits`` in one Python pass, so each vector crosses to Python once.
+
+    The scaler is a table or the pair of its means and scales; both and the weights may be broadcast already."""
     from clipframe.operators.scale import scaler_arrays
 
     spark = rows.sparkSession
     ship_package(spark)
-    mean, scale = scaler_arrays(scaler)
-    sc = spark.sparkContext
-    bmean, bscale, bparams = sc.broadcast(mean), sc.broadcast(scale), sc.broadcast(params)
+    mean, scale = scaler if isinstance(scaler, tuple) else scaler_arrays(scaler)
+    bmean, bscale, bparams = (x if isinstance(x, Broadcast) else spark.sparkContext.broadcast(x) for x in (mean, scale, params))
     keep = [f for f in rows.schema.fields if f.name != column]
     schema = T.StructType(keep + [T.StructField("logits", T.ArrayType(T.DoubleType()))])
     return rows.mapInArrow(_safe_logit_batches(bmean, bscale, bparams, column), schema)
@@ -118,9 +120,9 @@ def score_dense(rows: DataFrame, params: dict, labels: Sequence[str], column: st
 
 def predict_clips(
     clip_files: DataFrame,
-    params: dict,
+    params: dict | Broadcast,
     labels: Sequence[str],
-    scaler: DataFrame,
+    scaler: DataFrame | tuple,
     model_type: str | None = None,
     max_bytes: int = MAX_CLIP_BYTES,
 ) -> DataFrame:
@@ -150,7 +152,7 @@ def predict_clips(
     too_big = files.where(F.col("length") > max_bytes).select(
         "path", F.lit("unknown").alias("label"), F.lit(0.0).alias("confidence"), empty.alias("distribution"),
         F.lit(model_type).cast("string").alias("model_type"),
-        F.lit(f"File too large. Maximum size is {max_bytes / 1048576:.1f}MB").alias("error"),
+        F.lit(f"not scored: larger than {max_bytes} bytes").alias("error"),
     )
     return scored.unionByName(too_big)
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipframe.config import CLASSES, DEFAULT_ROOT, SERVING, TrainConfig
-from clipframe.functions.ordering import global_row_number
 from clipframe.functions.partitioning import keep_listed
 from clipframe.operators import catalog as cat
 from clipframe.operators import features as fx
@@ -16,65 +15,20 @@ from clipframe.operators import scale as sc
 from clipframe.operators import scoring
 from clipframe.operators import train as tr
 from clipframe.operators import uploads as up
-from clipframe.operators.history import best_epoch_rows
 from clipframe.plans.curation import manifest
 from clipframe.session import work_dir
-from clipframe.sources import artifacts, feature_store, model_store
+from clipframe.sources import artifacts, feature_store, published
 from clipframe.sources.sinks import read_stored
 from clipframe.sources.tables import MODEL_VERSIONS, Tables
 
 MODEL_TYPE = "dense_v1"
 
 
-def _next_ids(versions: DataFrame, history: DataFrame | None = None) -> tuple[int, int]:
-    """Next registry version and next run id (one small aggregate each)."""
-    v = versions.agg(F.coalesce(F.max("version"), F.lit(0))).first()[0]
-    r = 0 if history is None else history.agg(F.coalesce(F.max("run_id"), F.lit(0))).first()[0]
-    return int(v) + 1, int(r) + 1
-
-
-def registry_rows_for_runs(versions: DataFrame, history: DataFrame, input_dim: int = 10080) -> DataFrame:
-    """Registry rows for every logged run that has none yet, from its best epoch.
-
-    Versions continue after the largest published one, in run order. The
-    weights themselves live in the model store; the row records where.
-    """
-    published = versions.where(F.col("run_id").isNotNull()).select("run_id").distinct()
-    best = best_epoch_rows(history).join(published, "run_id", "left_anti")
-    start = versions.select(F.coalesce(F.max("version"), F.lit(0)))
-    # Runs grow with the history: number them with a distributed sort, not one window.
-    best = global_row_number(best, ["run_id"], "_k")
-    label_map = F.create_map(*[x for i, c in enumerate(CLASSES) for x in (F.lit(c), F.lit(i))])
-    rows = best.withColumn("_v0", start.scalar())
-    return rows.select(
-        (F.col("_v0") + F.col("_k")).cast("long").alias("version"),
-        F.col("logged_at").alias("published_at"),
-        "run_id",
-        F.concat(F.lit("models/run_"), F.col("run_id").cast("string"), F.lit("/best.bin")).alias("best_model"),
-        F.lit(MODEL_TYPE).alias("model_type"),
-        F.lit(input_dim).alias("input_dim"),
-        F.lit(len(CLASSES)).alias("num_classes"),
-        F.lit(SERVING.name).alias("feature_type"),
-        label_map.alias("label_map"),
-        F.lit(None).cast("map<string,double>").alias("class_weights"),
-        F.col("val_f1").alias("best_f1"),
-        F.col("val_f1").alias("weighted_f1"),
-        F.col("val_accuracy").alias("test_accuracy"),
-        F.lit(None).cast("double").alias("cv_avg_f1"),
-        F.lit(None).cast("double").alias("cv_avg_accuracy"),
-        F.lit(None).cast("int").alias("training_samples"),
-        F.lit(None).cast("int").alias("test_samples"),
-        F.lit(None).cast("int").alias("cross_validation_folds"),
-    )
-
-
-def publish_model(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Publish each logged run without a registry row as a new version; the registry is append-only."""
-    t = Tables(spark, folder)
-    rows = registry_rows_for_runs(t.model_versions, t.epoch_history)
-    if store is not None:
-        rows.write.mode("append").parquet(store)
-    return rows
+def _next_ids(versions: DataFrame, history: DataFrame) -> tuple[int, int]:
+    """The next registry version, and the next run id after those of the registry and the history."""
+    version, published = versions.agg(F.max("version"), F.max("run_id")).first()
+    logged = history.agg(F.max("run_id")).first()[0]
+    return (version or 0) + 1, max(published or 0, logged or 0) + 1
 
 
 def _evaluate(rows: DataFrame, params: dict, k: int) -> dict:
@@ -102,65 +56,61 @@ def _evaluate(rows: DataFrame, params: dict, k: int) -> dict:
 
 
 def publish_result(
-    spark: SparkSession, versions: DataFrame, result: tr.TrainResult, run_id: int, version: int,
-    metrics: dict, samples: tuple[int, int], weights_store: str, registry_store: str | None = None,
-    scaler: DataFrame | None = None,
+    spark: SparkSession, result: tr.TrainResult, run_id: int, version: int, metrics: dict, samples: tuple[int, int],
+    models_store: str, registry_store: str | None, scaler: DataFrame,
 ) -> DataFrame:
-    """Save weights, scaler and label map under ``version``, then return (and optionally append) its registry row."""
-    model_store.save_weights(spark, weights_store, version, result.best_params)
-    label_map = {lab: i for i, lab in enumerate(result.labels)}
-    if scaler is not None:
-        ids = spark.createDataFrame(list(label_map.items()), "label string, label_id int")
-        artifacts.save_artifacts(scaler, ids, artifacts_path(weights_store, version))
+    """Save everything that ``version`` needs to serve, then append its registry row; returns that row.
+
+    Until the row is there, no reader finds the files, so a run that stops before it has published nothing."""
+    path = published.save_model(spark, models_store, version, result.best_params, result.labels, scaler, SERVING)
     row = [(
-        version, None, run_id, f"models/run_{run_id}/best.bin", MODEL_TYPE, result.input_dim, len(result.labels),
-        SERVING.name, label_map, result.class_weights, float(result.best_f1), float(metrics["weighted_f1"]),
-        float(metrics["accuracy"]), None, None, samples[0], samples[1], None,
+        version, None, run_id, path, MODEL_TYPE, result.input_dim, len(result.labels), SERVING.name,
+        {label: i for i, label in enumerate(result.labels)}, {c: w for c, w in result.extra["class_weights"].items() if w is not None},
+        float(metrics["macro_f1"]), float(metrics["weighted_f1"]), float(metrics["accuracy"]), None, None, *samples, None,
     )]
-    df = spark.createDataFrame(row, MODEL_VERSIONS).withColumn("published_at", F.current_timestamp())
+    # Saved, so that the returned row and the stored one bear the same time.
+    df = spark.createDataFrame(row, MODEL_VERSIONS).withColumn("published_at", F.current_timestamp()).checkpoint()
     df = df.select(*MODEL_VERSIONS.fieldNames())
     if registry_store is not None:
-        df.write.mode("append").parquet(registry_store)
+        append_version(df, registry_store)
     return df
 
 
-def artifacts_path(weights_store: str, version: int) -> str:
-    """Where the scaler and label map of a version lie, beside the weights."""
-    return f"{weights_store.rstrip('/')}-artifacts/{version}"
-
-
-def known_versions(spark: SparkSession, folder: str, registry_store: str | None) -> DataFrame:
-    """The registry table together with the versions published into ``registry_store``."""
-    versions = Tables(spark, folder).model_versions
-    if registry_store is None:
-        return versions
-    own = read_stored(spark, registry_store, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in MODEL_VERSIONS))
-    return versions.unionByName(own)
+def append_version(row: DataFrame, registry_store: str) -> None:
+    """The last step of publishing: from here on the version is there for all readers."""
+    row.write.mode("append").parquet(registry_store)
 
 
-def score_published(spark: SparkSession, clip_files: DataFrame, version: int, weights_store: str, model_type: str = MODEL_TYPE) -> DataFrame:
-    """Score clips with a published version, using only what was saved under it."""
-    path = artifacts_path(weights_store, version)
-    labels = [r.label for r in artifacts.load_label_map(spark, path).orderBy("label_id").collect()]
-    params = model_store.load_weights(spark, weights_store, version)
-    scored = scoring.predict_clips(clip_files, params, labels, artifacts.load_scaler(spark, path), model_type)
-    return scored.withColumn("version", F.lit(version).cast("long"))
-
-
-def train_publish_score(spark: SparkSession, folder: str, cfg: TrainConfig | None = None, weights_store: str | None = None, registry_store: str | None = None) -> DataFrame:
-    """Train on the curated clips, publish a new version, load it back and score every stored WAV clip with it."""
+def _train_and_publish(spark: SparkSession, folder: str, cfg: TrainConfig | None, models_store: str, registry_store: str) -> DataFrame:
+    """Train on the curated clips and publish the best epoch's weights as a new version; returns its registry row."""
     from clipframe.plans.model import fit
 
-    base = work_dir(spark, "published")
-    weights_store, registry_store = weights_store or f"{base}/weights", registry_store or f"{base}/registry"
     result = fit(spark, folder, cfg)
     metrics = _evaluate(result.extra["val"], result.best_params, len(result.labels))
-    versions = known_versions(spark, folder, registry_store)
-    version, run_id = _next_ids(versions, Tables(spark, folder).epoch_history)
+    version, run_id = _next_ids(published.registry(spark, folder, registry_store), Tables(spark, folder).epoch_history)
     samples = (result.extra["train_rows"], result.extra["val_rows"])
-    publish_result(spark, versions, result, run_id, version, metrics, samples, weights_store, registry_store, result.extra["scaler"])
-    scored = score_published(spark, Tables(spark, folder).clip_files, version, weights_store)
-    return scored.select("path", "version", "label", "confidence", "distribution", "error")
+    return publish_result(spark, result, run_id, version, metrics, samples, models_store, registry_store, result.extra["scaler"])
+
+
+def publish_model(spark: SparkSession, folder: str, cfg: TrainConfig | None = None, out: str | None = None) -> DataFrame:
+    """Train a new run and publish it; returns the new registry row.
+
+    Models go below ``{out}/models`` and the row to ``{out}/registry`` (a fresh folder unless given)."""
+    out = out or work_dir(spark, "published")
+    row = _train_and_publish(spark, folder, cfg, f"{out}/models", f"{out}/registry")
+    return row.drop("cv_avg_f1", "cv_avg_accuracy", "cross_validation_folds").select(
+        "version", "published_at", "run_id", "best_model", "model_type", "feature_type", "input_dim", "label_map", "num_classes",
+        "class_weights", "best_f1", "weighted_f1", "test_accuracy", "training_samples", "test_samples",
+    )
+
+
+def train_publish_score(spark: SparkSession, folder: str, cfg: TrainConfig | None = None, out: str | None = None) -> DataFrame:
+    """Train on the curated clips, publish a new version, load it back and score every stored WAV clip with it."""
+    out = out or work_dir(spark, "published")
+    row = _train_and_publish(spark, folder, cfg, f"{out}/models", f"{out}/registry").first()
+    model = published.load_model(spark, folder, row)
+    scored = scoring.predict_clips(Tables(spark, folder).clip_files, model.params, model.labels, model.scaler, model.model_type)
+    return scored.select("path", F.lit(model.version).cast("long").alias("version"), "label", "confidence", "distribution", "error")
 
 
 def merged_clips(spark: SparkSession, folder: str, root: str = DEFAULT_ROOT) -> DataFrame:
@@ -227,7 +177,7 @@ def _fits(current, weights: dict | None, input_dim: int, labels: list, hidden: t
 
 
 def retrain_model(
-    spark: SparkSession, folder: str, weights_store: str | None = None, registry_store: str | None = None,
+    spark: SparkSession, folder: str, models_store: str | None = None, registry_store: str | None = None,
     cfg: TrainConfig | None = None, runs_store: str | None = None, features_store: str | None = None, uploads: bool = True,
 ) -> DataFrame:
     """Rebuild the data with uploads, warm-start from the current weights if they fit, train, publish.
@@ -240,7 +190,7 @@ def retrain_model(
 
     cfg = cfg or TrainConfig()
     t = Tables(spark, folder)
-    weights_store = weights_store or f"{work_dir(spark, 'weights')}/weights"
+    models_store = models_store or work_dir(spark, "models")
     runs_store = runs_store or work_dir(spark, "runs")
     # Saved once: the label list, class weights, row counts and every training epoch read these rows.
     scaler_path = f"{work_dir(spark, 'scaler')}/parts"
@@ -250,14 +200,10 @@ def retrain_model(
     train = rows.where("split = 'train'")
     test = rows.where("split = 'test'")
     weights = {r.label: r.weight for r in cat.class_weights(rows, rows.select("label", "split")).collect()}
-    versions = known_versions(spark, folder, registry_store)
+    versions = published.registry(spark, folder, registry_store)
     current = reg.current_version(versions).first()
-    stored = None
-    if current is not None and current.version is not None:
-        try:
-            stored = model_store.load_weights(spark, weights_store, current.version)
-        except Exception:
-            stored = None
+    served = published.load_model(spark, folder, current) if current.version is not None else None
+    stored = served.params if served else None
     input_dim = len(train.select("features").first()[0])
     init = None
     if _fits(current, stored, input_dim, labels, tuple(cfg.hidden)):
@@ -266,13 +212,14 @@ def retrain_model(
 
         cfg = replace(cfg, lr=cfg.lr / 2, epochs=min(cfg.epochs, 40))
     result = tr.train_classifier(train, test, labels, weights, cfg, init_params=init)
+    result.extra["class_weights"] = weights
     metrics = _evaluate(test, result.best_params, len(labels))
     runs = t.epoch_history.select("run_id").union(read_stored(spark, f"{runs_store}/epoch_history", "run_id long"))
     version, run_id = _next_ids(versions, runs)
     append_history(tr.history_frame(spark, result, run_id), f"{runs_store}/epoch_history")
     append_run_params(run_params_frame(spark, run_id, cfg), f"{runs_store}/run_params")
     out = publish_result(
-        spark, versions, result, run_id, version, metrics, (train.count(), test.count()), weights_store,
+        spark, result, run_id, version, metrics, (train.count(), test.count()), models_store,
         registry_store, artifacts.load_scaler(spark, scaler_path),
     )
     return out.withColumns({
@@ -286,7 +233,7 @@ def retrain_model(
 def retrain_after_uploads(spark: SparkSession, folder: str, cfg: TrainConfig | None = None) -> DataFrame:
     """Train and publish on the corpus, then retrain with the uploads from that version; one row per round."""
     base = work_dir(spark, "rounds")
-    stores = {"weights_store": f"{base}/weights", "registry_store": f"{base}/registry", "runs_store": f"{base}/runs", "features_store": f"{base}/features"}
+    stores = {"models_store": f"{base}/models", "registry_store": f"{base}/registry", "runs_store": f"{base}/runs", "features_store": f"{base}/features"}
     columns = ["version", "run_id", "start_version", "epochs", "start_lr", "training_samples", "test_samples", "best_f1"]
     first = retrain_model(spark, folder, cfg=cfg, uploads=False, **stores).select(F.lit(1).alias("round"), *columns)
     second = retrain_model(spark, folder, cfg=cfg, **stores).select(F.lit(2).alias("round"), *columns)
@@ -323,7 +270,7 @@ def stream_retrain(spark: SparkSession, folder: str, cfg: TrainConfig | None = N
         present = present.join(Tables(spark, folder).clip_files.select(F.col("path").alias("_p")), "_p", "left_semi")
         if present.limit(1).count() == 0:
             return None
-        return retrain_model(spark, folder, f"{base}/weights", f"{base}/registry", cfg)
+        return retrain_model(spark, folder, f"{base}/models", f"{base}/registry", cfg)
 
     streams.stream_retrain(spark, folder, f"{base}/out", f"{base}/checkpoint", retrain)
     try:

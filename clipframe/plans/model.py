@@ -187,7 +187,7 @@ def fit(spark: SparkSession, folder: str, cfg: TrainConfig | None = None, init_p
     cfg = cfg or TrainConfig()
     train, val, labels, weights, scaler = training_split(spark, folder, seed=cfg.seed)
     result = tr.train_classifier(train, val, labels, weights, cfg, init_params=init_params)
-    result.extra.update({"scaler": scaler, "val": val, "train_rows": train.count(), "val_rows": val.count()})
+    result.extra.update({"scaler": scaler, "class_weights": weights, "val": val, "train_rows": train.count(), "val_rows": val.count()})
     return result
 
 

@@ -101,6 +101,27 @@ REQUEST_LOG = T.StructType([
     T.StructField("error", T.StringType()),
 ])
 
+# Downloaded archives and audio files are listed alike.
+CORPUS_ARCHIVES = CLIP_FILES
+
+REPORT_FILES = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("modification_time", T.TimestampType()),
+    T.StructField("content", T.StringType()),
+])
+
+_VALUES = T.ArrayType(T.FloatType())
+
+MODEL_WEIGHTS = T.StructType([
+    T.StructField("version", T.LongType()),
+    T.StructField("scaler_mean", _VALUES),
+    T.StructField("scaler_scale", _VALUES),
+    T.StructField("layers", T.ArrayType(T.StructType(
+        [T.StructField("weights", T.ArrayType(_VALUES)), T.StructField("bias", _VALUES)]
+        + [T.StructField(f"norm_{n}", _VALUES) for n in ("mean", "variance", "scale", "shift")]
+    ))),
+])
+
 SCHEMAS = {
     "category_map": CATEGORY_MAP,
     "sound_catalog": SOUND_CATALOG,
@@ -110,6 +131,9 @@ SCHEMAS = {
     "model_versions": MODEL_VERSIONS,
     "clip_scores": CLIP_SCORES,
     "request_log": REQUEST_LOG,
+    "corpus_archives": CORPUS_ARCHIVES,
+    "report_files": REPORT_FILES,
+    "model_weights": MODEL_WEIGHTS,
 }
 
 

@@ -6,8 +6,12 @@ from table_checks import data_dir
 
 from clipframe.config import TrainConfig
 from clipframe.kernels.augment import augment_rows, keyed_uniform
+from clipframe.operators import catalog as cat
+from clipframe.operators import scoring
 from clipframe.operators.augment import augment_features
 from clipframe.plans import lifecycle, model
+from clipframe.plans.curation import manifest
+from clipframe.sources.published import CurrentModel
 
 
 def _vectors(n=40, d=24, seed=5):
@@ -48,19 +52,52 @@ def test_single_shard_augmentation_is_the_trainer_block(spark):
     assert "mixup" in kinds
 
 
-def test_publish_model_adds_one_version_per_unpublished_run(spark, folder):
-    hist = spark.read.parquet(f"{folder}/epoch_history.parquet").dropDuplicates(["run_id", "epoch"]).collect()
-    versions = spark.read.parquet(f"{folder}/model_versions.parquet").collect()
-    published = {v.run_id for v in versions if v.run_id is not None}
-    runs = sorted({h.run_id for h in hist} - published)
-    top = max([v.version for v in versions], default=0)
-    got = {r.run_id: r for r in lifecycle.publish_model(spark, folder).collect()}
-    assert sorted(got) == runs
-    for i, run in enumerate(runs, start=1):
-        best = max((h for h in hist if h.run_id == run), key=lambda h: (h.val_f1, -h.epoch))
-        assert got[run].version == top + i
-        assert got[run].best_f1 == pytest.approx(best.val_f1)
-        assert got[run].test_accuracy == pytest.approx(best.val_accuracy)
+SMALL = TrainConfig(epochs=3, hidden=(16,))
+
+
+def test_published_model_reproduces_its_metrics(spark, tmp_path):
+    folder, out = data_dir("sf0.1"), str(tmp_path)
+    (row,) = lifecycle.publish_model(spark, folder, SMALL, out).collect()
+    assert all(value is not None for value in row)
+    versions, history = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("model_versions", "epoch_history"))
+    assert row.version > versions.agg({"version": "max"}).first()[0]
+    assert row.run_id > max(t.agg({"run_id": "max"}).first()[0] for t in (versions, history))
+    current = CurrentModel(spark, folder, f"{out}/registry").get()
+    assert current.version == row.version and current.labels == sorted(row.label_map, key=row.label_map.get)
+
+    clips = manifest(spark, folder)
+    fold = cat.split_by_fold(clips).select("filename", "split")
+    truth = {r.source_path: (r.split, r.label) for r in clips.join(fold, "filename").collect()}
+    scored = scoring.predict_clips(spark.read.parquet(f"{folder}/clip_files.parquet"), current.params, current.labels, current.scaler)
+    pairs = [(truth[r.path][1], r.label) for r in scored.where("error is null").collect() if truth.get(r.path, "-")[0] == "test"]
+    f1, support = {}, {}
+    for c in {x for p in pairs for x in p}:
+        hit = sum(p == (c, c) for p in pairs)
+        support[c] = sum(p[0] == c for p in pairs)
+        f1[c] = 2 * hit / (support[c] + sum(p[1] == c for p in pairs))
+    assert row.test_samples == len(pairs)
+    assert row.test_accuracy == pytest.approx(sum(a == b for a, b in pairs) / len(pairs))
+    assert row.best_f1 == pytest.approx(sum(f1.values()) / len(f1))
+    assert row.weighted_f1 == pytest.approx(sum(f1[c] * support[c] for c in f1) / len(pairs))
+    train = [label for split, label in truth.values() if split == "train"]
+    assert sum(train.count(c) > 0 for c in row.label_map) == len(row.class_weights)
+
+
+def test_a_stopped_publication_leaves_the_old_model_current(spark, tmp_path, monkeypatch):
+    folder, out = data_dir("sf0.1"), str(tmp_path)
+    before = CurrentModel(spark, folder, f"{out}/registry").get().version
+
+    def stop(*_):
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(lifecycle, "append_version", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            lifecycle.publish_model(spark, folder, SMALL, out)
+    assert CurrentModel(spark, folder, f"{out}/registry").get().version == before
+    (row,) = lifecycle.publish_model(spark, folder, SMALL, out).collect()
+    assert spark.read.parquet(f"{out}/registry").count() == 1
+    assert CurrentModel(spark, folder, f"{out}/registry").get().version == row.version
 
 
 def test_prepare_with_uploads_splits_and_scales(spark):
