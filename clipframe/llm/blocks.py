@@ -31,10 +31,10 @@ def bits_of_shards(docs: DataFrame, rows_per_shard: int) -> int:
 
 def shard_slices(keys: np.ndarray, bits: int) -> Iterator[tuple[int, int, int]]:
     """The shards that sorted 64-bit keys fall into, each with its slice of the keys."""
-    cuts = np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)).tolist()
-    for shard, (a, b) in enumerate(zip(cuts, [*cuts[1:], len(keys)])):
-        if b > a:
-            yield shard, a, b
+    shards = keys >> np.uint64(64 - bits)
+    cuts = np.flatnonzero(np.concatenate([[len(keys) > 0], shards[1:] != shards[:-1]])).tolist()
+    for a, b in zip(cuts, [*cuts[1:], len(keys)]):
+        yield int(shards[a]), a, b
 
 
 def rows_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

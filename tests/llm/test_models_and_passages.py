@@ -37,10 +37,11 @@ def docs(spark, tmp_path_factory):
     return spark.read.parquet(path)
 
 
-def test_repeats_equal_brute_force(docs):
+@pytest.mark.parametrize("segment", [1 << 21, 70, 999])
+def test_repeats_equal_brute_force(docs, segment):
     length, texts = 50, {r.doc_id: (r.text or "").encode() for r in docs.collect()}
     seen = collections.Counter(t[i : i + length] for t in texts.values() for i in range(len(t) - length + 1))
-    got = {r.doc_id: r for r in remove_repeats(docs, length).collect()}
+    got = {r.doc_id: r for r in remove_repeats(docs, length, segment).collect()}
     assert got.keys() == texts.keys()
     for i, text in texts.items():
         covered = np.zeros(len(text), bool)
