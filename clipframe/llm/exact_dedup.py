@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipframe.llm.storage import saved, text_or_empty
+from clipframe.llm.storage import saved, spare_name, text_or_empty
 from clipframe.llm.tokens import utf8
 from clipframe.session import ship_package
 
@@ -101,6 +101,7 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts, the one that ``group_copies`` keeps.
 
     ``docs`` must be a stored table, so that its rows are numbered alike each time they are read."""
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    dropped = group_copies(docs).where("not kept").select(F.col("row_id").alias("_row"))
-    return numbered.join(dropped, "_row", "left_anti").drop("_row")
+    row = spare_name(docs, "_row")
+    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    dropped = group_copies(docs).where("not kept").select(F.col("row_id").alias(row))
+    return numbered.join(dropped, row, "left_anti").drop(row)

@@ -13,21 +13,31 @@ from clipframe.llm.storage import text_or_empty
 from clipframe.llm.tokens import utf8
 
 
+MAX_BYTES = 256 << 20
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, allowed: Column, max_rows: int, columns: tuple[str, ...] = ()) -> DataFrame:
     """``text, label`` (and further ``columns``) of at most ``max_rows`` labelled documents.
 
     Labels are drawn by a hash of ``doc_id`` among those where ``allowed`` holds and the label is 0 or 1;
-    the drawn identifiers, at most ``max_rows`` of them, are small enough to broadcast."""
+    the drawn identifiers, at most ``max_rows`` of them, are small enough to broadcast. The limit holds for
+    the rows found by them as well, in case many bear the same identifier."""
     usable = labels.where(allowed & F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("label"))
     drawn = usable.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    return docs.select("doc_id", text_or_empty().alias("text"), *columns).join(F.broadcast(drawn), "doc_id").drop("doc_id")
+    return docs.select("doc_id", text_or_empty().alias("text"), *columns).join(F.broadcast(drawn), "doc_id").drop("doc_id").limit(max_rows)
 
 
 def fit_in_one_task(sample: DataFrame, fit: Callable[[pa.Table, list[bytes], np.ndarray], bytes]) -> bytes:
-    """Run ``fit(table, texts, labels)`` over the whole (bounded) sample in one task; returns the packed model."""
+    """Run ``fit(table, texts, labels)`` over the whole (bounded) sample in one task; returns the packed model.
+
+    The task stops reading once it holds ``MAX_BYTES``; what follows is not learned from."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = [b for b in batches if b.num_rows]
+        found, held = [], 0
+        for batch in batches:
+            if batch.num_rows and held < MAX_BYTES:
+                found.append(batch)
+                held += batch.nbytes
         if found:
             table = pa.Table.from_batches(found).combine_chunks()
             texts = utf8(table.column("text").chunk(0))

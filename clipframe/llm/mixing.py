@@ -11,16 +11,19 @@ since a sweep over so few takes less time than starting a job; more are fitted b
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipframe.llm.storage import saved, text_or_empty
+from clipframe.llm.storage import saved, spare_name, text_or_empty
 from clipframe.llm.tokens import count_tokens
 from clipframe.session import work_dir
 
 LOCAL_CELLS = 200_000
 SWEEPS = 200
+TOLERANCE = 0.01  # of the token budget, by which a class may miss its target without notice
 MARGINS = ("source", "lang", "topic")
 
 
@@ -70,9 +73,17 @@ def _rake_table(cells: DataFrame, budget: float, total: float) -> DataFrame:
         moved = F.abs(F.col("before") - F.col("taken")) > 1e-6 + 1e-6 * F.col("taken")
         if fitted.where(moved).isEmpty():
             break
+    missed = [fitted.groupBy(m).agg(F.abs(F.sum("taken") - F.first(f"{m}_share") * budget).alias("gap")).agg(F.max("gap")).first()[0] for m in MARGINS]
+    _report_gap(max(missed), budget)
     return fitted.drop("before")
 
 
+def _report_gap(tokens: float, budget: float) -> None:
+    """Tell how far the fit is from its targets, which the corpus may be too small to meet."""
+    if tokens > TOLERANCE * budget:
+        logging.getLogger(__name__).warning("a target is missed by %.2f %% of the token budget", 100 * tokens / budget)
+
+
 def _remove(spark: SparkSession, path: str) -> None:
     """Remove the table of a step that a later one has replaced."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -118,6 +129,7 @@ def sampling_table(docs: DataFrame, tokenizer: str, keep: float, evenness: float
         classes.append(own)
         shares.append(share)
     table["taken"] = rake(table["tokens"].to_numpy(), classes, shares, keep * total)
+    _report_gap(max((np.abs(np.bincount(own, table["taken"], len(share)) - share * keep * total).max() for own, share in zip(classes, shares) if len(share)), default=0), keep * total)
     rows = list(table[[*MARGINS, "tokens", "taken"]].itertuples(index=False, name=None))
     fitted = docs.sparkSession.createDataFrame(rows, "source string, lang string, topic string, tokens double, taken double")
     # At most LOCAL_CELLS rows, whatever the data.
@@ -133,8 +145,12 @@ def mix_sources(docs: DataFrame, tokenizer: str, keep: float = 0.8, evenness: fl
     a class of its own, and a null text has no tokens. Equal rows are kept or dropped together. Columns named
     like the results are replaced.
     """
+    # Columns named like the working ones step aside meanwhile.
+    aside = {c: spare_name(docs, f"{c}_aside") for c in docs.columns if c.lower() in {f"_{m}" for m in MARGINS}}
+    docs = docs.withColumnsRenamed(aside)
     chances = sampling_table(docs, tokenizer, keep, evenness, targets).withColumnsRenamed({m: f"_{m}" for m in MARGINS})
     rows = _classified(docs.drop("topic", "probability", "kept")).withColumn("topic", F.col("_topic"))
     joined = rows.join(chances, [f"_{m}" for m in MARGINS], "left").drop(*(f"_{m}" for m in MARGINS))
+    joined = joined.withColumnsRenamed({new: old for old, new in aside.items()})
     draw = F.pmod(F.xxhash64("doc_id", "text", F.lit("mix")), F.lit(1 << 53)) / float(1 << 53)
     return joined.withColumn("probability", F.coalesce("probability", F.lit(1.0))).withColumn("kept", draw < F.col("probability"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from clipframe.llm.components import connected_components
 from clipframe.llm.shingles import mixed, shingle_sets
-from clipframe.llm.storage import saved, text_or_empty
+from clipframe.llm.storage import saved, spare_name, text_or_empty
 from clipframe.llm.tokens import text_runs
 from clipframe.session import ship_package
 
@@ -232,6 +232,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     """``docs`` with one row of each group of near-duplicates, the one that ``near_duplicate_groups`` keeps.
 
     ``docs`` must be a stored table, so that its rows are numbered alike each time they are read."""
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    dropped = near_duplicate_groups(docs, width, percent).where("not kept").select(F.col("row_id").alias("_row"))
-    return numbered.join(dropped, "_row", "left_anti").drop("_row")
+    row = spare_name(docs, "_row")
+    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    dropped = near_duplicate_groups(docs, width, percent).where("not kept").select(F.col("row_id").alias(row))
+    return numbered.join(dropped, row, "left_anti").drop(row)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipframe.llm.labelled import fit_in_one_task, labelled_sample, sigmoid
-from clipframe.llm.storage import text_or_empty
+from clipframe.llm.storage import spare_name, text_or_empty
 from clipframe.llm.tokens import text_runs
 from clipframe.session import ship_package
 
@@ -170,15 +170,16 @@ def score_quality(docs: DataFrame, model: bytes, metadata: tuple[str, ...] = (),
     """
     ship_package(docs.sparkSession)
     kept = [c for c in docs.columns if c not in ("score", "predicted")]
-    rows = docs.select(*kept, text_or_empty().alias("_text"))
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != "_text"] + ["score double"])
+    body = spare_name(docs, "_text")
+    rows = docs.select(*kept, text_or_empty().alias(body))
+    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != body] + ["score double"])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = np.load(io.BytesIO(model)) if model else None
         if parts:
             constant, weights, factors, reader = float(parts["constant"]), parts["weights"], parts["factors"], Featurizer(parts["edges"])
         for whole in batches:
-            for start, end, texts in text_runs(whole.column("_text"), RUN_BYTES):
+            for start, end, texts in text_runs(whole.column(body), RUN_BYTES):
                 batch = whole.slice(start, end - start)
                 scores = np.full(batch.num_rows, 0.5)
                 if parts:

@@ -30,3 +30,11 @@ def text_or_empty(column: str = "text") -> Column:
 def id_remainder(divisor: int, column: str = "doc_id") -> Column:
     """crc32 of the identifier's text modulo ``divisor``: a stable split of documents into folds."""
     return F.coalesce(F.crc32(F.col(column).cast("string")), F.lit(0)) % divisor
+
+
+def spare_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

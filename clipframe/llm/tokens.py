@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clipframe.llm.storage import text_or_empty
+from clipframe.llm.storage import spare_name, text_or_empty
 from clipframe.session import ship_package
 
 PIECE_BYTES = 1 << 18
@@ -284,14 +284,15 @@ def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text", limit: int
     ship_package(docs.sparkSession)
     results = ("n_bytes", "n_tokens", "over_limit")
     kept = [c for c in docs.columns if c != text and c not in results]
-    rows = docs.select(*kept, text_or_empty(text).alias("_text"))
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != "_text"] + ["n_bytes long", "n_tokens long"])
+    body = spare_name(docs, "_text")
+    rows = docs.select(*kept, text_or_empty(text).alias(body))
+    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != body] + ["n_bytes long", "n_tokens long"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = encoder(tokenizer)
         for batch in batches:
             n_bytes, totals = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64)
-            for start, end, texts in text_runs(batch.column("_text"), BATCH_BYTES):
+            for start, end, texts in text_runs(batch.column(body), BATCH_BYTES):
                 n_bytes[start:end] = [len(t) for t in texts]
                 for owners, pieces in byte_batches(texts, tokens.drop_space):
                     np.add.at(totals[start:end], owners, tokens.count(pieces))

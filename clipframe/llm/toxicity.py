@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipframe.llm.labelled import fit_in_one_task, fit_logistic, labelled_sample, sigmoid
-from clipframe.llm.storage import text_or_empty
+from clipframe.llm.storage import spare_name, text_or_empty
 from clipframe.llm.tokens import text_runs
 from clipframe.session import ship_package
 
@@ -148,13 +148,14 @@ def score_toxicity(docs: DataFrame, model: dict, threshold: float = 0.5) -> Data
     """
     ship_package(docs.sparkSession)
     kept = [c for c in docs.columns if c not in ("text", "score", "predicted")]
-    rows = docs.select(*kept, text_or_empty().alias("_text"))
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != "_text"] + ["score double"])
+    body = spare_name(docs, "_text")
+    rows = docs.select(*kept, text_or_empty().alias(body))
+    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != body] + ["score double"])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher, scale = Matcher(model["lexicon"], tuple(model["exceptions"])), np.array(model["scale"])
         for batch in batches:
-            texts = (t for _, _, run in text_runs(batch.column("_text"), RUN_BYTES) for t in run)
+            texts = (t for _, _, run in text_runs(batch.column(body), RUN_BYTES) for t in run)
             found = np.array([matcher.features(fold(t.decode("utf-8", "replace"))) for t in texts]).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(sigmoid(found @ scale[:2] + scale[2]))], names=[*kept, "score"])
 
