@@ -2,6 +2,9 @@
 
 Each stage is a function of the session, the documents its predecessor kept, and the folder of tables.
 ``run`` saves every stage's result below the session's shared checkpoint folder before the next begins.
+
+A null text counts as empty. Rows that repeat a text are copies, of which one stays, whatever their identifiers;
+which one is settled by ``doc_id``, then by the order of rows. Columns that no stage knows are carried along.
 """
 
 from __future__ import annotations
@@ -13,11 +16,15 @@ from clipframe.llm import exact_dedup, mixing, near_dedup, packing, quality
 from clipframe.llm.queries import tokenizer_path
 from clipframe.llm.storage import read_corpus, saved
 
+METADATA = ("n_chars",)
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality model does not reject."""
-    model = quality.fit_quality(read_corpus(spark, sf_dir), read_corpus(spark, sf_dir, "labels"), F.lit(True))
-    return quality.score_quality(docs, model).where("predicted = 1").select(docs.columns)
+    """Documents that the quality model does not reject; all of them if there are no labels to learn from."""
+    model = quality.fit_quality(read_corpus(spark, sf_dir), read_corpus(spark, sf_dir, "labels"), F.lit(True), metadata=METADATA)
+    if not model:
+        return docs
+    return quality.score_quality(docs, model, metadata=METADATA).where("predicted = 1").select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
