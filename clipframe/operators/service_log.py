@@ -6,19 +6,33 @@ skip NaN latencies; percentiles are exact (value at position ceil(p x n)).
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clipframe.functions.stats import exact_percentiles, non_nan
+from clipframe.session import ensure_checkpoint_dir, ship_package
+
+
+GROWTH = 1.01  # each latency bucket ends this much above the one before
 
 
 def dedupe_log(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["request_id"])
 
 
+def distinct_requests(log: DataFrame, *columns: str) -> DataFrame:
+    """The given columns of each request, saved, so that several aggregates share one pass over the log."""
+    ensure_checkpoint_dir(log.sparkSession)
+    return dedupe_log(log).select(*columns).checkpoint()
+
+
 def load_test_report(log: DataFrame) -> DataFrame:
     """Per endpoint and overall (endpoint ``Aggregated``): counts, latency stats, size and rate."""
-    rows = dedupe_log(log).select("endpoint", "ts", "status", "latency_ms", "bytes")
+    rows = distinct_requests(log, "endpoint", "ts", "status", "latency_ms", "bytes")
     lat = non_nan("latency_ms")
     per = rows.groupBy("endpoint").agg(
         F.count(F.lit(1)).alias("requests"),
@@ -64,7 +78,7 @@ def load_test_report(log: DataFrame) -> DataFrame:
 
 def latency_history(log: DataFrame) -> DataFrame:
     """Per UTC minute: requests, failures, running totals, latency mean and percentiles."""
-    rows = dedupe_log(log).withColumn("bucket_start", F.date_trunc("minute", "ts"))
+    rows = distinct_requests(log, "ts", "status", "latency_ms").withColumn("bucket_start", F.date_trunc("minute", "ts"))
     per = rows.groupBy("bucket_start").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("status") != 200).alias("failures"),
@@ -92,6 +106,53 @@ def latency_history(log: DataFrame) -> DataFrame:
     )
 
 
+def latency_histograms(log: DataFrame) -> DataFrame:
+    """``minute, bucket, n``: how many latencies of each UTC minute (in epoch seconds) fall into each bucket.
+
+    Bucket k holds latencies up to ``GROWTH ** k`` ms and above the one before; 0 and less are in the lowest.
+    Histograms of several minutes, or of several logs, add up."""
+    measured = non_nan("latency_ms").isNotNull()
+    bucket = F.when(measured, F.ceil(F.log(F.greatest("latency_ms", F.lit(0.001))) / math.log(GROWTH)).cast("int"))
+    minute = F.unix_seconds(F.date_trunc("minute", "ts"))
+    rows = dedupe_log(log).select(minute.alias("minute"), bucket.alias("bucket")).where("bucket is not null")
+    return rows.groupBy("minute", "bucket").agg(F.count(F.lit(1)).alias("n"))
+
+
+def running_latency(log: DataFrame, percents: tuple[int, ...] = (50, 95, 99)) -> DataFrame:
+    """Per UTC minute: how many latencies were measured up to its end, and their percentiles in ms.
+
+    A percentile is the value at position ceil(p x n), rounded up by at most 1 %. The log is read once: each
+    minute's histogram is added to the sum of the earlier ones, first by whole days, then within a day."""
+    ship_package(log.sparkSession)
+    ensure_checkpoint_dir(log.sparkSession)
+    histograms = latency_histograms(log).withColumn("day", F.floor(F.col("minute") / 86400)).checkpoint()
+    daily = histograms.groupBy("day", "bucket").agg(F.sum("n").alias("n"))
+    # Every bucket has a row on every day, so that sums go on where a day adds nothing. There are about 2,000 buckets.
+    buckets = histograms.agg(F.collect_set("bucket")).scalar()
+    grid = histograms.select("day").distinct().select("day", F.explode(buckets).alias("bucket")).join(daily, ["day", "bucket"], "left")
+    earlier = F.sum("n").over(Window.partitionBy("bucket").orderBy("day").rowsBetween(Window.unboundedPreceding, -1))
+    base = grid.select(F.col("day").alias("of_day"), "bucket", F.coalesce(earlier, F.lit(0)).alias("n"))
+
+    def add_up(minutes: pa.Table, before: pa.Table) -> pa.Table:
+        names, start = before.column("bucket").to_numpy(), before.column("n").to_numpy()
+        order = np.argsort(names)
+        names, start = names[order], start[order]
+        times, row = np.unique(minutes.column("minute").to_numpy(), return_inverse=True)
+        counts = np.zeros((len(times), len(names)), np.int64)
+        counts[row, np.searchsorted(names, minutes.column("bucket").to_numpy())] = minutes.column("n").to_numpy()
+        ranks = np.cumsum(start + np.cumsum(counts, axis=0), axis=1)
+        total = ranks[:, -1]
+        columns = {"minute": pa.array(times), "measured": pa.array(total)}
+        for p in percents:
+            wanted = -(-p * total // 100)
+            columns[f"p{p}_ms"] = pa.array(GROWTH ** names[(ranks >= wanted[:, None]).argmax(axis=1)].astype(np.float64))
+        return pa.table(columns)
+
+    schema = ", ".join(["minute long", "measured long", *(f"p{p}_ms double" for p in percents)])
+    rows = histograms.select("day", "minute", "bucket", "n").groupBy("day").cogroup(base.groupBy("of_day")).applyInArrow(add_up, schema)
+    return rows.select(F.timestamp_seconds("minute").alias("bucket_start"), "measured", *(f"p{p}_ms" for p in percents))
+
+
 def endpoint_errors(log: DataFrame) -> DataFrame:
     """Requests per (endpoint, hour, status), with the share of the endpoint's hourly traffic."""
     rows = dedupe_log(log).withColumn("hour", F.date_trunc("hour", "ts"))
@@ -106,7 +167,7 @@ def endpoint_errors(log: DataFrame) -> DataFrame:
 
 def client_usage(log: DataFrame) -> DataFrame:
     """Per client: requests, failures, share, bytes, latency percentiles, first and last request."""
-    rows = dedupe_log(log)
+    rows = distinct_requests(log, "client", "ts", "status", "bytes", "latency_ms")
     per = rows.groupBy("client").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("status") != 200).alias("failures"),

@@ -175,6 +175,11 @@ def latency_history(spark: SparkSession, folder: str) -> DataFrame:
     return svc.latency_history(Tables(spark, folder).request_log)
 
 
+def running_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Latency percentiles over all requests up to each minute, as a monitoring page shows them."""
+    return svc.running_latency(Tables(spark, folder).request_log)
+
+
 def endpoint_errors(spark: SparkSession, folder: str) -> DataFrame:
     return svc.endpoint_errors(Tables(spark, folder).request_log)
 
