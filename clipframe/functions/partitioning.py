@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from clipframe.session import ship_package
+from clipframe.session import ensure_checkpoint_dir, ship_package
 
 
 def spread(df: DataFrame, key: str = "path") -> DataFrame:
@@ -61,3 +61,15 @@ def keep_listed(files: DataFrame, keys: DataFrame, key: str = "path", max_rows:
     if wanted.count() > max_rows:
         return files
     return files.join(F.broadcast(wanted), key, "left_semi")
+
+
+def small_side(side: DataFrame, max_rows: int = FILTER_BROADCAST_ROWS) -> DataFrame:
+    """``side``, saved and counted, and marked for broadcast if it has at most ``max_rows`` narrow rows.
+
+    For joins on a key that a few values dominate (one model version may hold a third of all scores): a
+    broadcast leaves the large side where it is. A larger side goes on as it is, to a join that Spark splits."""
+    from pyspark.sql import functions as F
+
+    ensure_checkpoint_dir(side.sparkSession)
+    side = side.checkpoint()
+    return F.broadcast(side) if side.count() <= max_rows else side

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from clipframe.config import CLASSES
 from clipframe.functions.ordering import global_row_number, running_total
 from clipframe.functions.columns import is_wav, last_segment, normalise_category
+from clipframe.functions.partitioning import small_side
 from clipframe.operators.registry import current_version
 
 
@@ -165,6 +166,7 @@ def confidence_histogram(evaluated: DataFrame, bins: int = 20) -> DataFrame:
         F.when(same, F.col("_lo") - 0.5).otherwise(F.col("_lo")).alias("lo"),
         F.when(same, F.col("_hi") + 0.5).otherwise(F.col("_hi")).alias("hi"),
     ).withColumn("w", (F.col("hi") - F.col("lo")) / F.lit(float(bins)))
+    stats = small_side(stats)
     idx = F.least(F.floor((F.col("pct") - F.col("lo")) / F.col("w")), F.lit(bins - 1)).cast("int")
     counts = rows.join(stats, "model_version").groupBy("model_version", idx.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     grid = stats.select("*", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
@@ -216,7 +218,7 @@ def score_consistency(scores: DataFrame) -> DataFrame:
 def top_k_labels(scores: DataFrame, versions: DataFrame, k: int = 3) -> DataFrame:
     """The k likeliest labels per prediction; ties by the version's label ids; one row per failure."""
     maps = versions.select(F.col("version").alias("model_version"), F.col("label_map").alias("_ids"))
-    s = scores.join(maps, "model_version", "left")
+    s = scores.join(small_side(maps), "model_version", "left")
     ok = s.where(F.col("error").isNull()).withColumn("_top", F.slice(_entries_by_probability(F.col("_ids")), 1, k))
     ranked = ok.select("score_id", "path", F.posexplode("_top").alias("_pos", "_e")).select(
         "score_id", "path", (F.col("_pos") + 1).cast("int").alias("rank"), F.col("_e.label").alias("label"),
@@ -259,7 +261,7 @@ def version_agreement(scores: DataFrame, versions: DataFrame) -> DataFrame:
     # equi-join of position p with p - 1 (the registry grows with every published model).
     ranked = global_row_number(versions.select("version", "published_at"), ["published_at", "version"], "_pos")
     before = ranked.select(F.col("version").alias("previous_version"), (F.col("_pos") + 1).alias("_pos"))
-    pairs = ranked.join(before, "_pos").select("version", "previous_version")
+    pairs = small_side(ranked.join(before, "_pos").select("version", "previous_version"))
     latest = latest_scores(scores).where(F.col("error").isNull()).select("model_version", "path", "label")
     new = latest.withColumnRenamed("model_version", "version").join(pairs, "version")
     old = latest.select(F.col("model_version").alias("previous_version"), "path", F.col("label").alias("_prev_label"))
@@ -293,7 +295,7 @@ def retraining_effect(evaluated: DataFrame, versions: DataFrame, uploads: DataFr
     counted = running_total(per_time, "at", "n").where("_upload = 0").select(F.col("at"), "total")
     pairs = pairs.join(counted.select(F.col("at").alias("published_at"), F.col("total").alias("_until")), "published_at")
     pairs = pairs.join(counted.select(F.col("at").alias("_since"), F.col("total").alias("_from")), "_since")
-    new = evaluated.select(F.col("model_version").alias("version"), "path", "correct").join(pairs.select("version", "previous_version"), "version")
+    new = evaluated.select(F.col("model_version").alias("version"), "path", "correct").join(small_side(pairs.select("version", "previous_version")), "version")
     old = evaluated.select(F.col("model_version").alias("previous_version"), "path", F.col("correct").alias("was"))
     effect = new.join(old, ["previous_version", "path"]).groupBy("version").agg(
         F.count(F.lit(1)).alias("shared_clips"), F.count_if("was").alias("previous_correct"), F.count_if("correct").alias("correct"),

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clipframe.functions.partitioning import small_side
+
 # 2^20 buckets of a 32-bit key: about 400 rows per bucket for a class of 4e8 rows.
 _BUCKET_SHIFT = 12
 
@@ -40,7 +42,8 @@ def mark_smallest(
         .where((F.col("_before") < F.col("_quota")) & (F.col("_before") + F.col("_n") >= F.col("_quota")))
         .select(group, F.col("_bucket").alias("_edge"), (F.col("_quota") - F.col("_before")).alias("_need"))
     )
-    tagged = rows.join(boundary, group, "left")
+    # One row per group at most; the groups hold most of the rows each, so those stay where they are.
+    tagged = rows.join(small_side(boundary), group, "left")
     inner = tagged.where(F.col("_edge").isNull() | (F.col("_bucket") != F.col("_edge")))
     inner = inner.withColumn(out, F.coalesce(F.col("_bucket") < F.col("_edge"), F.lit(False)))
     edge = tagged.where(F.col("_bucket") == F.col("_edge"))

@@ -228,3 +228,17 @@ def test_report_from_stored_matrix_agrees_with_evaluation(spark, folder):
         if macro is not None:
             assert macro["f1"] == pytest.approx(r["macro_f1"])
             assert rep[(r["model_version"], "weighted avg")]["f1"] == pytest.approx(r["weighted_f1"])
+
+
+def test_scores_are_not_shuffled_by_version(spark, folder):
+    """A version may hold a third of all scores, so joins on the version alone broadcast the other side."""
+    scores = spark.read.parquet(f"{folder}/clip_scores.parquet")
+    versions = spark.read.parquet(f"{folder}/model_versions.parquet")
+    evaluated = scores.select("model_version", "path", "confidence")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plans = [x._jdf.queryExecution().executedPlan().toString() for x in (ev.top_k_labels(scores, versions), ev.confidence_histogram(evaluated))]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert all("BroadcastHashJoin [model_version" in plan for plan in plans)
+    assert "SortMergeJoin" not in plans[0]
