@@ -22,27 +22,6 @@ def spread(df: DataFrame, key: str = "path") -> DataFrame:
     return df.repartition(cores, key)
 
 
-def one_partition_per_value(df: DataFrame, col: str, n: int) -> DataFrame:
-    """Repartition into ``n`` partitions so that rows with ``col == s`` (0 <= s < n) are exactly the
-    rows of partition ``s``: one task per value, none empty and none holding two values.
-
-    Hash repartitioning puts a row in partition pmod(murmur3(key), n), which is ``F.hash(key) % n``,
-    so each value gets a routing key, the smallest integer that hashes to it. The routes are found
-    by Spark among 64 n candidates (missing a value has probability about n e^-64) and form a table
-    of ``n`` rows, small enough to broadcast for the values this is meant for (shards, at most a few
-    thousand).
-    """
-    from pyspark.sql import functions as F
-
-    spark = df.sparkSession
-    probe = spark.range(0, 64 * n).select(
-        F.col("id").alias("_route"), F.pmod(F.hash(F.col("id")), F.lit(n)).alias("_value")
-    )
-    routes = probe.groupBy("_value").agg(F.min("_route").alias("_route"))
-    routed = df.join(F.broadcast(routes), df[col] == routes["_value"]).drop("_value")
-    return routed.repartition(n, "_route").drop("_route")
-
-
 # Largest key set broadcast to filter a listing before a per-clip kernel (about 40 MB of paths).
 FILTER_BROADCAST_ROWS = 500_000
 

@@ -1,71 +1,51 @@
-"""Per-epoch augmentation of standardised training vectors as a Spark job.
+"""Per-epoch augmentation of standardised training vectors, as the trainer sees them.
 
-Runs the trainer's keyed kernel on the trainer's blocks: rows are grouped
-into the same hash shards, each shard is put in the same per-epoch order and
-augmented as one block, so mixup partners come from the row's own shard. The
-result depends only on the seed, the epoch and the rows, never on how the
-input is partitioned, and equals what the trainer draws for that epoch.
+The result depends only on the seed, the epoch and the rows, never on how the input is partitioned.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clipframe.config import TrainConfig
+from clipframe.kernels.arrow import batch, list_of_floats
+from clipframe.kernels.augment import augmented_rows
+from clipframe.operators.epochs import Layout, epoch_rows, numbered
 from clipframe.session import ship_package
 
 OUTPUT_ROWS = 256
+OUTPUT = pa.schema([("path", pa.string()), ("epoch", pa.int32()), ("label_id", pa.int32()), ("kind", pa.string()), ("features", pa.list_(pa.float32()))])
 
 
-def _augment_shards(epoch: int, cfg: TrainConfig, boosted_id):
-    def run(batches):
-        import numpy as np
-        import pyarrow as pa
-
-        from clipframe.kernels import arrow as A
-        from clipframe.kernels.augment import augment_rows, keyed_uniform
-
-        schema = pa.schema([("path", pa.string()), ("epoch", pa.int32()), ("label_id", pa.int32()),
-                            ("kind", pa.string()), ("features", pa.list_(pa.float32()))])
-        blocks = {}
-        for b in batches:
-            keys, labels, shards = (b.column(c).to_pylist() for c in ("path", "label_id", "shard"))
-            f = b.column("features")
-            for i in range(len(keys)):
-                blocks.setdefault(shards[i], []).append(
-                    (keys[i], labels[i], f[i].values.to_numpy(zero_copy_only=False).astype(np.float32))
-                )
-        for s in sorted(blocks):
-            items = sorted(blocks.pop(s), key=lambda t: (keyed_uniform(cfg.seed, epoch, t[0]), t[0]))
-            keys = [t[0] for t in items]
-            y = np.array([t[1] for t in items], dtype=np.int64)
-            out, kinds = augment_rows(np.stack([t[2] for t in items]), y, keys, cfg.seed, epoch, boosted_id,
-                                      cfg.augment_prob, cfg.mixup_alpha, cfg.noise_sigma)
-            for a in range(0, len(keys), OUTPUT_ROWS):
-                z = slice(a, a + OUTPUT_ROWS)
-                yield A.batch({"path": keys[z], "epoch": [epoch] * len(keys[z]), "label_id": y[z].tolist(),
-                               "kind": kinds[z], "features": A.list_of_floats(list(out[z]))}, schema)
-
-    return run
-
-
-def augment_features(
-    rows: DataFrame, epoch: int, cfg: TrainConfig, boosted_id: int | None, shards: int | None = None
-) -> DataFrame:
+def augment_features(rows: DataFrame, epoch: int, cfg: TrainConfig, boosted_id: int | None) -> DataFrame:
     """Augmented vectors of (path, label_id, features) rows for one epoch, with the kind of augmentation.
 
-    ``shards`` defaults to the trainer's shard count for this many rows; each shard (at most
-    ``cfg.shard_rows`` rows) is augmented in one task, as in training.
-    """
-    from clipframe.functions.partitioning import one_partition_per_value
-    from clipframe.operators.train import shard_count, with_shards
-
+    Every row comes back, also those that the trainer leaves out as the epoch's last partial batch."""
     ship_package(rows.sparkSession)
-    rows = rows.select("path", "label_id", "features")
-    if shards is None:
-        shards = shard_count(rows.count(), cfg)
-    keyed = one_partition_per_value(with_shards(rows, "path", shards, cfg.seed), "shard", shards)
-    return keyed.mapInArrow(
-        _augment_shards(epoch, cfg, boosted_id),
-        "path string, epoch int, label_id int, kind string, features array<float>",
-    )
+    indexed = numbered(rows.select(F.col("path").alias("key"), "label_id", F.col("features").cast("array<float>").alias("features")), "key", cfg.seed)
+    layout = Layout.of(indexed.count(), cfg.batch_size, cfg.shard_rows, drop_last=False)
+    if not layout.rows:
+        return rows.select("path", F.lit(epoch).alias("epoch"), "label_id", F.lit(None).cast("string").alias("kind"), "features")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = []
+
+        def table() -> pa.RecordBatch:
+            return batch({
+                "path": [r.key for r in found], "epoch": [epoch] * len(found), "label_id": [r.label_id for r in found],
+                "kind": [r.kind for r in found], "features": list_of_floats([r.vector for r in found]),
+            }, OUTPUT)
+
+        for row in augmented_rows(batches, epoch, boosted_id, cfg):
+            found.append(row)
+            if len(found) == OUTPUT_ROWS:
+                yield table()
+                found.clear()
+        if found:
+            yield table()
+
+    return epoch_rows(indexed, layout, epoch, cfg).mapInArrow(run, "path string, epoch int, label_id int, kind string, features array<float>")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from clipframe.operators import catalog as cat
 from clipframe.operators import features as fx
 from clipframe.operators import scale as sc
 from clipframe.operators import train as tr
+from clipframe.operators.epochs import Layout, epoch_batches
 from clipframe.plans.curation import manifest
 from clipframe.session import work_dir
 from clipframe.sources.tables import Tables
@@ -113,16 +116,22 @@ def training_split(spark: SparkSession, folder: str, preset: FeaturePreset = SER
     return scaled.where("split = 'train'"), scaled.where("split = 'test'"), labels, weights, scaler
 
 
-def class_batches(spark: SparkSession, folder: str, epochs=(1, 2, 3), cfg: TrainConfig | None = None) -> DataFrame:
-    """Batch layout of the training and validation rows for the first epochs."""
+def class_batches(
+    spark: SparkSession, folder: str, epochs=(1, 2, 3), cfg: TrainConfig | None = None, at_least_one: bool = False
+) -> DataFrame:
+    """Batch layout of the training and validation rows for the first epochs.
+
+    ``at_least_one`` makes one batch of a training set that is smaller than a batch, as the trainer does."""
     cfg = cfg or TrainConfig()
     m = manifest(spark, folder)
     split = _fold_split(m)
     train = split.where("split = 'train'").select(F.col("filename").alias("key"))
     test = split.where("split = 'test'").select(F.col("filename").alias("key"))
-    shards = tr.shard_count(train.count(), cfg)
-    a = tr.epoch_batches(train, "key", "train", epochs, cfg.batch_size, shards, cfg.seed)
-    b = tr.epoch_batches(test, "key", "validation", epochs, cfg.batch_size, shards, cfg.seed)
+    n = train.count()
+    size = min(cfg.batch_size, max(1, n)) if at_least_one else cfg.batch_size
+    a = epoch_batches(train, "key", "train", epochs, Layout.of(n, size, cfg.shard_rows), cfg.seed)
+    kept = Layout.of(test.count(), cfg.batch_size, cfg.shard_rows, drop_last=False)
+    b = epoch_batches(test, "key", "validation", epochs, kept, cfg.seed)
     return a.unionByName(b).withColumnRenamed("key", "filename")
 
 
@@ -147,7 +156,7 @@ def _first_epoch_rows(spark: SparkSession, folder: str, cfg: TrainConfig):
     dim = len(rows.select("features").first()[0])
     params = mlp.init_params(dim, tuple(cfg.hidden), len(labels), cfg.seed)
     scored = dense_logits(rows.select("path", "label_id", "phase", "features"), params)
-    layout = class_batches(spark, folder, epochs=(1,), cfg=cfg).withColumnRenamed("split", "phase")
+    layout = class_batches(spark, folder, epochs=(1,), cfg=cfg, at_least_one=True).withColumnRenamed("split", "phase")
     keyed = scored.join(manifest(spark, folder).select("filename", F.col("source_path").alias("path")), "path")
     return keyed.join(layout, ["filename", "phase"]).checkpoint(), labels, weights
 
@@ -214,27 +223,30 @@ def trained_model_confusion(spark: SparkSession, folder: str, cfg: TrainConfig |
 
 def cross_validate(spark: SparkSession, folder: str, cfg: TrainConfig | None = None, folds=(1, 2, 3, 4, 5)) -> DataFrame:
     """Per catalog fold: train on the other folds, validate on it; plus the mean macro F1 and accuracy."""
-    from clipframe.operators.train import _macro
-
     cfg = cfg or TrainConfig()
     m = manifest(spark, folder)
     labels = [r.label for r in cat.label_index(m).orderBy("label_id").collect()]
     ids = spark.createDataFrame([(lab, i) for i, lab in enumerate(labels)], "label string, label_id int")
     rows = curated_features(spark, folder, native_only=False).join(ids, "label").withColumnRenamed("source_path", "path")
     # Every fold reads the same vectors: featurise once.
-    rows = rows.select("path", "label_id", "fold", "features").checkpoint()
-    out = []
-    for f in folds:
+    rows = rows.select("path", "label", "label_id", "fold", "features").checkpoint()
+
+    def validate(f: int) -> tuple | None:
         held = rows.where(F.col("fold") == f)
         rest = rows.where(F.col("fold").isin(*[x for x in folds if x != f]))
-        if held.limit(1).count() == 0 or rest.count() == 0:
-            continue
+        if held.isEmpty() or rest.isEmpty():
+            return None
         scaler = sc.scaler_fit(rest)
         a = sc.scaler_apply(rest.select("path", "label_id", "features"), scaler, out="features")
         b = sc.scaler_apply(held.select("path", "label_id", "features"), scaler, out="features")
-        res = tr.train_classifier(a, b, labels, None, cfg)
+        weights = {r.label: r.weight for r in cat.class_weights(rest, rest.select("label", F.lit("train").alias("split"))).collect()}
+        res = tr.train_classifier(a, b, labels, weights, cfg)
         best = max(res.history, key=lambda h: (h["val_f1"], -h["epoch"]))
-        out.append((f, best["val_f1"], best["val_accuracy"], res.best_epoch))
+        return f, best["val_f1"], best["val_accuracy"], res.best_epoch
+
+    # The folds' networks are independent: their jobs share the cluster.
+    with ThreadPoolExecutor(len(folds)) as pool:
+        out = [row for row in pool.map(validate, folds) if row]
     df = spark.createDataFrame(out, "fold int, macro_f1 double, accuracy double, best_epoch int")
     mean = df.agg(F.lit(None).cast("int").alias("fold"), F.avg("macro_f1").alias("macro_f1"),
                   F.avg("accuracy").alias("accuracy"), F.lit(None).cast("int").alias("best_epoch"))

@@ -5,7 +5,6 @@ import pytest
 from table_checks import data_dir
 
 from clipframe.config import TrainConfig
-from clipframe.kernels.augment import augment_rows, keyed_uniform
 from clipframe.operators import catalog as cat
 from clipframe.operators import scoring
 from clipframe.operators.augment import augment_features
@@ -24,32 +23,38 @@ def _as_dict(df):
     return {r["path"]: (r["kind"], np.array(r["features"], dtype=np.float32)) for r in df.collect()}
 
 
-@pytest.mark.parametrize("shards", [None, 3])
-def test_augmentation_ignores_partitioning(spark, shards):
-    cfg = TrainConfig(shard_rows=16)
+def test_augmentation_ignores_partitions_and_shards(spark):
     rows = spark.createDataFrame(_vectors(), "path string, label_id int, features array<float>")
-    one = _as_dict(augment_features(rows.repartition(1), 2, cfg, 1, shards))
-    many = _as_dict(augment_features(rows.repartition(7), 2, cfg, 1, shards))
+    one = _as_dict(augment_features(rows.repartition(1), 2, TrainConfig(), 1))
+    many = _as_dict(augment_features(rows.repartition(7), 2, TrainConfig(shard_rows=16, batch_size=8), 1))
+    other = _as_dict(augment_features(rows, 3, TrainConfig(), 1))
     assert one.keys() == many.keys() and len(one) == 40
     for p in one:
         assert one[p][0] == many[p][0]
         np.testing.assert_array_equal(one[p][1], many[p][1])
+    assert any(one[p][0] != other[p][0] for p in one)
 
 
-def test_single_shard_augmentation_is_the_trainer_block(spark):
-    cfg = TrainConfig()
-    data = _vectors()
+def test_mixup_partners_come_from_all_rows(spark):
+    data = _vectors(600)
     rows = spark.createDataFrame(data, "path string, label_id int, features array<float>")
-    got = _as_dict(augment_features(rows, 3, cfg, 1))
-    items = sorted(data, key=lambda t: (keyed_uniform(cfg.seed, 3, t[0]), t[0]))
-    x = np.stack([np.array(t[2], dtype=np.float32) for t in items])
-    y = np.array([t[1] for t in items])
-    out, kinds = augment_rows(x, y, [t[0] for t in items], cfg.seed, 3, 1, cfg.augment_prob, cfg.mixup_alpha,
-                              cfg.noise_sigma)
-    for i, t in enumerate(items):
-        assert got[t[0]][0] == kinds[i]
-        np.testing.assert_allclose(got[t[0]][1], out[i], rtol=1e-6, atol=1e-6)
-    assert "mixup" in kinds
+    cfg = TrainConfig(shard_rows=32)
+    got = _as_dict(augment_features(rows, 1, cfg, None))
+    shares = {k: sum(kind == k for kind, _ in got.values()) / 600 for k in (None, "mixup", "noise", "stretch", "shift", "mask")}
+    for kind, share in {None: 0.4, "mixup": 0.18, "noise": 0.12, "stretch": 0.12, "shift": 0.12, "mask": 0.06}.items():
+        assert abs(shares[kind] - share) < 0.06
+    x = np.array([t[2] for t in data])
+    partners = set()
+    for i, (path, _, v) in enumerate(data):
+        kind, out = got[path]
+        step, others = out - x[i], x - x[i]
+        length = (others**2).sum(1)
+        if kind == "mixup" and np.abs(step).max() > 0.01:  # out lies between the row and one other row
+            share = np.divide(others @ step, length, out=np.zeros(600), where=length > 0)
+            off = np.abs(others * share[:, None] - step).max(1)
+            assert off.min() < 1e-5
+            partners.add(int(off.argmin()))
+    assert len(partners) > 30 and np.ptp(list(partners)) > 400
 
 
 SMALL = TrainConfig(epochs=3, hidden=(16,))

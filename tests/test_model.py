@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from clipframe.config import TrainConfig
 from clipframe.kernels import mlp
-from clipframe.kernels.augment import augment_rows, keyed_uniform
+from clipframe.kernels.augment import augment_row
 from clipframe.operators import scale as sc
 from clipframe.operators import scoring
 from clipframe.operators import train as tr
+from clipframe.operators.epochs import Layout, epoch_batches, shuffled
 from clipframe.operators.losses import batch_losses
 
 
@@ -72,7 +73,7 @@ def test_training_learns_separable_classes(spark, shard_rows):
     cfg = TrainConfig(hidden=(16,), epochs=25, lr=0.01, dropout=0.0, augment_prob=0.0, shard_rows=shard_rows)
     train = _separable(spark, 256)
     val = _separable(spark, 60, seed=9)
-    assert tr.shard_count(256, cfg) == (1 if shard_rows > 256 else 4)
+    assert Layout.of(256, cfg.batch_size, shard_rows).shards == (1 if shard_rows > 256 else 4)
     res = tr.train_classifier(train, val, ["a", "b", "c"], None, cfg)
     assert res.best_f1 > 0.9
     assert [h["epoch"] for h in res.history] == list(range(1, len(res.history) + 1))
@@ -137,56 +138,33 @@ def test_normalize_safe_pads_cuts_and_cleans(spark):
     assert got["c"] == [0.0, 1.0, -1.0] and got["d"] is None
 
 
-def test_augmentation_is_keyed_and_boosts_the_class():
-    x = np.random.default_rng(0).normal(size=(6, 100))
-    y = np.array([0, 1, 1, 0, 1, 0])
-    keys = [f"k{i}" for i in range(6)]
-    a, kinds = augment_rows(x, y, keys, 42, 3, boosted_id=1)
-    b, _ = augment_rows(x, y, keys, 42, 3, boosted_id=1)
-    assert np.array_equal(a, b)
-    c, _ = augment_rows(x, y, keys, 42, 4, boosted_id=1)
-    assert not np.array_equal(a, c)
-    assert set(kinds) <= {None, "mixup", "noise", "stretch", "shift", "mask"}
-    assert 0 < keyed_uniform(42, "split", "x") < 1
-
-
 def test_each_augmentation_follows_its_formula():
-    x = np.random.default_rng(1).normal(size=(600, 100)) + 3
-    y, keys = np.zeros(600, int), [f"k{i}" for i in range(600)]
-    out, kinds = augment_rows(x, y, keys, 42, 1, boosted_id=None)
-    assert set(kinds) == {None, "mixup", "noise", "stretch", "shift", "mask"}
+    x = np.random.default_rng(1).normal(size=(100, 100)) + 3
     masked = 0
-    for a, b, kind in zip(x, out, kinds):
-        if kind is None:
-            assert np.array_equal(a, b)
-        elif kind == "stretch":
-            assert np.ptp(b / a) < 1e-9 and 0.95 <= (b / a)[0] <= 1.05
-        elif kind == "shift":
-            assert np.ptp(b - a) < 1e-9 and -0.1 <= (b - a)[0] <= 0.1
-        elif kind == "noise":
-            factor = (a @ b) / (a @ a)
-            assert 0.91 < factor < 1.09 and 0.015 < (b - factor * a).std() < 0.05
-        elif kind == "mask":
-            gone = np.flatnonzero(b != a)
-            masked += len(gone) > 0
-            assert len(gone) in (0, 10) and (b[gone] == 0).all() and (len(gone) == 0 or np.ptp(gone) == 9)
-        else:  # b lies between a and one of the rows
-            step, others = b - a, x - a
-            length = (others**2).sum(1)
-            share = np.divide(others @ step, length, out=np.zeros(600), where=length > 0)
-            off = np.abs(others * share[:, None] - step).max(1)
-            assert off.min() < 1e-8 and -1e-9 <= share[off.argmin()] <= 1 + 1e-9
-    assert masked > 0
+    for i, a in enumerate(x):
+        other = x[i - 1]
+        made = {k: augment_row(a, k, other, False, np.random.default_rng(i)) for k in (None, "mixup", "noise", "stretch", "shift", "mask")}
+        assert np.array_equal(made[None], a)
+        ratio, shift = made["stretch"] / a, made["shift"] - a
+        assert np.ptp(ratio) < 1e-9 and 0.95 <= ratio[0] <= 1.05
+        assert np.ptp(shift) < 1e-9 and -0.1 <= shift[0] <= 0.1
+        factor = (a @ made["noise"]) / (a @ a)
+        assert 0.91 < factor < 1.09 and 0.015 < (made["noise"] - factor * a).std() < 0.05
+        gone = np.flatnonzero(made["mask"] != a)
+        masked += len(gone) > 0
+        assert len(gone) in (0, 10) and (made["mask"][gone] == 0).all() and (len(gone) == 0 or np.ptp(gone) == 9)
+        share = (made["mixup"] - a) @ (other - a) / ((other - a) @ (other - a))
+        assert -1e-9 <= share <= 1 + 1e-9 and np.abs((other - a) * share - (made["mixup"] - a)).max() < 1e-8
+    assert 10 < masked < 50
 
 
 def test_boost_lifts_the_start_of_vectors_of_its_class():
-    x, keys = np.full((50, 100), 4.0), [f"k{i}" for i in range(50)]
-    y = np.arange(50) % 2
-    out, _ = augment_rows(x, y, keys, 42, 1, boosted_id=1, prob=0.0)
-    assert np.array_equal(out[y == 0], x[y == 0])
-    lift = out[y == 1] / 4.0
-    assert ((lift[:, :15].mean(1) > 1.045) & (lift[:, :15].mean(1) < 1.155)).all()
-    assert np.abs(lift[:, 15:] - 1).max() < 0.02 and lift[:, 15:].std() > 0.001
+    x = np.full(100, 4.0)
+    for seed in range(25):
+        assert np.array_equal(augment_row(x, None, None, False, np.random.default_rng(seed)), x)
+        lift = augment_row(x, None, None, True, np.random.default_rng(seed)) / 4.0
+        assert 1.045 < lift[:15].mean() < 1.155
+        assert np.abs(lift[15:] - 1).max() < 0.02 and lift[15:].std() > 0.001
 
 
 def test_batch_losses_match_kernel(spark):
@@ -203,16 +181,52 @@ def test_batch_losses_match_kernel(spark):
     assert got["loss"] == pytest.approx(exp, rel=1e-9) and got["rows"] == 6
 
 
-def test_epoch_batches_drop_partial_training_batch(spark):
-    keys = spark.createDataFrame([(f"f{i}",) for i in range(70)], "key string")
-    cfg = TrainConfig()
-    b = tr.epoch_batches(keys, "key", "train", [1, 2], 32, 1, 42)
-    assert b.where("epoch = 1").count() == 64 and b.groupBy("epoch", "batch").count().where("count <> 32").count() == 0
-    v = tr.epoch_batches(keys, "key", "validation", [1], 32, 1, 42)
-    assert v.count() == 70 and cfg.batch_size == 32
-    one = sorted(r.key for r in b.where("epoch = 1 AND batch = 0").collect())
-    two = sorted(r.key for r in b.where("epoch = 2 AND batch = 0").collect())
-    assert one != two
+@pytest.mark.parametrize("shard_rows", [1, 32, 100, 50_000])
+def test_epochs_drop_one_partial_training_batch_at_every_number_of_shards(spark, shard_rows):
+    keys = spark.createDataFrame([(f"f{i:03d}",) for i in range(230)], "key string")
+    b = epoch_batches(keys, "key", "train", [1, 2], Layout.of(230, 32, shard_rows), 42).collect()
+    for epoch in (1, 2):
+        rows = [r for r in b if r.epoch == epoch]
+        assert len({r.key for r in rows}) == len(rows) == 224
+        assert {(r.batch, r.position) for r in rows} == {(i, j) for i in range(7) for j in range(32)}
+        assert len({(r.batch, r.shard) for r in rows}) == 7
+    first = [{r.key for r in b if r.epoch == e and r.batch == 0} for e in (1, 2)]
+    assert first[0] != first[1]
+    v = epoch_batches(keys, "key", "validation", [1], Layout.of(230, 32, shard_rows, drop_last=False), 42).collect()
+    assert [r.key for r in sorted(v, key=lambda r: (r.batch, r.position))] == [f"f{i:03d}" for i in range(230)]
+    assert epoch_batches(keys.limit(20), "key", "train", [1], Layout.of(20, 32, shard_rows), 42).count() == 0
+
+
+@pytest.mark.parametrize("rows", [1, 2, 7, 96, 1000])
+def test_each_epoch_is_a_permutation(spark, rows):
+    orders = [[r[0] for r in spark.range(rows).orderBy("id").select(shuffled(F.col("id"), rows, 42, e)).collect()] for e in (1, 2)]
+    assert all(sorted(o) == list(range(rows)) for o in orders)
+    assert rows < 96 or orders[0] != orders[1]
+
+
+def test_training_does_not_depend_on_the_partitions_of_its_input(spark):
+    cfg = TrainConfig(hidden=(8,), epochs=2, lr=0.01, shard_rows=64)
+    train, val = _separable(spark, 200), _separable(spark, 50, seed=9)
+    one = tr.train_classifier(train.repartition(1), val.repartition(1), ["a", "b", "c"], None, cfg)
+    many = tr.train_classifier(train.repartition(7), val.repartition(5), ["a", "b", "c"], None, cfg)
+    assert np.allclose(one.last_params["w0"], many.last_params["w0"], atol=1e-6)
+    assert one.history[-1]["val_loss"] == pytest.approx(many.history[-1]["val_loss"], rel=1e-5)
+
+
+def test_one_shard_trains_like_a_plain_loop(spark):
+    # Without dropout and augmentation an epoch is a loop of Adam steps over the batches in their order.
+    cfg = TrainConfig(hidden=(8,), epochs=2, lr=0.01, dropout=0.0, augment_prob=0.0, boosted_class="none")
+    train, val = _separable(spark, 100), _separable(spark, 40, seed=9)
+    got = tr.train_classifier(train, val, ["a", "b", "c"], None, cfg)
+    p, state = mlp.init_params(12, (8,), 3, cfg.seed), {}
+    settings = {"weight_decay": cfg.weight_decay, "clip_norm": cfg.clip_norm, "smoothing": 0.1, "dropout": [0.0], "lr": 0.01}
+    vectors = {r.path: (r.label_id, r.features) for r in train.collect()}
+    order = epoch_batches(train, "path", "train", [1, 2], Layout.of(100, 32, cfg.shard_rows), cfg.seed).orderBy("epoch", "batch", "position").collect()
+    for i in range(0, len(order), 32):
+        y, x = zip(*(vectors[r.path] for r in order[i:i + 32]))
+        mlp.train_step(p, state, np.array(x, np.float32), np.array(y), np.ones(3), settings, None)
+    for name in p:
+        assert np.allclose(got.last_params[name], p[name], atol=1e-5)
 
 
 def test_train_classifier_on_the_lake(spark):

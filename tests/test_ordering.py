@@ -23,19 +23,6 @@ def test_global_row_number_of_nothing(spark):
     assert global_row_number(df, ["version"]).count() == 0
 
 
-def test_one_partition_per_value(spark):
-    from clipframe.functions.partitioning import one_partition_per_value
-
-    n = 64
-    df = spark.range(n * 50).select((F.col("id") % n).cast("int").alias("shard"), F.col("id"))
-    out = one_partition_per_value(df, "shard", n)
-    assert out.rdd.getNumPartitions() == n
-    per = out.withColumn("pid", F.spark_partition_id()).groupBy("pid").agg(
-        F.countDistinct("shard").alias("k"), F.min("shard").alias("s"), F.count(F.lit(1)).alias("rows")
-    ).collect()
-    assert len(per) == n and all(r.k == 1 and r.s == r.pid and r.rows == 50 for r in per)
-
-
 def test_keep_listed_filters_or_defers(spark):
     from clipframe.functions.partitioning import keep_listed
 
