@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipframe.functions.ordering import global_row_number
-from clipframe.llm.storage import text_or_empty
+from clipframe.llm.storage import saved, text_or_empty
 
 COMMON_WORDS = 100
 CHAIN = 3
@@ -97,3 +97,43 @@ def compare_edits(docs: DataFrame) -> DataFrame:
         fingerprint(own).alias("fingerprint"), fingerprint(edited).alias("edited_fingerprint"),
         likeness(own, edited).alias("near_edited"), likeness(own, F.col("next")).alias("near_next"),
     )
+
+
+def signature_classes(docs: DataFrame, common: list[str] | None = None) -> DataFrame:
+    """``doc_id, class_id, signatures`` of every row of ``docs``; texts with equal signatures have one ``class_id``.
+
+    ``common`` are the common words to start signatures at, by default those of ``docs``; with a saved list,
+    classes of different corpora can be compared. Null texts count as empty; rows without or with a repeated
+    ``doc_id`` are rows of their own."""
+    texts = docs.select("doc_id", text_or_empty().alias("text"))
+    signed = with_signatures(texts, "text", "signatures", common_words(texts) if common is None else common)
+    return signed.select("doc_id", F.sha2(fingerprint(F.col("signatures")), 256).alias("class_id"), "signatures")
+
+
+def similar_classes(classes: DataFrame, percent: int = 80) -> DataFrame:
+    """``a, b, likeness`` of all pairs of different classes that share ``percent`` hundredths of their signatures.
+
+    Sets are partitioned by length so that similar ones lie in the same or in neighbouring partitions. There they
+    meet on their rarest signatures: as many as a set can lack in common with a similar one, plus one, so no pair
+    is lost and frequent signatures hardly ever join. Pairs of too different lengths are dropped before their sets
+    are read. The work grows with the number of similar pairs; copies count once. ``a`` is the smaller identifier."""
+    sets = saved(classes.groupBy("class_id").agg(F.first("signatures").alias("signatures")), "signature-sets")
+    n = F.size("signatures")
+    # Rounded, so that lengths on the border of two partitions fall on the same side everywhere.
+    part = F.floor(F.round(F.log(n) / F.log(F.lit(100 / percent)), 9)) if percent < 100 else n
+    spots = sets.select("class_id", n.alias("n"), part.cast("long").alias("part"), F.explode("signatures").alias("signature"))
+    counts = spots.groupBy("signature").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1")
+    # A signature of one set joins nothing, but it takes a place among the rarest: only the count of those is needed.
+    ranked = spots.join(counts, "signature").groupBy("class_id", "n", "part").agg(F.array_sort(F.collect_list(F.struct("uses", "signature"))).alias("shared"))
+    rarest = F.col("n") - F.floor((F.col("n") * percent + 99) / 100) + 1 - (F.col("n") - F.size("shared"))
+    keys = ranked.where(rarest > 0).select("class_id", "n", "part", F.explode(F.slice("shared", 1, rarest.cast("int"))).alias("key"))
+    keys = keys.select("class_id", "n", "part", "key.signature")
+    longer = keys.select(F.col("class_id").alias("y"), F.col("n").alias("n_y"), "signature", F.explode(F.array(F.col("part"), F.col("part") - 1)).alias("part"))
+    met = keys.withColumnsRenamed({"class_id": "x", "n": "n_x"}).join(longer, ["signature", "part"])
+    met = met.where((F.struct("n_x", "x") < F.struct("n_y", "y")) & (F.col("n_x") * 100 >= F.col("n_y") * percent))
+    pairs = met.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    both = pairs.join(sets.select(F.col("class_id").alias("a"), F.col("signatures").alias("_a")), "a")
+    both = both.join(sets.select(F.col("class_id").alias("b"), F.col("signatures").alias("_b")), "b")
+    shared = F.size(F.array_intersect("_a", "_b"))
+    found = shared * 100 >= (F.size("_a") + F.size("_b") - shared) * percent
+    return both.where(found).select("a", "b", likeness(F.col("_a"), F.col("_b")).alias("likeness"))
