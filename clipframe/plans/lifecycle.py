@@ -259,11 +259,14 @@ def stream_request_stats(spark: SparkSession, folder: str) -> DataFrame:
     return streams.request_stats_table(spark, f"{base}/out")
 
 
-def stream_retrain(spark: SparkSession, folder: str, cfg: TrainConfig | None = None) -> DataFrame:
-    """Take in pending uploads once and, if any were accepted and stored, retrain once and publish."""
+def stream_retrain(spark: SparkSession, folder: str, cfg: TrainConfig | None = None, store: str | None = None) -> DataFrame:
+    """Take in pending uploads once and, if any were accepted and stored, retrain once and publish.
+
+    Returns every version published so. ``store`` keeps what was taken in and published: a later call with it
+    goes on from there, and does nothing without new uploads. By default it is a fresh folder."""
     from clipframe.streaming import streams
 
-    base = work_dir(spark, "stream-retrain")
+    base = store or work_dir(spark, "stream-retrain")
 
     def retrain(accepted: DataFrame) -> DataFrame | None:
         present = accepted.withColumn("_p", F.concat(F.lit(DEFAULT_ROOT + "/"), F.col("stored_path")))

@@ -134,3 +134,10 @@ def test_scaler_apply_matches_numpy(spark):
     for p, (s, v) in feats.items():
         assert got[p][0] == s
         np.testing.assert_allclose(got[p][1], (v - mean) / sd, rtol=1e-4, atol=1e-4)
+
+
+def test_retraining_on_demand_takes_each_upload_in_once(spark, tmp_path):
+    first = lifecycle.stream_retrain(spark, data_dir("sf0.01"), SMALL, str(tmp_path)).collect()
+    again = lifecycle.stream_retrain(spark, data_dir("sf0.01"), SMALL, str(tmp_path)).collect()
+    assert len(first) == 1 and [r.version for r in again] == [first[0].version]
+    assert len(list((tmp_path / "out" / "taken").glob("batch=*"))) == 1
