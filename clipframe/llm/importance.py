@@ -38,7 +38,7 @@ def feature_buckets(texts: list[bytes], buckets: int = BUCKETS) -> tuple[np.ndar
     owner = np.repeat(np.arange(len(texts)), np.diff(split.offsets.to_numpy()))
     distinct = words.dictionary.cast(pa.binary()).to_pylist()
     filled = np.array([bool(w) for w in distinct], bool)  # splitting an empty text gives one empty word
-    place = words.indices.to_numpy()
+    place = words.indices.to_numpy().astype(np.int64)  # numbers of pairs go up to the square of the distinct words
     if len(place):
         place, owner = place[filled[place]], owner[filled[place]]
     single = np.fromiter(map(zlib.crc32, distinct), np.uint32, len(distinct))

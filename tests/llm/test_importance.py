@@ -8,7 +8,7 @@ import re
 import zlib
 
 from clipframe.llm import radix_sort as rs
-from clipframe.llm.importance import resample
+from clipframe.llm.importance import feature_buckets, resample
 
 SCHEMA = "doc_id long, text string, score string, rank string, bits string"
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -56,6 +56,14 @@ def test_draw_equals_a_plain_loop(spark):
     assert {r.doc_id: [r.n_features, r.weight, r.score, r.rank] for r in got} == want and len(got) == len(rows)
 
 
+def test_pairs_among_very_many_distinct_words():
+    texts = [" ".join(f"w{i * 31 % 70_001}" for i in range(start, start + 35_000)) for start in (0, 35_000)]
+    found, owner, words = feature_buckets([t.encode() for t in texts])
+    for i, text in enumerate(texts):
+        n, want = features(text)
+        assert words[i] == n and sorted(found[owner == i].tolist()) == sorted(want)
+
+
 def test_draw_from_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert resample(docs, docs).count() == 0
