@@ -3,8 +3,11 @@
 import numpy as np
 import pyarrow as pa
 
+from clipframe.config import SERVING
 from clipframe.kernels import arrow as A
+from clipframe.kernels.wav import encode_pcm16
 from clipframe.operators import audio as au
+from clipframe.operators import features as fx
 
 
 def vectors(rows, size, name="features"):
@@ -32,3 +35,10 @@ def test_runs_keep_every_row_in_order():
 def test_clips_are_encoded_in_runs():
     batch = vectors(41, 100_000, "samples").slice(0, 40)
     joined_in_runs(au._encode_batches, batch.append_column("sample_rate", pa.array([16_000] * 40, pa.int32())))
+
+
+def test_features_are_computed_in_runs():
+    rng = np.random.default_rng(4)
+    clips = [encode_pcm16(rng.uniform(-0.5, 0.5, 100_000), 16_000) for _ in range(48)]
+    batch = pa.RecordBatch.from_pydict({"path": [f"p{i}" for i in range(48)], "content": clips})
+    joined_in_runs(fx._kernel(SERVING, ["features", "error"], True, True, None), batch)
