@@ -1,5 +1,7 @@
 """Kernels work on runs of bounded size, whatever the size of the batches that reach them. All rows are made up."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pyarrow as pa
 
@@ -8,6 +10,7 @@ from clipframe.kernels import arrow as A
 from clipframe.kernels.wav import encode_pcm16
 from clipframe.operators import audio as au
 from clipframe.operators import features as fx
+from clipframe.operators import scale as sc
 
 
 def vectors(rows, size, name="features"):
@@ -42,3 +45,13 @@ def test_features_are_computed_in_runs():
     clips = [encode_pcm16(rng.uniform(-0.5, 0.5, 100_000), 16_000) for _ in range(48)]
     batch = pa.RecordBatch.from_pydict({"path": [f"p{i}" for i in range(48)], "content": clips})
     joined_in_runs(fx._kernel(SERVING, ["features", "error"], True, True, None), batch)
+
+
+def shared(value):
+    """Stands in for a broadcast."""
+    return SimpleNamespace(value=value)
+
+
+def test_vectors_are_scaled_in_runs():
+    for safe in (False, True):
+        joined_in_runs(sc._apply_batches(shared(np.ones(50_000)), shared(np.full(50_000, 2.0)), "features", "scaled", safe), vectors(60, 50_000))
