@@ -7,10 +7,12 @@ import pyarrow as pa
 
 from clipframe.config import SERVING
 from clipframe.kernels import arrow as A
+from clipframe.kernels import mlp
 from clipframe.kernels.wav import encode_pcm16
 from clipframe.operators import audio as au
 from clipframe.operators import features as fx
 from clipframe.operators import scale as sc
+from clipframe.operators import scoring
 
 
 def vectors(rows, size, name="features"):
@@ -55,3 +57,11 @@ def shared(value):
 def test_vectors_are_scaled_in_runs():
     for safe in (False, True):
         joined_in_runs(sc._apply_batches(shared(np.ones(50_000)), shared(np.full(50_000, 2.0)), "features", "scaled", safe), vectors(60, 50_000))
+
+
+def test_vectors_are_scored_in_runs():
+    # zero weights, so that the order of a sum cannot matter
+    params = {n: np.zeros_like(v) for n, v in mlp.init_params(50_000, (4,), 3, 1).items()} | {"b1": np.arange(3, dtype=np.float32)}
+    scaler = shared(np.ones(50_000)), shared(np.full(50_000, 2.0))
+    joined_in_runs(scoring._logit_batches(shared(params), "features"), vectors(60, 50_000))
+    joined_in_runs(scoring._safe_logit_batches(*scaler, shared(params), "features"), vectors(60, 50_000))
