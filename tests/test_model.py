@@ -90,6 +90,15 @@ def test_warm_start_uses_given_weights(spark):
     assert np.allclose(again.last_params["w0"], first.best_params["w0"], atol=1e-6)
 
 
+def test_training_moves_no_weights_through_the_driver(spark, monkeypatch):
+    # the metrics of a run without validation rows are there too
+    monkeypatch.setattr(tr, "_params", lambda *_: pytest.fail("weights were read"))
+    monkeypatch.setattr(type(spark.range(1)), "toArrow", lambda _: pytest.fail("a table was read whole"))
+    train = _separable(spark, 64)
+    res = tr.train_classifier(train, train.limit(0), ["a", "b", "c"], None, TrainConfig(hidden=(8,), epochs=2, shard_rows=32))
+    assert len(res.history) == 2 and all(np.isnan(h["val_loss"]) and h["val_f1"] == 0 for h in res.history)
+
+
 def test_scoring_matches_numpy_forward(spark):
     p = mlp.init_params(12, (8,), 3, seed=4)
     rows = _separable(spark, 20)
