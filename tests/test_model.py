@@ -99,6 +99,12 @@ def test_training_moves_no_weights_through_the_driver(spark, monkeypatch):
     assert len(res.history) == 2 and all(np.isnan(h["val_loss"]) and h["val_f1"] == 0 for h in res.history)
 
 
+def test_large_training_sets_are_shared_among_tasks():
+    layout = Layout.of(38_400, 32, TrainConfig().shard_rows)
+    assert layout.shards >= 8 and layout.used == 38_400
+    assert Layout.of(4_096, 32, TrainConfig().shard_rows).shards == 1
+
+
 def test_scoring_matches_numpy_forward(spark):
     p = mlp.init_params(12, (8,), 3, seed=4)
     rows = _separable(spark, 20)
