@@ -105,6 +105,32 @@ def test_large_training_sets_are_shared_among_tasks():
     assert Layout.of(4_096, 32, TrainConfig().shard_rows).shards == 1
 
 
+def test_a_step_goes_down_the_gradient_of_every_layer():
+    # Without decay and clipping, Adam's first step moves each weight by the rate, against its gradient's sign.
+    p = mlp.init_params(6, (6, 6, 6), 3, seed=3)
+    x, y = np.random.default_rng(2).normal(size=(16, 6)).astype(np.float32), np.arange(16) % 3
+    old = {n: a.astype(np.float64) for n, a in p.items()}
+    settings = {"weight_decay": 0.0, "clip_norm": 1e9, "smoothing": 0.1, "dropout": [0.0] * 3, "lr": 1e-3}
+
+    def loss(params):
+        h = x.astype(np.float64)
+        for i in range(4):
+            h = h @ params[f"w{i}"] + params[f"b{i}"]
+            h = np.maximum(h, 0) if i < 3 else h
+        return mlp.weighted_smoothed_loss(h, y, np.ones(3), 0.1)[0]
+
+    mlp.train_step(p, {}, x, y, np.ones(3), settings, None)
+    for name in ("w0", "w1", "w2", "w3"):
+        assert p[name].flags.f_contiguous
+        for at in np.ndindex(old[name].shape):
+            up, down = ({**old, name: old[name].copy()} for _ in range(2))
+            up[name][at] += 1e-6
+            down[name][at] -= 1e-6
+            slope = (loss(up) - loss(down)) / 2e-6
+            if abs(slope) > 1e-3:
+                assert p[name][at] - old[name][at] == pytest.approx(-1e-3 * np.sign(slope), rel=1e-2)
+
+
 def test_scoring_matches_numpy_forward(spark):
     p = mlp.init_params(12, (8,), 3, seed=4)
     rows = _separable(spark, 20)
