@@ -1,4 +1,5 @@
 import math
+import time
 
 import numpy as np
 import pytest
@@ -105,6 +106,40 @@ def test_large_training_sets_are_shared_among_tasks():
     assert Layout.of(4_096, 32, TrainConfig().shard_rows).shards == 1
 
 
+def test_a_settled_schedule_keeps_its_rate_and_goes_on():
+    rng = np.random.default_rng(5)
+    cfg = TrainConfig()
+    rules = {"lr": cfg.lr, "plateau_threshold": cfg.plateau_threshold, "plateau_patience": cfg.plateau_patience,
+             "plateau_factor": cfg.plateau_factor, "stop_patience": cfg.stop_patience}
+    settled = changes = 0
+    for _ in range(50):
+        schedule, stopped, epoch = tr.Schedule(rules), False, 0
+        while not stopped and epoch < 100:
+            epoch, sure, rate = epoch + 1, schedule.settled(), schedule.lr
+            _, stopped = schedule.step(epoch, rng.random() * min(1, epoch / 20))
+            settled += sure
+            changes += schedule.lr != rate or stopped
+            assert not sure or (schedule.lr == rate and not stopped)
+    assert changes > 50 and settled > 500
+
+
+def test_an_epoch_is_validated_beside_the_next_one(spark, monkeypatch):
+    train, val = _separable(spark, 64), _separable(spark, 32, seed=9)
+    begun, beside, save, entry = [], [], tr._saved_state, tr._history_entry
+
+    def validated(epoch, *metrics):
+        until = time.time() + 30
+        while epoch < 3 and len(begun) <= epoch and time.time() < until:
+            time.sleep(0.05)
+        beside.append(len(begun) > epoch)
+        return entry(epoch, *metrics)
+
+    monkeypatch.setattr(tr, "_saved_state", lambda *a: begun.append(a) or save(*a))
+    monkeypatch.setattr(tr, "_history_entry", validated)
+    res = tr.train_classifier(train, val, ["a", "b", "c"], None, TrainConfig(hidden=(8,), epochs=3))
+    assert beside == [True, True, False] and [h["epoch"] for h in res.history] == [1, 2, 3]
+
+
 def test_a_step_goes_down_the_gradient_of_every_layer():
     # Without decay and clipping, Adam's first step moves each weight by the rate, against its gradient's sign.
     p = mlp.init_params(6, (6, 6, 6), 3, seed=3)
